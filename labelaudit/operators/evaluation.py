@@ -33,13 +33,14 @@ STATE_COLUMNS = ("response_id", "validation_status", "question_label",
                  "overall_sentiment_score", "category_sentiments", "n_entries")
 
 
-def review_state(src: DataFrame, ev: DataFrame,
-                 ids: DataFrame | None = None) -> DataFrame:
+def review_state(src: DataFrame, ev: DataFrame, ids: DataFrame | None = None,
+                 rv: DataFrame | None = None) -> DataFrame:
     """Current labels of every review: the latest human evaluation where
     one exists (``completed``), else the model's folded labels
     (``pending``).  Evaluation-only ids are included.  ``ids`` limits the
-    work to those reviews."""
-    rv = FO.fold_reviews(src, ids)
+    work to those reviews; ``rv`` passes an already folded source."""
+    if rv is None:
+        rv = FO.fold_reviews(src, ids)
     cur = evaluations_current(ev)
     if ids is not None:
         cur = cur.join(ids.select(F.col("response_id").alias("survey_response_id")),

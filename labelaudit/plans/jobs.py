@@ -269,3 +269,106 @@ def source_quarantine(spark, tables_dir):
         spark, table_path(tables_dir, "sentiment_rows"), table_path(tables_dir, "taxonomy"),
         new_run_dir(spark, "ingest_sentiment_rows"))
     return quarantine
+
+
+# ---- decisions and the evaluation table ------------------------------------
+
+# Time stamped on rows written by the batch jobs below when no time is
+# given, so that reruns give identical tables.
+DEFAULT_AS_OF = "2025-07-01 00:00:00"
+
+
+def _decision_inputs(spark, d):
+    return (_t(spark, d, "decisions"), _t(spark, d, "sentiment_rows"), _t(spark, d, "evaluations"))
+
+
+def decision_validation(spark, tables_dir):
+    """Invalid decisions with their reason, written to a quarantine table."""
+    from labelaudit.operators import decisions as DC
+
+    rejects = DC.decision_rejects(*_decision_inputs(spark, tables_dir))
+    out = new_run_dir(spark, "decision_quarantine")
+    rejects.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def latest_decision(spark, tables_dir):
+    from labelaudit.operators import decisions as DC
+
+    return DC.latest_decision(DC.valid_decisions(*_decision_inputs(spark, tables_dir)))
+
+
+def apply_decisions(spark, tables_dir):
+    from labelaudit.operators import decisions as DC
+
+    d, src, ev = _decision_inputs(spark, tables_dir)
+    valid = DC.valid_decisions(d, src, ev)
+    state = EV.review_state(src, ev, valid.select("response_id").distinct())
+    return DC.apply_decisions(valid, state)
+
+
+def upsert_evaluations(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+    """Writes the next version of the evaluation table beside the given one
+    and returns it; invalid decisions go to the table's quarantine."""
+    from labelaudit.streaming.decisions_stream import EvaluationStore
+
+    d, src, ev = _decision_inputs(spark, tables_dir)
+    store = EvaluationStore(spark, new_run_dir(spark, "evaluations"),
+                            table_path(tables_dir, "evaluations"))
+    store.apply_batch(d, src, as_of=as_of, tag="batch")
+    return store.table.read()
+
+
+# ---- streams and change feeds ---------------------------------------------
+
+# Default versions compared by the snapshot change job.
+DEFAULT_OLD_VERSION = 100000
+DEFAULT_NEW_VERSION = 200000
+
+
+def snapshot_changes(spark, tables_dir, v_old: int = DEFAULT_OLD_VERSION,
+                     v_new: int = DEFAULT_NEW_VERSION):
+    from labelaudit.sources.changefeed import snapshot_changes as changes
+
+    return changes(_t(spark, tables_dir, "comment_feed"), v_old, v_new)
+
+
+def stream_decisions(spark, tables_dir):
+    """Runs the decision stream over the decisions table until everything
+    available is applied and returns the resulting evaluation table."""
+    from labelaudit.streaming.decisions_stream import EvaluationStore
+    from labelaudit.streaming.decisions_stream import stream_decisions as start
+
+    run = new_run_dir(spark, "stream_decisions")
+    store = EvaluationStore(spark, f"{run}/store", table_path(tables_dir, "evaluations"))
+    q = start(spark, tables_dir, _t(spark, tables_dir, "sentiment_rows"), store,
+              f"{run}/checkpoint", file_filter="decisions.parquet")
+    q.awaitTermination()
+    return store.current()
+
+
+def sync_index_triggered(spark, tables_dir):
+    """Processes the comment feed available now and returns the index rows."""
+    from labelaudit.streaming.index_sync import IndexState, sync_index
+
+    run = new_run_dir(spark, "sync_index")
+    state = IndexState(spark, f"{run}/index")
+    q = sync_index(spark, tables_dir, state, f"{run}/checkpoint", file_filter="comment_feed.parquet")
+    q.awaitTermination()
+    return state.index_rows()
+
+
+def sync_index_continuous(spark, tables_dir, interval: str = "1 second"):
+    """The same sync on a processing-time trigger; runs until the feed
+    present at start is processed, then stops and returns the index rows."""
+    from labelaudit.streaming.index_sync import IndexState, sync_index
+
+    run = new_run_dir(spark, "sync_index_continuous")
+    state = IndexState(spark, f"{run}/index")
+    q = sync_index(spark, tables_dir, state, f"{run}/checkpoint", processing_time=interval,
+                   file_filter="comment_feed.parquet")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    return state.index_rows()

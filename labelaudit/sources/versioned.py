@@ -1,0 +1,96 @@
+"""Versioned tables on plain files: every write creates a new version
+folder beside the old ones, and readers take the newest *committed*
+version.
+
+Parquet folders cannot be updated in place (no MERGE or UPDATE without a
+table format that supports it), so an upsert writes the whole next version.
+A version counts once Spark's job commit has written its ``_SUCCESS``
+marker, so a reader never sees a half-written version and the previous
+one stays readable throughout.  A failed attempt leaves an uncommitted
+folder that is ignored; the retry writes a fresh folder instead of
+deleting anything.
+
+Each version may carry a tag (for example a stream's batch id); committing
+a tag that is already committed is a no-op, which makes retried batches
+idempotent.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_NAME = re.compile(r"^v(\d{10})_(.*)_([0-9a-f]{8})$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(
+            spark.sparkContext._jsc.hadoopConfiguration())
+
+    # -- listing ---------------------------------------------------------
+    def _committed(self) -> list[tuple[int, str, str]]:
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        out = []
+        for st in self._fs.listStatus(root):
+            name = st.getPath().getName()
+            m = _NAME.match(name)
+            if m and st.isDirectory() and self._fs.exists(
+                    self._Path(st.getPath(), "_SUCCESS")):
+                out.append((int(m.group(1)), m.group(2), name))
+        return sorted(out)
+
+    def versions(self) -> list[int]:
+        return sorted({v for v, _, _ in self._committed()})
+
+    def current_version(self) -> int | None:
+        c = self._committed()
+        return c[-1][0] if c else None
+
+    def tags(self) -> set[str]:
+        return {t for _, t, _ in self._committed() if t}
+
+    def _path_of(self, version: int) -> str:
+        names = [n for v, _, n in self._committed() if v == version]
+        if not names:
+            raise ValueError(f"no committed version {version} in {self.root}")
+        return f"{self.root}/{names[0]}"
+
+    def read(self, version: int | None = None) -> DataFrame:
+        v = self.current_version() if version is None else version
+        if v is None:
+            raise ValueError(f"{self.root} has no committed version")
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(self._path_of(v))
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    # -- writing ---------------------------------------------------------
+    def commit(self, df: DataFrame, tag: str = "", version: int | None = None) -> int:
+        """Write ``df`` as the next version (or ``version``) and return its
+        number; a tag that is already committed returns that version
+        without writing."""
+        if tag:
+            for v, t, _ in self._committed():
+                if t == tag:
+                    return v
+        if version is None:
+            cur = self.current_version()
+            version = 0 if cur is None else cur + 1
+        safe_tag = re.sub(r"[^A-Za-z0-9-]", "-", tag)
+        path = f"{self.root}/v{version:010d}_{safe_tag}_{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return version
