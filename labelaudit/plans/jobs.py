@@ -372,3 +372,146 @@ def sync_index_continuous(spark, tables_dir, interval: str = "1 second"):
     finally:
         q.stop()
     return state.index_rows()
+
+
+# ---- similarity --------------------------------------------------------------
+
+def _index(spark, d):
+    from labelaudit.operators import similarity as SI
+
+    return SI.index_source(_t(spark, d, "aspect_comments"), _t(spark, d, "review_vectors"))
+
+
+def _corrected_ids(spark, d):
+    """Reviews corrected by an override with at least one correction."""
+    from labelaudit.operators import decisions as DC
+
+    valid = DC.valid_decisions(*_decision_inputs(spark, d))
+    return (valid.where((F.col("decision") == "override") & (F.col("corrections_made") > 0))
+            .select("response_id").distinct())
+
+
+def index_source(spark, tables_dir):
+    """Builds the index table, writes it and returns it as read back."""
+    out = new_run_dir(spark, "index_source")
+    _index(spark, tables_dir).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def knn_exact(spark, tables_dir, k: int = 10):
+    from labelaudit.operators import similarity as SI
+
+    return SI.knn_exact(_index(spark, tables_dir), _corrected_ids(spark, tables_dir), k)
+
+
+def knn_lsh(spark, tables_dir, k: int = 10):
+    from labelaudit.operators import similarity as SI
+
+    return SI.knn_lsh(_index(spark, tables_dir), _corrected_ids(spark, tables_dir), k)
+
+
+def similar_reviews(spark, tables_dir, k: int = 10):
+    from labelaudit.operators import similarity as SI
+
+    idx = _index(spark, tables_dir)
+    return SI.similar_reviews(SI.knn_exact(idx, _corrected_ids(spark, tables_dir), k), idx)
+
+
+def text_vectors(spark, tables_dir):
+    from labelaudit.operators import similarity as SI
+
+    return SI.text_vectors(_t(spark, tables_dir, "aspect_comments"))
+
+
+# ---- recommendations -------------------------------------------------------
+
+def recommendation_groups(spark, tables_dir):
+    from labelaudit.operators import recommend as RC
+
+    return RC.recommendation_groups(_t(spark, tables_dir, "recommendations"))
+
+
+def latest_groups(spark, tables_dir, m: int = 5):
+    from labelaudit.operators import recommend as RC
+
+    return RC.latest_groups(RC.recommendation_groups(_t(spark, tables_dir, "recommendations")), m)
+
+
+def recommendations_for_source(spark, tables_dir):
+    from labelaudit.operators import recommend as RC
+
+    return RC.recommendations_for_source(_t(spark, tables_dir, "recommendations"),
+                                         _t(spark, tables_dir, "sentiment_rows"))
+
+
+def recommended_page(spark, tables_dir, m: int = 5, n: int = PAGE_SIZE, offset: int = 0):
+    from labelaudit.operators import recommend as RC
+
+    rec = _t(spark, tables_dir, "recommendations")
+    return RC.recommended_page(RC.latest_groups(RC.recommendation_groups(rec), m),
+                               RC.recommendations_for_source(rec, _t(spark, tables_dir, "sentiment_rows")),
+                               n, offset)
+
+
+def recommendation_groups_nested(spark, tables_dir):
+    from labelaudit.operators import recommend as RC
+
+    rec = _t(spark, tables_dir, "recommendations")
+    return RC.recommendation_groups_nested(
+        RC.recommendation_groups(rec),
+        RC.recommendations_for_source(rec, _t(spark, tables_dir, "sentiment_rows")))
+
+
+def recommendation_repair(spark, tables_dir):
+    from labelaudit.operators import recommend as RC
+
+    return RC.recommendation_repair(_t(spark, tables_dir, "recommendations"))
+
+
+def recommend_after_correction(spark, tables_dir, k: int = 5, as_of: str = DEFAULT_AS_OF):
+    """Finds the k nearest comments of each corrected review and stores them
+    as its only active set: the whole recommendations table is written as
+    one new version beside the given one, and returned."""
+    from labelaudit.operators import recommend as RC
+    from labelaudit.operators import similarity as SI
+    from labelaudit.sources.versioned import VersionedTable
+
+    idx = _index(spark, tables_dir)
+    nb = SI.knn_exact(idx, _corrected_ids(spark, tables_dir), k)
+    table = VersionedTable(spark, new_run_dir(spark, "recommendations"), schemas.RECOMMENDATIONS)
+    table.commit(RC.replace_recommendations(_t(spark, tables_dir, "recommendations"), nb, idx, as_of))
+    return table.read()
+
+
+# ---- entry diff and editor logs -------------------------------------------
+
+def category_diff(spark, tables_dir):
+    from labelaudit.operators import diff as DF
+
+    return DF.category_diff(_t(spark, tables_dir, "evaluations"))
+
+
+def category_diff_rollup(spark, tables_dir):
+    from labelaudit.operators import diff as DF
+
+    return DF.category_diff_rollup(DF.category_diff(_t(spark, tables_dir, "evaluations")))
+
+
+def set_category_score(spark, tables_dir):
+    from labelaudit.operators import edits as ED
+
+    return ED.set_category_score(_t(spark, tables_dir, "label_edits"), _folded(spark, tables_dir))
+
+
+def score_clamp(spark, tables_dir):
+    from labelaudit.operators import edits as ED
+
+    return ED.score_clamp(_t(spark, tables_dir, "label_edits"))
+
+
+def replay_edits(spark, tables_dir):
+    from labelaudit.operators import edits as ED
+
+    edits = _t(spark, tables_dir, "label_edits")
+    rv = FO.fold_reviews(_t(spark, tables_dir, "sentiment_rows"), edits.select("response_id").distinct())
+    return ED.replay_edits(edits, rv, _t(spark, tables_dir, "taxonomy"))
