@@ -174,3 +174,53 @@ def category_json_parse(ev: DataFrame) -> DataFrame:
         p["status"].alias("status"),
         F.size(p["entries"]).alias("n_entries"),
         p["entries"].alias("entries"))
+
+
+# Reference SQL (DuckDB) of the evaluation jobs.
+EVALUATIONS_CURRENT_SQL = """
+SELECT DISTINCT ON (survey_response_id) * FROM evaluations WHERE survey_response_id IS NOT NULL
+ORDER BY survey_response_id, updated_at DESC, evaluation_hash_key DESC, created_at DESC
+"""
+
+COMPLETED_PAGE_SQL = """
+SELECT survey_response_id AS response_id, human_eval_profane AS profane,
+  human_eval_rewritten_comment AS rewritten_comment, human_eval_irrelevant AS irrelevant,
+  human_eval_overall_sentiment_label AS overall_sentiment_label,
+  human_eval_overall_sentiment_score AS overall_sentiment_score,
+  human_eval_category_sentiments AS category_sentiments_json, created_at, updated_at
+FROM evaluations
+ORDER BY created_at DESC, survey_response_id ASC NULLS LAST, evaluation_hash_key ASC NULLS LAST
+LIMIT 20 OFFSET 0
+"""
+
+CORRECTION_COUNT_SQL = """
+SELECT survey_response_id AS response_id,
+  CAST((human_eval_irrelevant IS DISTINCT FROM machine_eval_irrelevant)::INT
+     + (human_eval_profane IS DISTINCT FROM machine_eval_profane)::INT
+     + (coalesce(human_eval_rewritten_comment, '') <> coalesce(machine_eval_rewritten_comment, ''))::INT
+     AS INT) AS corrections
+FROM (""" + EVALUATIONS_CURRENT_SQL + """)
+"""
+
+RELEVANCY_LABEL_SQL = """
+SELECT survey_response_id AS response_id, label, coalesce(label = response_relevancy, false) AS matches_stored
+FROM (SELECT *, CASE WHEN coalesce(human_eval_irrelevant, false) THEN 'nonsense or irrelevant'
+                     WHEN coalesce(human_eval_profane, false) THEN 'profane but useful'
+                     ELSE 'useful' END AS label
+      FROM (""" + EVALUATIONS_CURRENT_SQL + """))
+"""
+
+SCORE_LABEL_SQL = """
+SELECT survey_response_id AS response_id, label,
+  coalesce(label = human_eval_overall_sentiment_label, false) AS matches_stored
+FROM (SELECT *, CASE WHEN s IS NULL THEN NULL WHEN floor(s + 0.5) >= 4 THEN 'Positive'
+                     WHEN floor(s + 0.5) <= 2 THEN 'Negative' ELSE 'Neutral' END AS label
+      FROM (SELECT *, CAST(human_eval_overall_sentiment_score AS DOUBLE) AS s
+            FROM (""" + EVALUATIONS_CURRENT_SQL + """)))
+"""
+
+LABEL_CONFUSION_SQL = """
+SELECT machine_eval_overall_sentiment_label AS machine_label,
+  human_eval_overall_sentiment_label AS human_label, count(*) AS n_reviews
+FROM (""" + EVALUATIONS_CURRENT_SQL + """) GROUP BY ALL
+"""

@@ -120,13 +120,11 @@ def explode_entries(rv: DataFrame, *keep: str) -> DataFrame:
                      ).withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
 
 
-# Reference SQL (DuckDB) of the fold: the header of each review's first
-# distinct row and the ordered list of kept entries, for clean reviews.
-FOLD_REVIEWS_SQL = """
-WITH r AS (
-  SELECT DISTINCT ON (guest_sentiment_score_hash_key) *
-  FROM sentiment_rows WHERE survey_response_id IS NOT NULL
-), o AS (
+# Reference SQL (DuckDB) of the fold, as a CTE named ``folded`` (clean
+# reviews) preceded by ``ordered_rows`` (distinct rows with their order
+# and kept flag) and ``review_groups`` (entries and checks per review).
+FOLDED_CTE = """
+ordered_rows AS (
   SELECT *,
     row_number() OVER (PARTITION BY survey_response_id ORDER BY
       comment_category NULLS FIRST, comment_subcategory NULLS FIRST,
@@ -134,8 +132,9 @@ WITH r AS (
       category_sentiment_label NULLS FIRST, subcategory_sentiment_label NULLS FIRST,
       guest_sentiment_score_hash_key) AS rn,
     coalesce(comment_category, '') <> '' AND coalesce(comment_subcategory, '') <> '' AS kept
-  FROM r
-), e AS (
+  FROM (SELECT DISTINCT ON (guest_sentiment_score_hash_key) * FROM sentiment_rows
+        WHERE survey_response_id IS NOT NULL)
+), review_groups AS (
   SELECT survey_response_id,
     list({'category': comment_category,
           'category_sentiment_label': category_sentiment_label,
@@ -144,16 +143,28 @@ WITH r AS (
           'subcategory_sentiment_label': subcategory_sentiment_label,
           'subcategory_sentiment_score': subcategory_sentiment_score} ORDER BY rn)
       FILTER (WHERE kept) AS cs,
+    count(*) AS n_rows,
     bool_or(kept AND (category_sentiment_label IS NULL OR subcategory_sentiment_label IS NULL
       OR category_sentiment_score IS NULL OR subcategory_sentiment_score IS NULL)) AS bad
-  FROM o GROUP BY survey_response_id
-)
-SELECT o.survey_response_id AS response_id, o.question_label, o.question_response,
-  o.response_relevancy, coalesce(o.is_profanity_rewritten_flag, false) AS profane,
-  coalesce(o.rewritten_question_response, '') AS rewritten_comment,
-  o.overall_sentiment_label, o.overall_sentiment_score, o.store_key, o.visit_datetime,
-  coalesce(e.cs, []) AS category_sentiments, len(coalesce(e.cs, [])) AS n_entries
-FROM o JOIN e USING (survey_response_id)
-WHERE o.rn = 1 AND o.question_label IS NOT NULL AND o.question_response IS NOT NULL
-  AND o.response_relevancy IS NOT NULL AND NOT e.bad
-"""
+  FROM ordered_rows GROUP BY survey_response_id
+), folded_all AS (
+  SELECT o.survey_response_id AS response_id, o.question_label, o.question_response,
+    o.response_relevancy, coalesce(o.is_profanity_rewritten_flag, false) AS profane,
+    coalesce(o.rewritten_question_response, '') AS rewritten_comment,
+    o.overall_sentiment_label, o.overall_sentiment_score, o.store_key, o.visit_datetime,
+    coalesce(g.cs, []) AS category_sentiments, len(coalesce(g.cs, [])) AS n_entries,
+    g.n_rows,
+    CASE WHEN o.question_label IS NULL THEN 'null_label'
+         WHEN o.question_response IS NULL THEN 'null_text'
+         WHEN o.response_relevancy IS NULL THEN 'null_relevancy'
+         WHEN g.bad THEN 'null_entry_value' END AS reason
+  FROM ordered_rows o JOIN review_groups g USING (survey_response_id)
+  WHERE o.rn = 1
+), folded AS (
+  SELECT * EXCLUDE (n_rows, reason) FROM folded_all WHERE reason IS NULL
+)"""
+
+FOLD_REVIEWS_SQL = "WITH " + FOLDED_CTE + "\nSELECT * FROM folded"
+
+REJECTED_REVIEWS_SQL = ("WITH " + FOLDED_CTE +
+                        "\nSELECT response_id, reason, n_rows FROM folded_all WHERE reason IS NOT NULL")

@@ -125,3 +125,72 @@ def total_reviews_approx(src: DataFrame, rsd: float = 0.01) -> DataFrame:
     memory, no shuffle of ids."""
     return src.agg(F.approx_count_distinct("survey_response_id", rsd).cast("long")
                    .alias("approx_reviews"))
+
+
+# Reference SQL (DuckDB) of the metrics jobs.
+_JOINED_ROWS = """
+joined AS (
+  SELECT coalesce(s.overall_sentiment_score, 0) AS o,
+         coalesce(e.human_eval_overall_sentiment_score, 0) AS h
+  FROM sentiment_rows s JOIN evaluations e ON s.survey_response_id = e.survey_response_id
+)"""
+
+METRICS_OVERVIEW_SQL = """
+WITH """ + _JOINED_ROWS + """,
+t AS (SELECT count(DISTINCT survey_response_id) AS total_reviews,
+             count(DISTINCT survey_response_id) FILTER (WHERE category_sentiment_score < -0.5
+               OR category_sentiment_score > 0.5 OR subcategory_sentiment_score < -0.5
+               OR subcategory_sentiment_score > 0.5) AS recommended_reviews
+      FROM sentiment_rows),
+c AS (SELECT count(DISTINCT survey_response_id) AS completed_total FROM evaluations),
+j AS (SELECT count(*) AS joined_rows,
+             count(*) FILTER (WHERE abs(o - h) <= 1) AS accurate_rows,
+             count(*) FILTER (WHERE o <> h) AS changed_rows FROM joined)
+SELECT total_reviews, least(20, total_reviews) AS total_random_sample, completed_total,
+  recommended_reviews, joined_rows, accurate_rows, changed_rows,
+  CASE WHEN joined_rows > 0 THEN accurate_rows / joined_rows ELSE 0.0 END AS average_accuracy_raw,
+  CASE WHEN completed_total > 0 THEN changed_rows / completed_total ELSE 0.0 END AS corrections_per_review_raw,
+  round_even(CASE WHEN joined_rows > 0 THEN accurate_rows / joined_rows ELSE 0.0 END, 2) AS average_accuracy,
+  round_even(CASE WHEN completed_total > 0 THEN changed_rows / completed_total ELSE 0.0 END, 1) AS corrections_per_review
+FROM t, c, j
+"""
+
+_REVIEW_PAIRS = """
+cur AS (
+  SELECT DISTINCT ON (survey_response_id) * FROM evaluations WHERE survey_response_id IS NOT NULL
+  ORDER BY survey_response_id, updated_at DESC, evaluation_hash_key DESC, created_at DESC
+), pairs AS (
+  SELECT f.response_id, f.store_key, f.visit_datetime, coalesce(f.overall_sentiment_score, 0) AS o,
+         coalesce(c.human_eval_overall_sentiment_score, 0) AS h
+  FROM folded f JOIN cur c ON c.survey_response_id = f.response_id
+)"""
+
+AGREEMENT_METRICS_SQL = """
+WITH """ + FO.FOLDED_CTE + """, """ + _JOINED_ROWS + """, """ + _REVIEW_PAIRS + """,
+r AS (SELECT count(*) AS row_total, count(*) FILTER (WHERE abs(o - h) <= 1) AS row_within_one,
+             count(*) FILTER (WHERE o <> h) AS row_changed FROM joined),
+v AS (SELECT count(*) AS review_total, count(*) FILTER (WHERE abs(o - h) <= 1) AS review_within_one,
+             count(*) FILTER (WHERE o <> h) AS review_changed FROM pairs)
+SELECT row_total, row_within_one, row_changed,
+  CASE WHEN row_total > 0 THEN row_within_one / row_total ELSE 0.0 END AS row_accuracy,
+  review_total, review_within_one, review_changed,
+  CASE WHEN review_total > 0 THEN review_within_one / review_total ELSE 0.0 END AS review_accuracy
+FROM r, v
+"""
+
+STORE_MONTH_AGREEMENT_SQL = """
+WITH """ + FO.FOLDED_CTE + """, """ + _REVIEW_PAIRS + """
+SELECT store_key, CAST(date_trunc('month', timezone('UTC', visit_datetime)) AS DATE) AS month,
+  count(*) AS reviews, count(*) FILTER (WHERE abs(o - h) <= 1) AS within_one,
+  count(*) FILTER (WHERE o <> h) AS changed,
+  count(*) FILTER (WHERE abs(o - h) <= 1) / count(*) AS accuracy
+FROM pairs GROUP BY ALL
+"""
+
+RECOMMENDED_COUNT_SQL = """
+WITH ids AS (
+  SELECT survey_response_id, bool_or(coalesce(category_sentiment_score < -0.5 OR category_sentiment_score > 0.5
+    OR subcategory_sentiment_score < -0.5 OR subcategory_sentiment_score > 0.5, false)) AS x
+  FROM sentiment_rows WHERE survey_response_id IS NOT NULL GROUP BY 1)
+SELECT count(*) FILTER (WHERE x) AS with_extreme, count(*) FILTER (WHERE NOT x) AS without_extreme FROM ids
+"""

@@ -192,3 +192,98 @@ def store_filter_after_page(src: DataFrame, ev: DataFrame, store_key: str,
     ids = random_sample(src, ev, n, offset, seed)
     rv = FO.fold_reviews(src, F.broadcast(ids))
     return rv.where(F.col("store_key") == F.lit(store_key)).select("response_id", "store_key")
+
+
+# Reference SQL (DuckDB) of the jobs over folded reviews.
+def _over_folded(select: str) -> str:
+    return "WITH " + FO.FOLDED_CTE + "\n" + select
+
+
+_ENTRIES = """entries AS (
+  SELECT response_id, unnest(category_sentiments) AS e,
+         generate_subscripts(category_sentiments, 1) AS position FROM folded)"""
+
+_TOP = """top AS (
+  SELECT response_id, e AS top FROM (
+    SELECT response_id, e, row_number() OVER (PARTITION BY response_id
+      ORDER BY abs(e.subcategory_sentiment_score) DESC, position DESC) AS r FROM entries) WHERE r = 1)"""
+
+TOP_SENTIMENT_SQL = "WITH " + FO.FOLDED_CTE + ", " + _ENTRIES + ", " + _TOP + """
+SELECT response_id, summary_name, summary_score,
+  CASE WHEN summary_score IS NULL THEN NULL
+       ELSE '(' || CASE WHEN summary_score > 0 THEN '+' WHEN summary_score < 0 THEN '-' ELSE '' END
+            || printf('%.1f', abs(summary_score)) || ')' END AS score_text,
+  CASE WHEN summary_score IS NULL THEN NULL WHEN summary_score > 0.5 THEN 'positive'
+       WHEN summary_score < -0.5 THEN 'negative' ELSE 'neutral' END AS band,
+  CASE WHEN n_entries - 1 > 0 THEN '+' || (n_entries - 1) || ' more categories' END AS more_text
+FROM (
+  SELECT f.response_id, f.n_entries,
+    CASE WHEN lower(f.response_relevancy) LIKE '%irrelevant%' OR lower(f.response_relevancy) LIKE '%nonsense%'
+           THEN 'Irrelevant'
+         WHEN f.n_entries = 0 THEN 'No categories'
+         ELSE t.top.category || ' → ' || t.top.subcategory END AS summary_name,
+    CASE WHEN lower(f.response_relevancy) LIKE '%irrelevant%' OR lower(f.response_relevancy) LIKE '%nonsense%'
+           THEN NULL ELSE t.top.subcategory_sentiment_score END AS summary_score
+  FROM folded f LEFT JOIN top t USING (response_id))
+"""
+
+REVIEW_STATUS_SQL = _over_folded("""
+SELECT response_id, flagged, CASE WHEN flagged THEN 'recommended' ELSE 'random_sample' END AS status
+FROM (SELECT response_id, coalesce(len(list_filter(category_sentiments,
+        lambda x: abs(x.category_sentiment_score) > 0.5 OR abs(x.subcategory_sentiment_score) > 0.5)) > 0, false)
+        AS flagged FROM folded)
+""")
+
+STATUS_COUNTS_SQL = "SELECT status, count(*) AS n_reviews FROM (" + REVIEW_STATUS_SQL + ") GROUP BY 1"
+
+RELEVANCY_COUNTS_SQL = _over_folded(
+    "SELECT response_relevancy, count(*) AS n_reviews FROM folded GROUP BY 1")
+
+RELEVANCY_FLAGS_SQL = _over_folded("""
+SELECT response_id,
+  lower(response_relevancy) LIKE '%irrelevant%' OR lower(response_relevancy) LIKE '%nonsense%' AS is_irrelevant,
+  response_relevancy IS DISTINCT FROM 'useful' AS is_not_useful
+FROM folded
+""")
+
+PAIR_LIST_SQL = _over_folded("""
+SELECT response_id, array_to_string(list_transform(category_sentiments,
+  lambda x: x.category || ':' || x.subcategory), ', ') AS pairs FROM folded
+""")
+
+SNIPPETS_SQL = _over_folded("""
+SELECT response_id, CASE WHEN length(question_response) > 200
+  THEN substring(question_response, 1, 200) || '...' ELSE question_response END AS snippet FROM folded
+""")
+
+VISIT_TEXT_SQL = _over_folded("""
+SELECT response_id, strftime(timezone('UTC', visit_datetime), '%a, %b %-d, %Y') AS visit_date,
+  strftime(timezone('UTC', visit_datetime), '%I:%M %p') AS visit_clock FROM folded
+""")
+
+SCORE_BANDS_SQL = "WITH " + FO.FOLDED_CTE + ", " + _ENTRIES + """
+SELECT response_id, CAST(position AS INT) AS position,
+  CASE WHEN e.category_sentiment_score > 0.5 THEN 'positive' WHEN e.category_sentiment_score < -0.5
+       THEN 'negative' ELSE 'neutral' END AS category_band,
+  CASE WHEN e.subcategory_sentiment_score > 0.5 THEN 'positive' WHEN e.subcategory_sentiment_score < -0.5
+       THEN 'negative' ELSE 'neutral' END AS subcategory_band
+FROM entries
+"""
+
+CATEGORY_ROLLUP_SQL = "WITH " + FO.FOLDED_CTE + ", " + _ENTRIES + """
+SELECT response_id, e.category AS category, CAST(min(position) AS INT) AS first_position,
+  arg_min(e.category_sentiment_score, position) AS category_sentiment_score,
+  arg_min(e.category_sentiment_label, position) AS category_sentiment_label,
+  CAST(count(*) AS INT) AS n_subcategories
+FROM entries GROUP BY 1, 2
+"""
+
+TAXONOMY_COVERAGE_SQL = "WITH " + FO.FOLDED_CTE + ", " + _ENTRIES + """,
+sel AS (SELECT response_id, e.category AS category, count(DISTINCT e.subcategory) AS selected
+        FROM entries JOIN taxonomy t ON t.category = e.category AND t.subcategory = e.subcategory
+        GROUP BY 1, 2),
+av AS (SELECT category, count(*) AS available FROM taxonomy GROUP BY 1)
+SELECT response_id, category, CAST(selected AS INT) AS selected, CAST(available AS INT) AS available,
+  selected || '/' || available AS coverage_text
+FROM sel JOIN av USING (category)
+"""

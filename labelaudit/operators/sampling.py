@@ -72,3 +72,33 @@ def sample_rows(src: DataFrame, sample: DataFrame) -> DataFrame:
         F.col("response_id").asc_nulls_first(),
         F.col("comment_category").asc_nulls_first(),
         F.col("comment_subcategory").asc_nulls_first())
+
+
+# Reference SQL (DuckDB) of the sampling jobs, default parameters
+# (n 20, offset 0, seed 42).
+UNVALIDATED_REVIEWS_SQL = """
+SELECT DISTINCT survey_response_id AS response_id FROM sentiment_rows
+WHERE survey_response_id IS NOT NULL
+  AND survey_response_id NOT IN (SELECT survey_response_id FROM evaluations
+                                 WHERE survey_response_id IS NOT NULL)
+"""
+
+UNVALIDATED_NOT_IN_SQL = """
+SELECT DISTINCT survey_response_id AS response_id FROM sentiment_rows
+WHERE survey_response_id IS NOT NULL
+  AND survey_response_id NOT IN (SELECT survey_response_id FROM evaluations)
+"""
+
+RANDOM_SAMPLE_SQL = """
+SELECT response_id FROM (""" + UNVALIDATED_REVIEWS_SQL + """)
+ORDER BY md5(response_id || '|42'), response_id LIMIT 20 OFFSET 0
+"""
+
+SAMPLE_ROWS_SQL = """
+SELECT survey_response_id AS response_id, question_label, question_response, response_relevancy,
+  is_profanity_rewritten_flag AS profane, rewritten_question_response AS rewritten_comment,
+  overall_sentiment_label, overall_sentiment_score, comment_category, category_sentiment_label,
+  category_sentiment_score, comment_subcategory, subcategory_sentiment_label,
+  subcategory_sentiment_score, store_key, visit_datetime
+FROM sentiment_rows WHERE survey_response_id IN (""" + RANDOM_SAMPLE_SQL + """)
+"""

@@ -1,16 +1,58 @@
 """Reference SQL (DuckDB dialect) of the jobs whose result SQL can state.
 
 Each statement reads the tables as views under their own names and gives
-the job's columns; tests compare the Spark job with it.  The statements
-live beside the code of each job; this module only collects them.
+the job's columns for the job's default parameters; tests compare the
+Spark job with it.  The statements live beside the code of each job; this
+module only collects them.
 """
 
 from __future__ import annotations
 
-from labelaudit.operators import fold
+from labelaudit.operators import evaluation as EV
+from labelaudit.operators import fold as FO
+from labelaudit.operators import metrics as ME
+from labelaudit.operators import quality as QU
+from labelaudit.operators import review_view as RV
+from labelaudit.operators import sampling as SA
 
 
 def by_job() -> dict[str, str]:
     return {
-        "fold_reviews": fold.FOLD_REVIEWS_SQL,
+        "fold_reviews": FO.FOLD_REVIEWS_SQL,
+        "rejected_reviews": FO.REJECTED_REVIEWS_SQL,
+        "unvalidated_reviews": SA.UNVALIDATED_REVIEWS_SQL,
+        "unvalidated_not_in": SA.UNVALIDATED_NOT_IN_SQL,
+        "random_sample": SA.RANDOM_SAMPLE_SQL,
+        "sample_rows": SA.SAMPLE_ROWS_SQL,
+        "metrics_overview": ME.METRICS_OVERVIEW_SQL,
+        "agreement_metrics": ME.AGREEMENT_METRICS_SQL,
+        "store_month_agreement": ME.STORE_MONTH_AGREEMENT_SQL,
+        "recommended_count": ME.RECOMMENDED_COUNT_SQL,
+        "evaluations_current": EV.EVALUATIONS_CURRENT_SQL,
+        "completed_page": EV.COMPLETED_PAGE_SQL,
+        "correction_count": EV.CORRECTION_COUNT_SQL,
+        "relevancy_label": EV.RELEVANCY_LABEL_SQL,
+        "score_label": EV.SCORE_LABEL_SQL,
+        "label_confusion": EV.LABEL_CONFUSION_SQL,
+        "range_violations": QU.RANGE_VIOLATIONS_SQL,
+        "taxonomy_violations": QU.TAXONOMY_VIOLATIONS_SQL,
+        "duplicate_entry_groups": QU.DUPLICATE_ENTRY_GROUPS_SQL,
+        "quality_profile": QU.QUALITY_PROFILE_SQL,
+        "preview_rows": QU.PREVIEW_ROWS_SQL,
+        "string_key_view": QU.STRING_KEY_VIEW_SQL,
+        "aspect_payload": QU.ASPECT_PAYLOAD_SQL,
+        "aspects_unpivot": QU.ASPECTS_UNPIVOT_SQL,
+        "null_defaults": QU.NULL_DEFAULTS_SQL,
+        "evaluation_key": QU.EVALUATION_KEY_SQL,
+        "top_sentiment": RV.TOP_SENTIMENT_SQL,
+        "review_status": RV.REVIEW_STATUS_SQL,
+        "status_counts": RV.STATUS_COUNTS_SQL,
+        "relevancy_counts": RV.RELEVANCY_COUNTS_SQL,
+        "relevancy_flags": RV.RELEVANCY_FLAGS_SQL,
+        "pair_list": RV.PAIR_LIST_SQL,
+        "snippets": RV.SNIPPETS_SQL,
+        "visit_text": RV.VISIT_TEXT_SQL,
+        "score_bands": RV.SCORE_BANDS_SQL,
+        "category_rollup": RV.CATEGORY_ROLLUP_SQL,
+        "taxonomy_coverage": RV.TAXONOMY_COVERAGE_SQL,
     }
