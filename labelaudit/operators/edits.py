@@ -120,3 +120,22 @@ def replay_edits(edits: DataFrame, rv: DataFrame, taxonomy: DataFrame) -> DataFr
     return base.select("response_id", F.size("log").alias("n_edits"),
                        out["entries"].alias("category_sentiments"),
                        F.size(out["entries"]).alias("n_entries"))
+
+
+# Reference SQL (DuckDB) of the edit jobs.
+SCORE_CLAMP_SQL = """
+SELECT edit_id, score BETWEEN -1 AND 1 AS in_range, round(least(greatest(score, -1.0), 1.0), 1) AS clamped
+FROM label_edits WHERE score IS NOT NULL
+"""
+
+SET_CATEGORY_SCORE_SQL = "WITH " + FO.FOLDED_CTE + """,
+latest AS (
+  SELECT response_id, category, arg_max(score, (seq, edited_at, edit_id)) AS score
+  FROM label_edits WHERE action = 'set_category_score' AND score IS NOT NULL GROUP BY 1, 2),
+entries AS (
+  SELECT response_id, unnest(category_sentiments) AS e,
+         generate_subscripts(category_sentiments, 1) AS position FROM folded)
+SELECT x.response_id, CAST(x.position AS INT) AS position, x.e.category AS category,
+  x.e.subcategory AS subcategory, l.score AS category_sentiment_score, l.score AS subcategory_sentiment_score
+FROM entries x JOIN latest l ON l.response_id = x.response_id AND l.category = x.e.category
+"""

@@ -115,3 +115,56 @@ def replace_recommendations(rec: DataFrame, neighbours: DataFrame, index: DataFr
         *[F.when(F.col("_new"), F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_active"
           else F.col(c) for c in schemas.RECOMMENDATION_COLUMNS])
     return old.unionByName(new)
+
+
+# Reference SQL (DuckDB) of the recommendation jobs (m 5, n 20, offset 0).
+RECOMMENDATION_GROUPS_SQL = """
+SELECT source_review_id, source_review_text, max(recommendation_timestamp) AS latest_ts, count(*) AS n_rows
+FROM recommendations WHERE is_active GROUP BY ALL
+"""
+
+LATEST_GROUPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY latest_ts DESC, source_review_id ASC NULLS FIRST,
+         source_review_text ASC NULLS FIRST) AS INT) AS position, *
+FROM (""" + RECOMMENDATION_GROUPS_SQL + """)
+ORDER BY latest_ts DESC, source_review_id ASC NULLS FIRST, source_review_text ASC NULLS FIRST LIMIT 5
+"""
+
+_FOR_SOURCE = """
+for_source AS (
+  SELECT b.source_review_id, b.recommended_review_id, b.similarity_score,
+    CAST(row_number() OVER (PARTITION BY b.source_review_id
+         ORDER BY b.similarity_score DESC, b.recommended_review_id) AS INT) AS rank,
+    f.question_response, f.response_relevancy IS DISTINCT FROM 'useful' AS is_not_useful
+  FROM (SELECT source_review_id, recommended_review_id, max(similarity_score) AS similarity_score
+        FROM recommendations WHERE is_active GROUP BY ALL) b
+  JOIN folded f ON f.response_id = b.recommended_review_id)"""
+
+RECOMMENDATIONS_FOR_SOURCE_SQL = "WITH " + FO.FOLDED_CTE + ", " + _FOR_SOURCE + "\nSELECT * FROM for_source"
+
+RECOMMENDED_PAGE_SQL = "WITH " + FO.FOLDED_CTE + ", " + _FOR_SOURCE + """
+SELECT g.position, g.source_review_id, s.recommended_review_id AS response_id, s.rank, s.similarity_score,
+  'recommended' AS status
+FROM (""" + LATEST_GROUPS_SQL + """) g JOIN for_source s USING (source_review_id)
+ORDER BY g.position, s.rank LIMIT 20 OFFSET 0
+"""
+
+RECOMMENDATION_GROUPS_NESTED_SQL = "WITH " + FO.FOLDED_CTE + ", " + _FOR_SOURCE + """
+SELECT g.source_review_id, g.source_review_text,
+  CASE WHEN length(g.source_review_text) > 200 THEN substring(g.source_review_text, 1, 200) || '...'
+       ELSE g.source_review_text END AS snippet,
+  g.latest_ts,
+  coalesce((SELECT list({'recommended_review_id': s.recommended_review_id,
+                         'similarity_score': s.similarity_score,
+                         'question_response': s.question_response} ORDER BY s.rank)
+            FROM for_source s WHERE s.source_review_id = g.source_review_id), []) AS reviews
+FROM (""" + RECOMMENDATION_GROUPS_SQL + """) g
+"""
+
+RECOMMENDATION_REPAIR_SQL = """
+WITH d AS (SELECT DISTINCT * FROM recommendations),
+n AS (SELECT source_review_id, max(recommendation_timestamp) AS newest FROM d WHERE is_active GROUP BY 1)
+SELECT d.source_review_id, recommended_review_id, similarity_score, recommendation_timestamp,
+  source_review_text, coalesce(is_active AND recommendation_timestamp = n.newest, false) AS is_active
+FROM d LEFT JOIN n USING (source_review_id)
+"""

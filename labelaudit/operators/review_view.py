@@ -287,3 +287,47 @@ SELECT response_id, category, CAST(selected AS INT) AS selected, CAST(available
   selected || '/' || available AS coverage_text
 FROM sel JOIN av USING (category)
 """
+
+
+def _queue_sql(with_store_filter: bool) -> str:
+    from labelaudit.operators.sampling import RANDOM_SAMPLE_SQL
+
+    body = "WITH " + FO.FOLDED_CTE + ", " + _ENTRIES + ", " + _TOP + """,
+tags AS (SELECT response_id, list(category ORDER BY p) AS categories FROM (
+  SELECT response_id, e.category AS category, min(position) AS p FROM entries GROUP BY 1, 2) GROUP BY 1),
+page AS (SELECT f.*, lower(f.response_relevancy) LIKE '%irrelevant%'
+                     OR lower(f.response_relevancy) LIKE '%nonsense%' AS irr
+         FROM folded f WHERE f.response_id IN (""" + RANDOM_SAMPLE_SQL + """))
+"""
+    if with_store_filter:
+        return body + "SELECT response_id, store_key FROM page WHERE store_key = 'S0417'"
+    return body + """
+SELECT p.response_id, p.question_response, p.overall_sentiment_label, p.overall_sentiment_score,
+  CASE WHEN irr THEN 'Irrelevant' WHEN n_entries = 0 THEN 'No categories'
+       ELSE t.top.category || ' → ' || t.top.subcategory END AS summary_name,
+  CASE WHEN irr THEN NULL ELSE t.top.subcategory_sentiment_score END AS summary_score,
+  greatest(n_entries - 1, 0) AS more_categories,
+  CASE WHEN irr THEN [] ELSE coalesce(g.categories, []) END AS categories
+FROM page p LEFT JOIN top t USING (response_id) LEFT JOIN tags g USING (response_id)
+"""
+
+
+DASHBOARD_SAMPLE_SQL = _queue_sql(False)
+STORE_FILTER_AFTER_PAGE_SQL = _queue_sql(True)
+
+_STRIP = ("regexp_replace(COL, '^" + TX.WHITESPACE_CLASS + "+|" + TX.WHITESPACE_CLASS + "+$', '', 'g')")
+
+REWRITE_RULE_SQL = _over_folded("""
+SELECT response_id,
+  CASE WHEN profane AND length(""" + _STRIP.replace("COL", "rewritten_comment") + """) > 0
+       THEN """ + _STRIP.replace("COL", "rewritten_comment") + """ END AS rewrite,
+  lower(response_relevancy) LIKE '%irrelevant%' OR lower(response_relevancy) LIKE '%nonsense%' AS irrelevant,
+  CASE WHEN lower(response_relevancy) LIKE '%irrelevant%' OR lower(response_relevancy) LIKE '%nonsense%'
+       THEN 0 ELSE n_entries END AS n_entries
+FROM folded
+""")
+
+REVIEWS_BY_STATUS_SQL = _over_folded("""
+SELECT response_id, 'random_sample' AS status FROM folded
+WHERE response_id NOT IN (SELECT survey_response_id FROM evaluations WHERE survey_response_id IS NOT NULL)
+""")

@@ -8,12 +8,18 @@ module only collects them.
 
 from __future__ import annotations
 
+from labelaudit.operators import decisions as DC
+from labelaudit.operators import edits as ED
 from labelaudit.operators import evaluation as EV
 from labelaudit.operators import fold as FO
 from labelaudit.operators import metrics as ME
 from labelaudit.operators import quality as QU
+from labelaudit.operators import recommend as RC
 from labelaudit.operators import review_view as RV
 from labelaudit.operators import sampling as SA
+from labelaudit.operators import similarity as SI
+from labelaudit.sources import changefeed as CF
+from labelaudit.sources import ingest as IN
 
 
 def by_job() -> dict[str, str]:
@@ -55,4 +61,27 @@ def by_job() -> dict[str, str]:
         "score_bands": RV.SCORE_BANDS_SQL,
         "category_rollup": RV.CATEGORY_ROLLUP_SQL,
         "taxonomy_coverage": RV.TAXONOMY_COVERAGE_SQL,
+        "dashboard_sample": RV.DASHBOARD_SAMPLE_SQL,
+        "store_filter_after_page": RV.STORE_FILTER_AFTER_PAGE_SQL,
+        "rewrite_rule": RV.REWRITE_RULE_SQL,
+        "reviews_by_status": RV.REVIEWS_BY_STATUS_SQL,
+        "min_text_filter": QU.MIN_TEXT_FILTER_SQL,
+        "decision_validation": DC.DECISION_VALIDATION_SQL,
+        "latest_decision": DC.LATEST_DECISION_SQL,
+        "index_source": SI.INDEX_SOURCE_SQL,
+        "knn_exact": SI.KNN_EXACT_SQL,
+        "similar_reviews": SI.SIMILAR_REVIEWS_SQL,
+        "recommendation_groups": RC.RECOMMENDATION_GROUPS_SQL,
+        "latest_groups": RC.LATEST_GROUPS_SQL,
+        "recommendations_for_source": RC.RECOMMENDATIONS_FOR_SOURCE_SQL,
+        "recommended_page": RC.RECOMMENDED_PAGE_SQL,
+        "recommendation_groups_nested": RC.RECOMMENDATION_GROUPS_NESTED_SQL,
+        "recommendation_repair": RC.RECOMMENDATION_REPAIR_SQL,
+        "snapshot_changes": CF.SNAPSHOT_CHANGES_SQL,
+        "sync_index_triggered": CF.INDEX_SYNC_SQL,
+        "sync_index_continuous": CF.INDEX_SYNC_SQL,
+        "ingest_sentiment_rows": IN.INGEST_SENTIMENT_ROWS_SQL,
+        "source_quarantine": IN.SOURCE_QUARANTINE_SQL,
+        "score_clamp": ED.SCORE_CLAMP_SQL,
+        "set_category_score": ED.SET_CATEGORY_SCORE_SQL,
     }

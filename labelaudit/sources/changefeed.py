@@ -63,3 +63,37 @@ def snapshot_changes(feed: DataFrame, v_old: int, v_new: int) -> DataFrame:
                    F.when(new_exists, F.col("n.question_label")).alias("question_label"),
                    F.when(new_exists, F.col("n.question_response")).alias("question_response"))
     return out.where(F.col("change_type").isNotNull())
+
+
+# Reference SQL (DuckDB): key states at a version and the changes between
+# two versions (defaults 100000 and 200000).
+def state_at_sql(version_bound: str) -> str:
+    return """
+SELECT * FROM (
+  SELECT response_id, question_label, question_response, _commit_version AS version,
+    _change_type = 'delete' AS deleted,
+    row_number() OVER (PARTITION BY response_id ORDER BY _commit_version DESC,
+      CASE _change_type WHEN 'insert' THEN 0 WHEN 'update_postimage' THEN 1 ELSE 2 END DESC,
+      question_label DESC NULLS LAST, question_response DESC NULLS LAST) AS r
+  FROM comment_feed
+  WHERE response_id IS NOT NULL AND _change_type IN ('insert', 'update_postimage', 'delete')
+    AND _commit_version <= """ + version_bound + """) WHERE r = 1"""
+
+
+SNAPSHOT_CHANGES_SQL = """
+WITH o AS (""" + state_at_sql("100000") + """), n AS (""" + state_at_sql("200000") + """),
+j AS (SELECT coalesce(o.response_id, n.response_id) AS response_id,
+        coalesce(NOT o.deleted, false) AS oe, coalesce(NOT n.deleted, false) AS ne,
+        o.question_label AS ol, o.question_response AS ot, n.question_label AS nl, n.question_response AS nt
+      FROM o FULL JOIN n ON o.response_id = n.response_id)
+SELECT response_id, CASE WHEN NOT oe AND ne THEN 'insert' WHEN oe AND NOT ne THEN 'delete' ELSE 'update' END
+    AS change_type,
+  CASE WHEN ne THEN nl END AS question_label, CASE WHEN ne THEN nt END AS question_response
+FROM j WHERE (oe <> ne) OR (oe AND ne AND (ol IS DISTINCT FROM nl OR ot IS DISTINCT FROM nt))
+"""
+
+INDEX_SYNC_SQL = """
+SELECT response_id, question_label, question_response, version AS last_version
+FROM (""" + state_at_sql("9223372036854775807") + """)
+WHERE NOT deleted AND coalesce(question_response, '') <> ''
+"""

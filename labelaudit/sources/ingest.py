@@ -75,3 +75,35 @@ def ingest_sentiment_rows(spark: SparkSession, source_path: str, taxonomy_path:
     quarantine_rows(src, taxonomy).write.mode("errorifexists").parquet(quarantine_path)
     return (spark.read.schema(schemas.SENTIMENT_ROWS).parquet(clean_path),
             spark.read.parquet(quarantine_path))
+
+
+# Reference SQL (DuckDB) of the validated load: every row with its first
+# broken rule (null when valid).
+def _blank(c: str) -> str:
+    return (f"({c} IS NULL OR length(regexp_replace({c}, '^{TX.WHITESPACE_CLASS}+|"
+            f"{TX.WHITESPACE_CLASS}+$', '', 'g')) = 0)")
+
+
+CHECKED_ROWS_CTE = """
+checked AS (
+  SELECT s.*, CASE
+    WHEN """ + _blank("survey_response_id") + """ THEN 'missing_id'
+    WHEN """ + _blank("question_response") + """ THEN 'blank_text'
+    WHEN response_relevancy IS NULL
+      OR response_relevancy NOT IN ('useful', 'profane but useful', 'nonsense or irrelevant') THEN 'bad_relevancy'
+    WHEN overall_sentiment_score IS NULL OR overall_sentiment_score NOT BETWEEN 1 AND 5 THEN 'bad_overall_score'
+    WHEN coalesce(comment_category, '') = '' AND coalesce(comment_subcategory, '') = '' THEN NULL
+    WHEN NOT EXISTS (SELECT 1 FROM taxonomy t WHERE t.category = s.comment_category
+                     AND t.subcategory = s.comment_subcategory) THEN 'bad_pair'
+    WHEN category_sentiment_label IS NULL OR subcategory_sentiment_label IS NULL
+      OR category_sentiment_label NOT IN ('Positive', 'Negative', 'Neutral')
+      OR subcategory_sentiment_label NOT IN ('Positive', 'Negative', 'Neutral') THEN 'bad_label'
+    WHEN category_sentiment_score IS NULL OR subcategory_sentiment_score IS NULL
+      OR category_sentiment_score NOT BETWEEN -3 AND 3
+      OR subcategory_sentiment_score NOT BETWEEN -1 AND 1 THEN 'bad_score' END AS reason
+  FROM (SELECT DISTINCT ON (guest_sentiment_score_hash_key) * FROM sentiment_rows) s)"""
+
+INGEST_SENTIMENT_ROWS_SQL = "WITH " + CHECKED_ROWS_CTE + "\nSELECT * EXCLUDE (reason) FROM checked WHERE reason IS NULL"
+
+SOURCE_QUARANTINE_SQL = ("WITH " + CHECKED_ROWS_CTE + "\nSELECT guest_sentiment_score_hash_key, "
+                         "survey_response_id, reason FROM checked WHERE reason IS NOT NULL")
