@@ -7,7 +7,7 @@ entries), ``add_subcategory`` (adds the pair unless present, inheriting
 the category's current score), ``remove_subcategory``,
 ``set_category_score`` (category score of all the category's entries) and
 ``set_subcategory_score``.  Unknown actions are ignored; names compare
-exactly.
+exactly; an edit without the names it needs changes nothing.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ def _step(acc, x):
     new_entries = (
         F.when(select, F.concat(entries, F.array(_entry(cat, F.lit(0.0), x["first_sub"]))))
         .when(action == "deselect_category", F.filter(entries, lambda e: ~same_cat(e)))
-        .when((action == "add_subcategory") & sub.isNotNull() & ~F.exists(entries, same_pair),
+        .when((action == "add_subcategory") & cat.isNotNull() & sub.isNotNull()
+              & ~F.exists(entries, same_pair),
               F.concat(entries, F.array(_entry(cat, cat_score, sub))))
         .when(action == "remove_subcategory", F.filter(entries, lambda e: ~same_pair(e)))
         .when((action == "set_category_score") & score.isNotNull(),
