@@ -65,16 +65,24 @@ def quarantine_rows(src: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def ingest_sentiment_rows(spark: SparkSession, source_path: str, taxonomy_path: str,
                           out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Read raw rows with the fixed schema, write the clean table to
-    ``out_dir/clean`` and the quarantine to ``out_dir/quarantine``; return
-    both as read back from storage."""
+    """Read raw rows with the fixed schema, check each distinct row once and
+    write it under ``out_dir/checked`` split by outcome: ``status=valid``
+    is the clean table (the 32 source columns), ``status=rejected`` the
+    rejected rows; ``out_dir/quarantine`` gets the rejected rows' key, id
+    and reason.  One scan and one shuffle of the source.  Returns the clean
+    and quarantine tables as read back from storage."""
     src = spark.read.schema(schemas.SENTIMENT_ROWS).parquet(source_path)
     taxonomy = spark.read.schema(schemas.TAXONOMY).parquet(taxonomy_path)
-    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    valid_rows(src, taxonomy).write.mode("errorifexists").parquet(clean_path)
-    quarantine_rows(src, taxonomy).write.mode("errorifexists").parquet(quarantine_path)
-    return (spark.read.schema(schemas.SENTIMENT_ROWS).parquet(clean_path),
-            spark.read.parquet(quarantine_path))
+    checked = (with_reject_reason(src, taxonomy).dropDuplicates([HASH])
+               .withColumn("status", F.when(F.col("_reason").isNull(), F.lit("valid"))
+                           .otherwise(F.lit("rejected"))))
+    checked.write.partitionBy("status").mode("errorifexists").parquet(f"{out_dir}/checked")
+    clean = spark.read.schema(schemas.SENTIMENT_ROWS).parquet(f"{out_dir}/checked/status=valid")
+    rejected = spark.read.parquet(f"{out_dir}/checked/status=rejected")
+    quarantine_path = f"{out_dir}/quarantine"
+    (rejected.select(HASH, "survey_response_id", F.col("_reason").alias("reason"))
+     .write.mode("errorifexists").parquet(quarantine_path))
+    return clean, spark.read.parquet(quarantine_path)
 
 
 # Reference SQL (DuckDB) of the validated load: every row with its first

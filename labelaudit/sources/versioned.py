@@ -75,6 +75,21 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self._path_of(v))
 
+    def read_all(self) -> DataFrame:
+        """All committed versions together, for tables kept as one version
+        per appended batch (an append-only log)."""
+        names = {}
+        for v, _, n in self._committed():
+            names.setdefault(v, n)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        if not names:
+            if self.schema is None:
+                raise ValueError(f"{self.root} has no committed version")
+            return self.spark.createDataFrame([], self.schema)
+        return reader.parquet(*[f"{self.root}/{n}" for n in names.values()])
+
     def exists(self) -> bool:
         return self.current_version() is not None
 

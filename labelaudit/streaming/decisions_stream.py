@@ -4,7 +4,8 @@ Each micro-batch is handled by :class:`EvaluationStore` in
 ``foreachBatch``:
 
 * invalid decisions go to the store's quarantine;
-* valid ones join the store's decision log (each decision id once);
+* valid ones are appended to the store's decision log (one version per
+  batch; reading the log takes each decision id once);
 * for the reviews named in the batch, their rows are recomputed from the
   starting table and *all* their logged decisions, so a late decision
   still takes its place in decided_at order and a redelivered one counts
@@ -68,19 +69,15 @@ class EvaluationStore:
          .select("decision_id", "response_id", F.col("_reason").alias("reason"))
          .write.mode("append").parquet(self.quarantine_path))
         valid_new = staged.where(F.col("_reason").isNull()).drop("_reason")
-        log = valid_new
-        if self.log.exists():
-            log = self.log.read().unionByName(valid_new)
-        self.log.commit(log.dropDuplicates(["decision_id"]), tag)
-        log = self.log.read()
+        self.log.commit(valid_new, tag)
         affected = valid_new.select("response_id").distinct()
+        log = self.log.read_all().join(affected, "response_id", "left_semi").dropDuplicates(["decision_id"])
         cur = self.current()
         keep = cur.join(affected.withColumnRenamed("response_id", "survey_response_id"),
                         "survey_response_id", "left_anti")
         base_aff = base.join(affected.withColumnRenamed("response_id", "survey_response_id"),
                              "survey_response_id", "left_semi")
-        log_aff = log.join(affected, "response_id", "left_semi")
-        redo = upsert_valid(base_aff, src, log_aff, as_of)
+        redo = upsert_valid(base_aff, src, log, as_of)
         self.table.commit(keep.unionByName(redo), tag)
 
 
