@@ -79,21 +79,52 @@ def _typed_entry(m: Column) -> Column:
         score("subcategory_sentiment_score").alias("subcategory_sentiment_score"))
 
 
-def parse_entries(text: Column) -> Column:
-    """``struct<status string, entries array<entry>>`` from stored JSON."""
-    raw = F.from_json(text, _RAW)
-    is_array = F.coalesce(strip_ws(text).startswith("["), F.lit(False)) & raw.isNotNull()
-    first_fault = F.aggregate(F.transform(raw, _entry_fault), F.lit(0),
-                              lambda acc, f: F.when(acc > 0, acc).otherwise(f))
+def raw_entries(text: Column) -> Column:
+    """The JSON text as an array of string maps, null unless it is an array."""
+    return F.when(F.coalesce(strip_ws(text).startswith("["), F.lit(False)), F.from_json(text, _RAW))
+
+
+def _checked_elements(raw: Column) -> Column:
+    """Per array element: its fault code ``f`` and typed entry ``e``."""
+    return F.transform(raw, lambda m: F.struct(_entry_fault(m).alias("f"), _typed_entry(m).alias("e")))
+
+
+def _from_checked(is_array: Column, checked: Column) -> Column:
+    first_fault = F.aggregate(checked, F.lit(0),
+                              lambda acc, x: F.when(acc > 0, acc).otherwise(x["f"]))
     status = (F.when(~is_array, F.lit(EMPTY))
               .when(first_fault == 2, F.lit(REJECTED))
               .when(first_fault == 1, F.lit(EMPTY))
               .otherwise(F.lit(OK)))
-    entries = (F.when(status == OK, F.transform(raw, _typed_entry))
+    entries = (F.when(status == OK, F.transform(checked, lambda x: x["e"]))
                .otherwise(empty_entries()))
     return F.struct(status.alias("status"), entries.alias("entries"))
 
 
+def parse_raw_entries(raw: Column) -> Column:
+    """:func:`parse_entries` from :func:`raw_entries` output."""
+    return _from_checked(raw.isNotNull(), _checked_elements(raw))
+
+
+def parse_entries(text: Column) -> Column:
+    """``struct<status string, entries array<entry>>`` from stored JSON."""
+    return parse_raw_entries(raw_entries(text))
+
+
+def with_parsed_entries(df, text_col: str, out: str):
+    """``df`` plus ``out`` = :func:`parse_entries` of ``text_col``.  The
+    JSON is parsed and each element checked once per row; status and
+    entries are then read off that result."""
+    from labelaudit.functions.once import with_columns_once
+
+    tmp = "_checked_" + out
+    x = with_columns_once(df, {tmp: F.struct(
+        raw_entries(F.col(text_col)).isNotNull().alias("is_array"),
+        _checked_elements(raw_entries(F.col(text_col))).alias("checked"))})
+    return (x.withColumn(out, _from_checked(F.col(f"{tmp}.is_array"), F.col(f"{tmp}.checked")))
+            .drop(tmp))
+
+
 def parsed_or_empty(text: Column) -> Column:
     """The typed entries, or an empty array when the text does not parse."""
     return parse_entries(text)["entries"]

@@ -1,10 +1,10 @@
 """Exactly which category entries people changed against the model.
 
-Both entry lists of a current evaluation are exploded with their
-positions; within a list a repeated (category, subcategory) pair counts
-by its first position.  A full outer join on (review, category,
-subcategory) then labels every pair NEW, REMOVED, MODIFIED (a score moved
-by more than 0.1) or SAME.
+Both entry lists of a current evaluation are exploded together with
+their side and position; within a list a repeated (category, subcategory)
+pair counts by its first position.  One aggregation per (review, pair)
+then labels every pair NEW, REMOVED, MODIFIED (a score moved by more than
+0.1) or SAME.
 """
 
 from __future__ import annotations
@@ -18,36 +18,55 @@ from labelaudit.operators.evaluation import evaluations_current
 TOLERANCE = 0.1
 
 
-def _first_pairs(df: DataFrame, col: str, side: str) -> DataFrame:
-    x = df.select("response_id", F.posexplode(col).alias("pos", "e"))
-    return (x.groupBy("response_id", F.col("e.category").alias("category"),
-                      F.col("e.subcategory").alias("subcategory"))
-            .agg(F.min_by("e", "pos").alias(side)))
+def diff_pairs(ev: DataFrame) -> DataFrame:
+    """One row per (review, category, subcategory) in either entry list of
+    a current evaluation with human entries, with the first machine entry
+    ``m`` and first human entry ``h`` of that pair (null where absent).
+
+    Both lists are parsed once, tagged with side and position, exploded
+    together and folded by one aggregation keyed by review and pair."""
+    cur = evaluations_current(ev)
+    cur = E.with_parsed_entries(cur, "machine_eval_category_sentiments", "_m")
+    cur = E.with_parsed_entries(cur, "human_eval_category_sentiments", "_h")
+    cur = cur.where(F.size("_h.entries") > 0)
+
+    def tag(side):
+        return lambda e, i: F.struct(F.lit(side).alias("side"), i.alias("pos"), e.alias("e"))
+
+    tagged = F.concat(F.transform("_m.entries", tag(0)), F.transform("_h.entries", tag(1)))
+    x = cur.select(F.col("survey_response_id").alias("response_id"), F.explode(tagged).alias("t"))
+
+    def first(side):
+        on = F.col("t.side") == side
+        return F.min_by(F.when(on, F.col("t.e")), F.when(on, F.col("t.pos")))
+
+    return (x.groupBy("response_id", F.col("t.e.category").alias("category"),
+                      F.col("t.e.subcategory").alias("subcategory"))
+            .agg(first(0).alias("m"), first(1).alias("h")))
+
+
+def _status(m, h):
+    moved = ((F.abs(m["category_sentiment_score"] - h["category_sentiment_score"]) > TOLERANCE)
+             | (F.abs(m["subcategory_sentiment_score"] - h["subcategory_sentiment_score"]) > TOLERANCE))
+    return (F.when(m.isNull(), F.lit("NEW"))
+            .when(h.isNull(), F.lit("REMOVED"))
+            .when(F.coalesce(moved, F.lit(False)), F.lit("MODIFIED"))
+            .otherwise(F.lit("SAME")))
 
 
 def category_diff(ev: DataFrame) -> DataFrame:
-    cur = evaluations_current(ev).select(
-        F.col("survey_response_id").alias("response_id"),
-        E.parsed_or_empty(F.col("machine_eval_category_sentiments")).alias("machine"),
-        E.parsed_or_empty(F.col("human_eval_category_sentiments")).alias("human"))
-    cur = cur.where(F.size("human") > 0)
-    m, h = _first_pairs(cur, "machine", "m"), _first_pairs(cur, "human", "h")
-    j = m.join(h, ["response_id", "category", "subcategory"], "full_outer")
-    moved = ((F.abs(F.col("m.category_sentiment_score") - F.col("h.category_sentiment_score")) > TOLERANCE)
-             | (F.abs(F.col("m.subcategory_sentiment_score") - F.col("h.subcategory_sentiment_score")) > TOLERANCE))
-    status = (F.when(F.col("m").isNull(), F.lit("NEW"))
-              .when(F.col("h").isNull(), F.lit("REMOVED"))
-              .when(F.coalesce(moved, F.lit(False)), F.lit("MODIFIED"))
-              .otherwise(F.lit("SAME")))
-    return j.select("response_id", "category", "subcategory", status.alias("status"),
+    p = diff_pairs(ev)
+    return p.select("response_id", "category", "subcategory",
+                    _status(F.col("m"), F.col("h")).alias("status"),
                     F.col("m.subcategory_sentiment_score").alias("machine_subcategory_score"),
                     F.col("h.subcategory_sentiment_score").alias("human_subcategory_score"))
 
 
-def category_diff_rollup(diff: DataFrame) -> DataFrame:
-    """Category-level flags of the entry diff."""
+def category_diff_rollup(ev: DataFrame) -> DataFrame:
+    """Category-level flags of the entry diff, per review and category."""
+    d = category_diff(ev)
     s = F.col("status")
-    g = diff.groupBy("response_id", "category").agg(
+    g = d.groupBy("response_id", "category").agg(
         F.bool_or(s.isin("REMOVED", "MODIFIED", "SAME")).alias("m_has"),
         F.bool_or(s.isin("NEW", "MODIFIED", "SAME")).alias("h_has"),
         F.bool_or(s.isin("NEW", "MODIFIED")).alias("changed"),
@@ -57,5 +76,4 @@ def category_diff_rollup(diff: DataFrame) -> DataFrame:
         F.when(F.col("m_has") & F.col("h_has") & F.col("changed"), F.lit("MODIFIED")),
         F.when(~F.col("h_has") & F.col("removed"), F.lit("CATEGORY REMOVED")),
         F.when(F.col("h_has") & F.col("removed"), F.lit("SUBCATEGORIES REMOVED")))
-    return (g.select("response_id", "category",
-                     F.explode(F.filter(flags, lambda f: f.isNotNull())).alias("flag")))
+    return g.select("response_id", "category", F.explode(F.filter(flags, lambda f: f.isNotNull())).alias("flag"))

@@ -45,7 +45,8 @@ def review_state(src: DataFrame, ev: DataFrame, ids: DataFrame | None = None,
     if ids is not None:
         cur = cur.join(ids.select(F.col("response_id").alias("survey_response_id")),
                        "survey_response_id", "left_semi")
-    human = E.parsed_or_empty(F.col("human_eval_category_sentiments"))
+    cur = E.with_parsed_entries(cur, "human_eval_category_sentiments", "_human")
+    human = F.col("_human.entries")
     e = cur.select(
         F.col("survey_response_id").alias("response_id"),
         F.col("question_label").alias("e_label"),
@@ -168,8 +169,9 @@ def label_confusion(ev: DataFrame) -> DataFrame:
 def category_json_parse(ev: DataFrame) -> DataFrame:
     """Stored human entry JSON of each current evaluation parsed into typed
     entries with a status (ok, empty or rejected)."""
-    p = E.parse_entries(F.col("human_eval_category_sentiments"))
-    return evaluations_current(ev).select(
+    cur = E.with_parsed_entries(evaluations_current(ev), "human_eval_category_sentiments", "_p")
+    p = F.col("_p")
+    return cur.select(
         F.col("survey_response_id").alias("response_id"),
         p["status"].alias("status"),
         F.size(p["entries"]).alias("n_entries"),

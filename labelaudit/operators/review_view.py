@@ -101,11 +101,13 @@ def pair_lists(rv: DataFrame) -> DataFrame:
 def json_roundtrip(rv: DataFrame) -> DataFrame:
     """Entries written as stored JSON, and whether parsing it back gives the
     same entries."""
-    js = E.entries_to_json(F.col("category_sentiments"))
-    back = E.parse_entries(js)
-    same = (back["status"] == E.OK) & (back["entries"] == F.col("category_sentiments"))
-    return rv.select("response_id", js.alias("json_text"), "n_entries",
-                     F.coalesce(same, F.lit(False)).alias("roundtrip_equal"))
+    from labelaudit.functions.once import with_columns_once
+
+    js = with_columns_once(rv, {"json_text": E.entries_to_json(F.col("category_sentiments"))})
+    back = E.with_parsed_entries(js, "json_text", "_back")
+    same = (F.col("_back.status") == E.OK) & (F.col("_back.entries") == F.col("category_sentiments"))
+    return back.select("response_id", "json_text", "n_entries",
+                       F.coalesce(same, F.lit(False)).alias("roundtrip_equal"))
 
 
 def snippets(rv: DataFrame, n: int = 200) -> DataFrame:

@@ -302,9 +302,8 @@ def apply_decisions(spark, tables_dir):
     from labelaudit.operators import decisions as DC
 
     d, src, ev = _decision_inputs(spark, tables_dir)
-    valid = DC.valid_decisions(d, src, ev)
-    state = EV.review_state(src, ev, valid.select("response_id").distinct())
-    return DC.apply_decisions(valid, state)
+    state = EV.review_state(src, ev, DC.named_reviews(d))
+    return DC.apply_checked(DC.checked_with_state(d, state))
 
 
 def upsert_evaluations(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
@@ -494,7 +493,7 @@ def category_diff(spark, tables_dir):
 def category_diff_rollup(spark, tables_dir):
     from labelaudit.operators import diff as DF
 
-    return DF.category_diff_rollup(DF.category_diff(_t(spark, tables_dir, "evaluations")))
+    return DF.category_diff_rollup(_t(spark, tables_dir, "evaluations"))
 
 
 def set_category_score(spark, tables_dir):

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from labelaudit import schemas
 from labelaudit.operators import decisions as DC
+from labelaudit.operators import fold as FO
 from labelaudit.operators.upsert import upsert_valid
 from labelaudit.sources.versioned import VersionedTable
 
@@ -77,7 +78,12 @@ class EvaluationStore:
                         "survey_response_id", "left_anti")
         base_aff = base.join(affected.withColumnRenamed("response_id", "survey_response_id"),
                              "survey_response_id", "left_semi")
-        redo = upsert_valid(base_aff, src, log, as_of)
+        # The decided reviews' fold, written once: both their current labels
+        # and the model columns of new rows read it.
+        folded_path = f"{staged_path}-folded"
+        FO.fold_reviews(src, affected).write.mode("errorifexists").parquet(folded_path)
+        rv = self.spark.read.parquet(folded_path)
+        redo = upsert_valid(base_aff, src, log, as_of, rv=rv)
         self.table.commit(keep.unionByName(redo), tag)
 
 
