@@ -77,3 +77,20 @@ def category_diff_rollup(ev: DataFrame) -> DataFrame:
         F.when(~F.col("h_has") & F.col("removed"), F.lit("CATEGORY REMOVED")),
         F.when(F.col("h_has") & F.col("removed"), F.lit("SUBCATEGORIES REMOVED")))
     return g.select("response_id", "category", F.explode(F.filter(flags, lambda f: f.isNotNull())).alias("flag"))
+
+
+def category_correction_rates(ev: DataFrame) -> DataFrame:
+    """Per (category, subcategory): how often people added, removed,
+    rescored or kept it across evaluated reviews, and the changed share;
+    shows where the model's entries are corrected most."""
+    d = category_diff(ev)
+    s = F.col("status")
+    g = d.groupBy("category", "subcategory").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(s == "NEW").alias("n_new"),
+        F.count_if(s == "REMOVED").alias("n_removed"),
+        F.count_if(s == "MODIFIED").alias("n_modified"),
+        F.count_if(s == "SAME").alias("n_same"))
+    return g.withColumn("changed_share",
+                        ((F.col("n_new") + F.col("n_removed") + F.col("n_modified")) / F.col("n_pairs"))
+                        .cast("double"))

@@ -194,3 +194,45 @@ WITH ids AS (
   FROM sentiment_rows WHERE survey_response_id IS NOT NULL GROUP BY 1)
 SELECT count(*) FILTER (WHERE x) AS with_extreme, count(*) FILTER (WHERE NOT x) AS without_extreme FROM ids
 """
+
+
+def backlog_by_store(src: DataFrame, ev: DataFrame) -> DataFrame:
+    """Per store: folded reviews still waiting for a person, reviews
+    already evaluated, and the evaluated share.  Stores are skewed (one
+    may hold a large share of all rows); the fold and the count are both
+    partial-aggregated before their shuffles."""
+    rv = FO.fold_reviews(src).select("response_id", "store_key")
+    done = (ev.select(F.col("survey_response_id").alias("response_id"))
+            .where(F.col("response_id").isNotNull()).distinct().withColumn("_done", F.lit(True)))
+    j = rv.join(done, "response_id", "left")
+    g = j.groupBy("store_key").agg(
+        F.count_if(F.col("_done").isNull()).alias("pending_reviews"),
+        F.count_if(F.col("_done").isNotNull()).alias("evaluated_reviews"))
+    return g.withColumn("evaluated_share", _ratio(F.col("evaluated_reviews"),
+                                                  F.col("pending_reviews") + F.col("evaluated_reviews")))
+
+
+def decision_mix_daily(decisions: DataFrame) -> DataFrame:
+    """Decisions delivered per UTC day and decision value (as delivered,
+    each decision id once), for watching reviewer throughput."""
+    d = decisions.dropDuplicates(["decision_id"])
+    return (d.groupBy(F.to_date(TM.utc_wall(F.col("decided_at"))).alias("day"), "decision")
+            .agg(F.count(F.lit(1)).alias("n_decisions"),
+                 F.coalesce(F.sum("corrections_made"), F.lit(0)).alias("corrections")))
+
+
+BACKLOG_BY_STORE_SQL = "WITH " + FO.FOLDED_CTE + """
+SELECT store_key,
+  count(*) FILTER (WHERE response_id NOT IN (SELECT survey_response_id FROM evaluations
+                                             WHERE survey_response_id IS NOT NULL)) AS pending_reviews,
+  count(*) FILTER (WHERE response_id IN (SELECT survey_response_id FROM evaluations)) AS evaluated_reviews,
+  count(*) FILTER (WHERE response_id IN (SELECT survey_response_id FROM evaluations)) / count(*)
+    AS evaluated_share
+FROM folded GROUP BY store_key
+"""
+
+DECISION_MIX_DAILY_SQL = """
+SELECT CAST(timezone('UTC', decided_at) AS DATE) AS day, decision, count(*) AS n_decisions,
+  coalesce(sum(corrections_made), 0) AS corrections
+FROM (SELECT DISTINCT ON (decision_id) * FROM decisions) GROUP BY ALL
+"""

@@ -186,11 +186,15 @@ def dashboard_sample(src: DataFrame, ev: DataFrame, n: int = 20, offset: int = 0
 
 
 def store_filter_after_page(src: DataFrame, ev: DataFrame, store_key: str,
-                            n: int = 20, offset: int = 0, seed: int = 0) -> DataFrame:
+                            n: int = 20, offset: int = 0, seed: int = 0,
+                            store_first: bool = False) -> DataFrame:
     """The queue page filtered to one store *after* paging, so a page may
-    come back short (the review tool's behaviour)."""
+    come back short (the review tool's behaviour).  ``store_first`` samples
+    among that store's reviews instead, which fills the page when it can."""
     from labelaudit.operators.sampling import random_sample
 
+    if store_first:
+        src = src.where(F.col("store_key") == F.lit(store_key))
     ids = random_sample(src, ev, n, offset, seed)
     rv = FO.fold_reviews(src, F.broadcast(ids))
     return rv.where(F.col("store_key") == F.lit(store_key)).select("response_id", "store_key")

@@ -84,4 +84,6 @@ def by_job() -> dict[str, str]:
         "source_quarantine": IN.SOURCE_QUARANTINE_SQL,
         "score_clamp": ED.SCORE_CLAMP_SQL,
         "set_category_score": ED.SET_CATEGORY_SCORE_SQL,
+        "backlog_by_store": ME.BACKLOG_BY_STORE_SQL,
+        "decision_mix_daily": ME.DECISION_MIX_DAILY_SQL,
     }

@@ -514,3 +514,19 @@ def replay_edits(spark, tables_dir):
     edits = _t(spark, tables_dir, "label_edits")
     rv = FO.fold_reviews(_t(spark, tables_dir, "sentiment_rows"), edits.select("response_id").distinct())
     return ED.replay_edits(edits, rv, _t(spark, tables_dir, "taxonomy"))
+
+
+# ---- further audit reports -------------------------------------------------
+
+def backlog_by_store(spark, tables_dir):
+    return ME.backlog_by_store(_t(spark, tables_dir, "sentiment_rows"), _t(spark, tables_dir, "evaluations"))
+
+
+def decision_mix_daily(spark, tables_dir):
+    return ME.decision_mix_daily(_t(spark, tables_dir, "decisions"))
+
+
+def category_correction_rates(spark, tables_dir):
+    from labelaudit.operators import diff as DF
+
+    return DF.category_correction_rates(_t(spark, tables_dir, "evaluations"))

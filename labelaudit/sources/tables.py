@@ -19,6 +19,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         table_path(tables_dir, name))
 
 
+def related_table_names(base: str) -> dict[str, str]:
+    """Names of the tables kept beside a source table: its evaluations and
+    its recommendations."""
+    return {"source": base, "evaluations": f"{base}_evaluation",
+            "recommendations": f"{base}_recommendations"}
+
+
 def require_columns(df: DataFrame, columns) -> None:
     """Fail early when a table lacks the columns a job needs."""
     missing = [c for c in columns if c not in df.columns]

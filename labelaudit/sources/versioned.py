@@ -94,6 +94,16 @@ class VersionedTable:
         return self.current_version() is not None
 
     # -- writing ---------------------------------------------------------
+    def ensure(self) -> int:
+        """Create the table with its schema and no rows on first use;
+        return its current version."""
+        if self.schema is None:
+            raise ValueError("a schema is needed to create an empty table")
+        cur = self.current_version()
+        if cur is not None:
+            return cur
+        return self.commit(self.spark.createDataFrame([], self.schema), tag="created")
+
     def commit(self, df: DataFrame, tag: str = "", version: int | None = None) -> int:
         """Write ``df`` as the next version (or ``version``) and return its
         number; a tag that is already committed returns that version

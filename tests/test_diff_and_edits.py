@@ -125,3 +125,18 @@ def test_replay_edits_matches_python(spark, sf):
         g = got[rid]
         assert g["n_edits"] == len(log)
         assert [x.asDict() for x in g["category_sentiments"]] == want, rid
+
+
+def test_category_correction_rates_sum_the_diff(spark):
+    d = data_dir("odd")
+    diff = _python_diff(duck(d))
+    want = {}
+    for (_rid, cat, sub), (status, _m, _h) in diff.items():
+        want.setdefault((cat, sub), {"NEW": 0, "REMOVED": 0, "MODIFIED": 0, "SAME": 0})[status] += 1
+    got = {(r["category"], r["subcategory"]): r for r in jobs.category_correction_rates(spark, d).collect()}
+    assert set(got) == set(want)
+    for k, c in want.items():
+        g = got[k]
+        assert (g["n_new"], g["n_removed"], g["n_modified"], g["n_same"]) == (
+            c["NEW"], c["REMOVED"], c["MODIFIED"], c["SAME"])
+        assert g["changed_share"] == (c["NEW"] + c["REMOVED"] + c["MODIFIED"]) / sum(c.values())
