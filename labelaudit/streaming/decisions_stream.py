@@ -74,8 +74,10 @@ class EvaluationStore:
         affected = valid_new.select("response_id").distinct()
         log = self.log.read_all().join(affected, "response_id", "left_semi").dropDuplicates(["decision_id"])
         cur = self.current()
-        keep = cur.join(affected.withColumnRenamed("response_id", "survey_response_id"),
-                        "survey_response_id", "left_anti")
+        keep = (cur.where(F.col("survey_response_id").isNotNull())
+                .join(affected.withColumnRenamed("response_id", "survey_response_id"),
+                      "survey_response_id", "left_anti")
+                .unionByName(cur.where(F.col("survey_response_id").isNull())))
         base_aff = base.join(affected.withColumnRenamed("response_id", "survey_response_id"),
                              "survey_response_id", "left_semi")
         # The decided reviews' fold, written once: both their current labels
