@@ -404,9 +404,13 @@ def knn_exact(spark, tables_dir, k: int = 10):
 
 
 def knn_lsh(spark, tables_dir, k: int = 10):
+    """Approximate neighbours; the index is written first so that its
+    signatures and vectors are read from one computed table."""
     from labelaudit.operators import similarity as SI
 
-    return SI.knn_lsh(_index(spark, tables_dir), _corrected_ids(spark, tables_dir), k)
+    out = new_run_dir(spark, "knn_lsh_index")
+    _index(spark, tables_dir).write.mode("errorifexists").parquet(out)
+    return SI.knn_lsh(spark.read.parquet(out), _corrected_ids(spark, tables_dir), k)
 
 
 def similar_reviews(spark, tables_dir, k: int = 10):

@@ -59,13 +59,18 @@ class EvaluationStore:
         if tag and tag in self.table.tags():
             return
         base = self.base()
-        # Validate once and keep the result: everything below reads this
-        # small table instead of re-running the checks against the source.
         staged_path = f"{self.root}/staging/{tag or 'batch'}-{uuid.uuid4().hex[:8]}"
-        (DC.with_decision_reason(decisions, src, base)
+        # Fold the reviews this batch names once; validation, current labels
+        # and the model columns of new rows all read this small table, so
+        # the source is scanned once per batch.
+        FO.fold_reviews(src, DC.named_reviews(decisions)).write.mode("errorifexists").parquet(
+            f"{staged_path}/folded")
+        rv = self.spark.read.parquet(f"{staged_path}/folded")
+        # Validate once and keep the result.
+        (DC.with_decision_reason(decisions, src, base, rv=rv)
          .select(*schemas.DECISION_ROWS.fieldNames(), "_reason")
-         .write.mode("errorifexists").parquet(staged_path))
-        staged = self.spark.read.parquet(staged_path)
+         .write.mode("errorifexists").parquet(f"{staged_path}/decisions"))
+        staged = self.spark.read.parquet(f"{staged_path}/decisions")
         (staged.where(F.col("_reason").isNotNull())
          .select("decision_id", "response_id", F.col("_reason").alias("reason"))
          .write.mode("append").parquet(self.quarantine_path))
@@ -80,11 +85,6 @@ class EvaluationStore:
                 .unionByName(cur.where(F.col("survey_response_id").isNull())))
         base_aff = base.join(affected.withColumnRenamed("response_id", "survey_response_id"),
                              "survey_response_id", "left_semi")
-        # The decided reviews' fold, written once: both their current labels
-        # and the model columns of new rows read it.
-        folded_path = f"{staged_path}-folded"
-        FO.fold_reviews(src, affected).write.mode("errorifexists").parquet(folded_path)
-        rv = self.spark.read.parquet(folded_path)
         redo = upsert_valid(base_aff, src, log, as_of, rv=rv)
         self.table.commit(keep.unionByName(redo), tag)
 
