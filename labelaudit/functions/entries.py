@@ -4,7 +4,7 @@ pair-list text.
 An entry is ``struct<category, category_sentiment_label,
 category_sentiment_score, subcategory, subcategory_sentiment_label,
 subcategory_sentiment_score>``.  Stored entries are JSON text in the
-evaluation table; parsing keeps the review tool's rules:
+evaluation table; parsing follows these rules:
 
 * text that is null, empty, not JSON, or not a JSON array -> ``empty``;
 * a missing category/subcategory is '', a missing label ``Neutral``, a

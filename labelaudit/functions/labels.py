@@ -1,4 +1,4 @@
-"""Label, band and range rules of the review tool as column expressions."""
+"""Label, band and range rules of the review screens as column expressions."""
 
 from __future__ import annotations
 

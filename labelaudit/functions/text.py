@@ -1,4 +1,4 @@
-"""Text helpers that match the trimming and length rules of the review tool."""
+"""Text helpers: white-space trimming, length checks, snippets and keys."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Audit metrics: totals, agreement between model and people, extremes.
 
-The reference screens count agreement over the *joined rows* of the
+The overview counts agreement over the *joined rows* of the
 source and evaluation tables, so a review with many category rows weighs
 more.  Joining raw rows fans out (rows x evaluations per id); instead each
 side is pre-aggregated to counts per (id, score) and the join multiplies

@@ -189,7 +189,7 @@ def store_filter_after_page(src: DataFrame, ev: DataFrame, store_key: str,
                             n: int = 20, offset: int = 0, seed: int = 0,
                             store_first: bool = False) -> DataFrame:
     """The queue page filtered to one store *after* paging, so a page may
-    come back short (the review tool's behaviour).  ``store_first`` samples
+    come back short (as the queue page behaves).  ``store_first`` samples
     among that store's reviews instead, which fills the page when it can."""
     from labelaudit.operators.sampling import random_sample
 

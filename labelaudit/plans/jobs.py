@@ -22,7 +22,7 @@ from labelaudit.session import new_run_dir
 from labelaudit.sources import ingest as IN
 from labelaudit.sources.tables import read_table, table_path
 
-# Queue defaults of the review tool: 20 reviews per page.
+# Queue page size: 20 reviews per page.
 PAGE_SIZE = 20
 DEFAULT_SEED = 42
 # Store used when a store filter is asked for without one (the largest).

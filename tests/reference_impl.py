@@ -1,4 +1,4 @@
-"""Plain-Python versions of the review tool's rules, used as brute-force
+"""Plain-Python versions of the labelling rules, used as brute-force
 references for jobs whose result SQL cannot state (JSON with presence
 rules, sequential decision application, edit replay)."""
 
