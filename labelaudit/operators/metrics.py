@@ -236,3 +236,20 @@ SELECT CAST(timezone('UTC', decided_at) AS DATE) AS day, decision, count(*) AS n
   coalesce(sum(corrections_made), 0) AS corrections
 FROM (SELECT DISTINCT ON (decision_id) * FROM decisions) GROUP BY ALL
 """
+
+
+def total_reviews(src: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+    """Distinct non-null review ids of the source (exact, or HyperLogLog++
+    when ``approximate``)."""
+    if approximate:
+        return total_reviews_approx(src, rsd).withColumnRenamed("approx_reviews", "total_reviews")
+    return src.agg(F.countDistinct("survey_response_id").alias("total_reviews"))
+
+
+def completed_total(ev: DataFrame) -> DataFrame:
+    """Distinct review ids with an evaluation (all time)."""
+    return ev.agg(F.countDistinct("survey_response_id").alias("completed_total"))
+
+
+TOTAL_REVIEWS_SQL = "SELECT count(DISTINCT survey_response_id) AS total_reviews FROM sentiment_rows"
+COMPLETED_TOTAL_SQL = "SELECT count(DISTINCT survey_response_id) AS completed_total FROM evaluations"

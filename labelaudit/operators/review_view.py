@@ -337,3 +337,19 @@ REVIEWS_BY_STATUS_SQL = _over_folded("""
 SELECT response_id, 'random_sample' AS status FROM folded
 WHERE response_id NOT IN (SELECT survey_response_id FROM evaluations WHERE survey_response_id IS NOT NULL)
 """)
+
+
+def unique_categories(rv: DataFrame) -> DataFrame:
+    """Distinct categories of each folded review in first-seen order (the
+    tags shown beside a review)."""
+    return rv.select("response_id", F.array_distinct(
+        F.transform("category_sentiments", lambda e: e["category"])).alias("categories"))
+
+
+UNIQUE_CATEGORIES_SQL = "WITH " + FO.FOLDED_CTE + ", " + _ENTRIES + """
+SELECT f.response_id, coalesce(t.categories, []) AS categories
+FROM folded f LEFT JOIN (
+  SELECT response_id, list(category ORDER BY p) AS categories FROM (
+    SELECT response_id, e.category AS category, min(position) AS p FROM entries GROUP BY 1, 2)
+  GROUP BY 1) t USING (response_id)
+"""

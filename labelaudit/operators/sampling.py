@@ -102,3 +102,6 @@ SELECT survey_response_id AS response_id, question_label, question_response, res
   subcategory_sentiment_score, store_key, visit_datetime
 FROM sentiment_rows WHERE survey_response_id IN (""" + RANDOM_SAMPLE_SQL + """)
 """
+
+DISTINCT_REVIEWS_SQL = ("SELECT DISTINCT survey_response_id AS response_id FROM sentiment_rows "
+                        "WHERE survey_response_id IS NOT NULL")

@@ -19,7 +19,9 @@ from labelaudit.operators import review_view as RV
 from labelaudit.operators import sampling as SA
 from labelaudit.operators import similarity as SI
 from labelaudit.sources import changefeed as CF
+from labelaudit.operators import upsert as UP
 from labelaudit.sources import ingest as IN
+from labelaudit.sources import tables as TB
 
 
 def by_job() -> dict[str, str]:
@@ -86,4 +88,10 @@ def by_job() -> dict[str, str]:
         "set_category_score": ED.SET_CATEGORY_SCORE_SQL,
         "backlog_by_store": ME.BACKLOG_BY_STORE_SQL,
         "decision_mix_daily": ME.DECISION_MIX_DAILY_SQL,
+        "scan_source": TB.SCAN_SOURCE_SQL,
+        "distinct_reviews": SA.DISTINCT_REVIEWS_SQL,
+        "unique_categories": RV.UNIQUE_CATEGORIES_SQL,
+        "total_reviews": ME.TOTAL_REVIEWS_SQL,
+        "completed_total": ME.COMPLETED_TOTAL_SQL,
+        "legacy_aspect_columns": UP.LEGACY_ASPECT_COLUMNS_SQL,
     }

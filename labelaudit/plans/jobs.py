@@ -534,3 +534,34 @@ def category_correction_rates(spark, tables_dir):
     from labelaudit.operators import diff as DF
 
     return DF.category_correction_rates(_t(spark, tables_dir, "evaluations"))
+
+
+# ---- source scans and totals -----------------------------------------------
+
+def scan_source(spark, tables_dir):
+    """Every source row with the sixteen review columns, renamed."""
+    from labelaudit.sources.tables import review_rows
+
+    return review_rows(_t(spark, tables_dir, "sentiment_rows"))
+
+
+def distinct_reviews(spark, tables_dir):
+    return SA.source_ids(_t(spark, tables_dir, "sentiment_rows"))
+
+
+def unique_categories(spark, tables_dir):
+    return RV.unique_categories(_folded(spark, tables_dir))
+
+
+def total_reviews(spark, tables_dir):
+    return ME.total_reviews(_t(spark, tables_dir, "sentiment_rows"))
+
+
+def completed_total(spark, tables_dir):
+    return ME.completed_total(_t(spark, tables_dir, "evaluations"))
+
+
+def legacy_aspect_columns(spark, tables_dir):
+    from labelaudit.operators.upsert import legacy_aspect_rows
+
+    return legacy_aspect_rows(_folded(spark, tables_dir))

@@ -77,3 +77,8 @@ COMPLETED_COLUMNS = (
 def completed_rows(ev: DataFrame) -> DataFrame:
     """Evaluation rows renamed to review fields."""
     return ev.select(*[F.col(a).alias(b) for a, b in COMPLETED_COLUMNS])
+
+
+# Reference SQL (DuckDB) of the renamed source scan.
+SCAN_SOURCE_SQL = "SELECT " + ", ".join(
+    f"{a} AS {b}" if a != b else a for a, b in REVIEW_ROW_COLUMNS) + " FROM sentiment_rows"
