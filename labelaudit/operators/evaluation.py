@@ -34,13 +34,15 @@ STATE_COLUMNS = ("response_id", "validation_status", "question_label",
 
 
 def review_state(src: DataFrame, ev: DataFrame, ids: DataFrame | None = None,
-                 rv: DataFrame | None = None) -> DataFrame:
+                 rv: DataFrame | None = None, with_entries: bool = True) -> DataFrame:
     """Current labels of every review: the latest human evaluation where
     one exists (``completed``), else the model's folded labels
     (``pending``).  Evaluation-only ids are included.  ``ids`` limits the
-    work to those reviews; ``rv`` passes an already folded source."""
+    work to those reviews; ``rv`` passes an already folded source.
+    Without ``with_entries`` only the entry count is given, and the source
+    is read through the header-only fold."""
     if rv is None:
-        rv = FO.fold_reviews(src, ids)
+        rv = FO.fold_reviews(src, ids) if with_entries else FO.review_headers(src, ids)
     cur = evaluations_current(ev)
     if ids is not None:
         cur = cur.join(ids.select(F.col("response_id").alias("survey_response_id")),
@@ -75,13 +77,14 @@ def review_state(src: DataFrame, ev: DataFrame, ids: DataFrame | None = None,
         pick("e_rewrite", F.col("rewritten_comment")).alias("rewritten_comment"),
         pick("e_olabel", F.col("overall_sentiment_label")).alias("overall_sentiment_label"),
         pick("e_oscore", F.col("overall_sentiment_score")).alias("overall_sentiment_score"),
-        pick("e_entries", F.col("category_sentiments")).alias("category_sentiments"),
-        F.size(pick("e_entries", F.col("category_sentiments"))).alias("n_entries"))
+        *([pick("e_entries", F.col("category_sentiments")).alias("category_sentiments")]
+          if with_entries else []),
+        F.when(done, F.size("e_entries")).otherwise(F.col("n_entries")).cast("int").alias("n_entries"))
 
 
 def review_detail(src: DataFrame, ev: DataFrame) -> DataFrame:
     """The review page of every review (see :func:`review_state`)."""
-    return review_state(src, ev).select(
+    return review_state(src, ev, with_entries=False).select(
         "response_id", "validation_status", "question_response", "profane",
         "irrelevant", "rewritten_comment", "overall_sentiment_label",
         "overall_sentiment_score", "n_entries")
@@ -106,7 +109,7 @@ def reviews_by_status(src: DataFrame, ev: DataFrame, rec: DataFrame,
     if status == "completed":
         ids = ev_ids.distinct()
     else:
-        folded = FO.fold_reviews(src).select("response_id")
+        folded = FO.review_headers(src).select("response_id")
         if status == "random_sample":
             ids = folded.join(ev_ids, "response_id", "left_anti")
         elif status == "recommended":

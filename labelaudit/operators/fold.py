@@ -100,6 +100,66 @@ def fold_with_reasons(src: DataFrame, ids: DataFrame | None = None) -> DataFrame
         reason.alias("reason"))
 
 
+HEADER_OUTPUT = ("response_id", "question_label", "question_response", "response_relevancy",
+                 "profane", "rewritten_comment", "overall_sentiment_label",
+                 "overall_sentiment_score", "store_key", "visit_datetime", "n_entries",
+                 "flagged")
+
+
+def headers_with_reasons(src: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Like :func:`fold_with_reasons` without the entry array: header
+    fields, entry and row counts, and the reject reason of every review.
+
+    Built only from aggregates that combine map-side (``min_by`` over the
+    row order, ``bool_or``, distinct counts), so no review's rows are ever
+    gathered in one place; jobs that need no entries use this.
+    """
+    rows = src.where(F.col("survey_response_id").isNotNull())
+    if ids is not None:
+        rows = rows.join(
+            ids.select(F.col("response_id").alias("survey_response_id")),
+            "survey_response_id", "left_semi")
+    kept = is_kept_row(F.col("comment_category"), F.col("comment_subcategory"))
+    null_value = (F.col("category_sentiment_label").isNull() | F.col("subcategory_sentiment_label").isNull()
+                  | F.col("category_sentiment_score").isNull() | F.col("subcategory_sentiment_score").isNull())
+    order = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("guest_sentiment_score_hash_key"))
+    header = F.struct(*[F.col(c) for c in HEADER_COLUMNS])
+    g = rows.groupBy(F.col("survey_response_id").alias("response_id")).agg(
+        F.min_by(header, order).alias("h"),
+        F.bool_or(kept & null_value).alias("_bad"),
+        F.count_distinct(F.col("guest_sentiment_score_hash_key")).alias("n_rows"),
+        F.count_distinct(F.when(kept, F.col("guest_sentiment_score_hash_key"))).alias("_kept"),
+        F.bool_or(kept & ((F.abs("category_sentiment_score") > 0.5)
+                          | (F.abs("subcategory_sentiment_score") > 0.5))).alias("_flag"))
+    h = F.col("h")
+    reason = (F.when(h["question_label"].isNull(), F.lit("null_label"))
+              .when(h["question_response"].isNull(), F.lit("null_text"))
+              .when(h["response_relevancy"].isNull(), F.lit("null_relevancy"))
+              .when(F.col("_bad"), F.lit("null_entry_value")))
+    return g.select(
+        "response_id",
+        h["question_label"].alias("question_label"),
+        h["question_response"].alias("question_response"),
+        h["response_relevancy"].alias("response_relevancy"),
+        F.coalesce(h["is_profanity_rewritten_flag"], F.lit(False)).alias("profane"),
+        F.coalesce(h["rewritten_question_response"], F.lit("")).alias("rewritten_comment"),
+        h["overall_sentiment_label"].alias("overall_sentiment_label"),
+        h["overall_sentiment_score"].alias("overall_sentiment_score"),
+        h["store_key"].alias("store_key"),
+        h["visit_datetime"].alias("visit_datetime"),
+        F.col("_kept").cast("int").alias("n_entries"),
+        F.coalesce(F.col("_flag"), F.lit(False)).alias("flagged"),
+        "n_rows", reason.alias("reason"))
+
+
+def review_headers(src: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Header fields, entry count and extreme-score flag (some entry with
+    an absolute score above 0.5) of every review that folds cleanly (the
+    same reviews as :func:`fold_reviews`, without entries)."""
+    return (headers_with_reasons(src, ids).where(F.col("reason").isNull())
+            .select(*HEADER_OUTPUT))
+
+
 def fold_reviews(src: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """One record per review that folds cleanly (see module doc)."""
     return (fold_with_reasons(src, ids).where(F.col("reason").isNull())
@@ -109,7 +169,7 @@ def fold_reviews(src: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 def rejected_reviews(src: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Reviews that cannot be folded, with the first reason that applies
     and their number of distinct rows."""
-    return (fold_with_reasons(src, ids).where(F.col("reason").isNotNull())
+    return (headers_with_reasons(src, ids).where(F.col("reason").isNotNull())
             .select("response_id", "reason", "n_rows"))
 
 

@@ -94,7 +94,7 @@ def agreement_metrics(src: DataFrame, ev: DataFrame) -> DataFrame:
 
 
 def _review_pairs(src: DataFrame, ev: DataFrame) -> DataFrame:
-    rv = FO.fold_reviews(src).select(
+    rv = FO.review_headers(src).select(
         "response_id", "store_key", "visit_datetime",
         F.coalesce("overall_sentiment_score", F.lit(0)).alias("o"))
     cur = evaluations_current(ev).select(
@@ -201,7 +201,7 @@ def backlog_by_store(src: DataFrame, ev: DataFrame) -> DataFrame:
     already evaluated, and the evaluated share.  Stores are skewed (one
     may hold a large share of all rows); the fold and the count are both
     partial-aggregated before their shuffles."""
-    rv = FO.fold_reviews(src).select("response_id", "store_key")
+    rv = FO.review_headers(src).select("response_id", "store_key")
     done = (ev.select(F.col("survey_response_id").alias("response_id"))
             .where(F.col("response_id").isNotNull()).distinct().withColumn("_done", F.lit(True)))
     j = rv.join(done, "response_id", "left")

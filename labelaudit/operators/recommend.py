@@ -43,7 +43,7 @@ def recommendations_for_source(rec: DataFrame, src: DataFrame) -> DataFrame:
     best = (a.groupBy("source_review_id", "recommended_review_id")
             .agg(F.max("similarity_score").alias("similarity_score")))
     ids = best.select(F.col("recommended_review_id").alias("response_id")).distinct()
-    rv = FO.fold_reviews(src, ids).select(
+    rv = FO.review_headers(src, ids).select(
         F.col("response_id").alias("recommended_review_id"), "question_response",
         LB.is_not_useful(F.col("response_relevancy")).alias("is_not_useful"))
     j = best.join(rv, "recommended_review_id")

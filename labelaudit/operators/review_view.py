@@ -69,11 +69,14 @@ def queue_rows(rv: DataFrame) -> DataFrame:
 
 
 def review_status(rv: DataFrame) -> DataFrame:
-    """recommended when some entry has an extreme score, else random_sample."""
-    flagged = F.exists("category_sentiments",
-                       lambda e: (F.abs(e["category_sentiment_score"]) > 0.5)
-                       | (F.abs(e["subcategory_sentiment_score"]) > 0.5))
-    flagged = F.coalesce(flagged, F.lit(False))
+    """recommended when some entry has an extreme score, else random_sample.
+    Takes folded reviews, or review headers with their ``flagged`` column."""
+    if "flagged" in rv.columns:
+        flagged = F.col("flagged")
+    else:
+        flagged = F.coalesce(F.exists("category_sentiments",
+                                      lambda e: (F.abs(e["category_sentiment_score"]) > 0.5)
+                                      | (F.abs(e["subcategory_sentiment_score"]) > 0.5)), F.lit(False))
     return rv.select("response_id", flagged.alias("flagged"),
                      F.when(flagged, F.lit("recommended"))
                       .otherwise(F.lit("random_sample")).alias("status"))
@@ -196,7 +199,7 @@ def store_filter_after_page(src: DataFrame, ev: DataFrame, store_key: str,
     if store_first:
         src = src.where(F.col("store_key") == F.lit(store_key))
     ids = random_sample(src, ev, n, offset, seed)
-    rv = FO.fold_reviews(src, F.broadcast(ids))
+    rv = FO.review_headers(src, F.broadcast(ids))
     return rv.where(F.col("store_key") == F.lit(store_key)).select("response_id", "store_key")
 
 

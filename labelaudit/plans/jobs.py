@@ -37,6 +37,10 @@ def _folded(spark, d):
     return FO.fold_reviews(_t(spark, d, "sentiment_rows"))
 
 
+def _headers(spark, d):
+    return FO.review_headers(_t(spark, d, "sentiment_rows"))
+
+
 # ---- fold and sampling -------------------------------------------------
 
 def fold_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,19 +95,19 @@ def top_sentiment(spark, tables_dir):
 
 
 def review_status(spark, tables_dir):
-    return RV.review_status(_folded(spark, tables_dir))
+    return RV.review_status(_headers(spark, tables_dir))
 
 
 def status_counts(spark, tables_dir):
-    return RV.status_counts(_folded(spark, tables_dir))
+    return RV.status_counts(_headers(spark, tables_dir))
 
 
 def relevancy_counts(spark, tables_dir):
-    return RV.relevancy_counts(_folded(spark, tables_dir))
+    return RV.relevancy_counts(_headers(spark, tables_dir))
 
 
 def relevancy_flags(spark, tables_dir):
-    return RV.relevancy_flags(_folded(spark, tables_dir))
+    return RV.relevancy_flags(_headers(spark, tables_dir))
 
 
 def pair_list(spark, tables_dir):
@@ -115,15 +119,15 @@ def category_json_roundtrip(spark, tables_dir):
 
 
 def snippets(spark, tables_dir):
-    return RV.snippets(_folded(spark, tables_dir))
+    return RV.snippets(_headers(spark, tables_dir))
 
 
 def rewrite_rule(spark, tables_dir):
-    return RV.rewrite_rule(_folded(spark, tables_dir))
+    return RV.rewrite_rule(_headers(spark, tables_dir))
 
 
 def visit_text(spark, tables_dir):
-    return RV.visit_text(_folded(spark, tables_dir))
+    return RV.visit_text(_headers(spark, tables_dir))
 
 
 def score_bands(spark, tables_dir):
@@ -302,7 +306,7 @@ def apply_decisions(spark, tables_dir):
     from labelaudit.operators import decisions as DC
 
     d, src, ev = _decision_inputs(spark, tables_dir)
-    state = EV.review_state(src, ev, DC.named_reviews(d))
+    state = EV.review_state(src, ev, DC.named_reviews(d), with_entries=False)
     return DC.apply_checked(DC.checked_with_state(d, state))
 
 
