@@ -8,9 +8,11 @@ entries (rows whose category and subcategory are both non-empty).
 Order of rows inside a review: ascending (category, subcategory, category
 score, subcategory score, category label, subcategory label), nulls first.
 
-Plan shape: one hash aggregation keyed by response id.  Exact copies of a
-row (same row hash) are removed by ``collect_set`` inside that same
-aggregation, so the fold costs a single shuffle of the projected columns.
+Plan shape: one aggregation keyed by response id.  The header comes from
+a ``min_by`` over the row order and the entries from a set of the kept
+rows (exact copies share a row hash and collapse inside the set), so the
+fold costs a single shuffle of the projected columns; jobs that need no
+entries use :func:`review_headers`, which gathers no rows at all.
 """
 
 from __future__ import annotations
@@ -57,46 +59,47 @@ def fold_with_reasons(src: DataFrame, ids: DataFrame | None = None) -> DataFrame
     """Every review id with its folded record, its count of distinct rows
     and a reject reason (null when the review folds cleanly).
 
-    ``ids`` (a one-column DataFrame of ``response_id``) restricts the fold
-    to those reviews with a semi join before the aggregation, so a small
-    id set never pays for folding the whole source.
+    One aggregation per review id: the header is the ``min_by`` of the row
+    order (combined map-side), the entries are the set of distinct kept
+    rows (exact copies share a row hash and collapse), sorted by the row
+    order.  ``ids`` (a one-column DataFrame of ``response_id``) restricts
+    the fold to those reviews with a semi join before the aggregation.
     """
     rows = src.where(F.col("survey_response_id").isNotNull())
     if ids is not None:
         rows = rows.join(
             ids.select(F.col("response_id").alias("survey_response_id")),
             "survey_response_id", "left_semi")
-    record = F.struct(*[F.col(c) for c in ORDER_COLUMNS],
-                      F.col("guest_sentiment_score_hash_key"),
-                      *[F.col(c) for c in HEADER_COLUMNS])
+    kept = is_kept_row(F.col("comment_category"), F.col("comment_subcategory"))
+    null_value = (F.col("category_sentiment_label").isNull() | F.col("subcategory_sentiment_label").isNull()
+                  | F.col("category_sentiment_score").isNull() | F.col("subcategory_sentiment_score").isNull())
+    order = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("guest_sentiment_score_hash_key"))
+    header = F.struct(*[F.col(c) for c in HEADER_COLUMNS])
     grouped = rows.groupBy(F.col("survey_response_id").alias("response_id")).agg(
-        F.array_sort(F.collect_set(record)).alias("_rows"))
-    first = F.col("_rows")[0]
-    kept = F.filter("_rows", lambda r: is_kept_row(r["comment_category"],
-                                                   r["comment_subcategory"]))
-    bad_entry = F.exists(kept, lambda r: r["category_sentiment_label"].isNull()
-                         | r["subcategory_sentiment_label"].isNull()
-                         | r["category_sentiment_score"].isNull()
-                         | r["subcategory_sentiment_score"].isNull())
-    reason = (F.when(first["question_label"].isNull(), F.lit("null_label"))
-              .when(first["question_response"].isNull(), F.lit("null_text"))
-              .when(first["response_relevancy"].isNull(), F.lit("null_relevancy"))
-              .when(bad_entry, F.lit("null_entry_value")))
-    entries = F.transform(kept, _to_entry)
+        F.min_by(header, order).alias("h"),
+        F.array_sort(F.collect_set(F.when(kept, order))).alias("_kept"),
+        F.bool_or(kept & null_value).alias("_bad"),
+        F.count_distinct(F.col("guest_sentiment_score_hash_key")).alias("n_rows"))
+    h = F.col("h")
+    reason = (F.when(h["question_label"].isNull(), F.lit("null_label"))
+              .when(h["question_response"].isNull(), F.lit("null_text"))
+              .when(h["response_relevancy"].isNull(), F.lit("null_relevancy"))
+              .when(F.col("_bad"), F.lit("null_entry_value")))
+    entries = F.transform("_kept", _to_entry)
     return grouped.select(
         "response_id",
-        first["question_label"].alias("question_label"),
-        first["question_response"].alias("question_response"),
-        first["response_relevancy"].alias("response_relevancy"),
-        F.coalesce(first["is_profanity_rewritten_flag"], F.lit(False)).alias("profane"),
-        F.coalesce(first["rewritten_question_response"], F.lit("")).alias("rewritten_comment"),
-        first["overall_sentiment_label"].alias("overall_sentiment_label"),
-        first["overall_sentiment_score"].alias("overall_sentiment_score"),
-        first["store_key"].alias("store_key"),
-        first["visit_datetime"].alias("visit_datetime"),
+        h["question_label"].alias("question_label"),
+        h["question_response"].alias("question_response"),
+        h["response_relevancy"].alias("response_relevancy"),
+        F.coalesce(h["is_profanity_rewritten_flag"], F.lit(False)).alias("profane"),
+        F.coalesce(h["rewritten_question_response"], F.lit("")).alias("rewritten_comment"),
+        h["overall_sentiment_label"].alias("overall_sentiment_label"),
+        h["overall_sentiment_score"].alias("overall_sentiment_score"),
+        h["store_key"].alias("store_key"),
+        h["visit_datetime"].alias("visit_datetime"),
         entries.alias("category_sentiments"),
         F.size(entries).alias("n_entries"),
-        F.size("_rows").cast("long").alias("n_rows"),
+        "n_rows",
         reason.alias("reason"))
 
 

@@ -279,7 +279,7 @@ def source_quarantine(spark, tables_dir):
 
 # Time stamped on rows written by the batch jobs below when no time is
 # given, so that reruns give identical tables.
-DEFAULT_AS_OF = "2025-07-01 00:00:00"
+DEFAULT_AS_OF = "2025-07-01T00:00:00Z"
 
 
 def _decision_inputs(spark, d):
