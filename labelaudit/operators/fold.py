@@ -56,8 +56,8 @@ def _to_entry(r):
 
 
 def fold_with_reasons(src: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Every review id with its folded record, its count of distinct rows
-    and a reject reason (null when the review folds cleanly).
+    """Every review id with its folded record and a reject reason (null
+    when the review folds cleanly).
 
     One aggregation per review id: the header is the ``min_by`` of the row
     order (combined map-side), the entries are the set of distinct kept
@@ -78,8 +78,7 @@ def fold_with_reasons(src: DataFrame, ids: DataFrame | None = None) -> DataFrame
     grouped = rows.groupBy(F.col("survey_response_id").alias("response_id")).agg(
         F.min_by(header, order).alias("h"),
         F.array_sort(F.collect_set(F.when(kept, order))).alias("_kept"),
-        F.bool_or(kept & null_value).alias("_bad"),
-        F.count_distinct(F.col("guest_sentiment_score_hash_key")).alias("n_rows"))
+        F.bool_or(kept & null_value).alias("_bad"))
     h = F.col("h")
     reason = (F.when(h["question_label"].isNull(), F.lit("null_label"))
               .when(h["question_response"].isNull(), F.lit("null_text"))
@@ -99,7 +98,6 @@ def fold_with_reasons(src: DataFrame, ids: DataFrame | None = None) -> DataFrame
         h["visit_datetime"].alias("visit_datetime"),
         entries.alias("category_sentiments"),
         F.size(entries).alias("n_entries"),
-        "n_rows",
         reason.alias("reason"))
 
 
