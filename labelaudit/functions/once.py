@@ -18,3 +18,26 @@ def with_columns_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     """``df`` plus ``cols``, each evaluated once per row."""
     s = F.struct(*[c.alias(n) for n, c in cols.items()])
     return df.select("*", F.inline(F.array(s)))
+
+
+def rank_within(df: DataFrame, group: str, order: list, n_parts: int | None = None,
+                name: str = "rank") -> DataFrame:
+    """``row_number() over (partition by group order by order)`` that stays
+    balanced when one group holds a large share of the rows.
+
+    The rows are range-partitioned on (group, order), so a large group is
+    spread over several partitions in order; each (partition, group) piece
+    is numbered locally and shifted by the sizes of the same group's
+    pieces in earlier partitions.
+    """
+    from pyspark.sql import Window
+
+    n = n_parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    r = df.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id())
+    local = r.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
+    sizes = r.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, [group, "_pid"])
+            .withColumn(name, (F.col("_local") + F.col("_off")).cast("int"))
+            .drop("_pid", "_local", "_off"))

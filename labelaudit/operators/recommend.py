@@ -9,6 +9,7 @@ from pyspark.sql import Window
 
 from labelaudit import schemas
 from labelaudit.functions import labels as LB
+from labelaudit.functions.once import rank_within
 from labelaudit.functions.text import snippet
 from labelaudit.operators import fold as FO
 
@@ -38,7 +39,9 @@ def latest_groups(groups: DataFrame, m: int = 5) -> DataFrame:
 
 def recommendations_for_source(rec: DataFrame, src: DataFrame) -> DataFrame:
     """Per source, its active recommended reviews that still fold cleanly,
-    best similarity first.  Only the recommended ids are folded."""
+    best similarity first.  Only the recommended ids are read from the
+    source (header-only fold), and the ranking stays balanced even when
+    one source holds a large share of all recommendations."""
     a = active(rec)
     best = (a.groupBy("source_review_id", "recommended_review_id")
             .agg(F.max("similarity_score").alias("similarity_score")))
@@ -47,11 +50,10 @@ def recommendations_for_source(rec: DataFrame, src: DataFrame) -> DataFrame:
         F.col("response_id").alias("recommended_review_id"), "question_response",
         LB.is_not_useful(F.col("response_relevancy")).alias("is_not_useful"))
     j = best.join(rv, "recommended_review_id")
-    w = Window.partitionBy("source_review_id").orderBy(F.col("similarity_score").desc(),
-                                                       F.col("recommended_review_id"))
-    return j.select("source_review_id", "recommended_review_id", "similarity_score",
-                    F.row_number().over(w).cast("int").alias("rank"),
-                    "question_response", "is_not_useful")
+    ranked = rank_within(j, "source_review_id",
+                         [F.col("similarity_score").desc(), F.col("recommended_review_id").asc()])
+    return ranked.select("source_review_id", "recommended_review_id", "similarity_score", "rank",
+                         "question_response", "is_not_useful")
 
 
 def recommended_page(groups_top: DataFrame, for_source: DataFrame, n: int = 20,

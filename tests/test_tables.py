@@ -60,3 +60,19 @@ def test_cli_lists_and_runs_jobs(spark, capsys):
     assert listed == job_names() and "fold_reviews" in listed
     assert main(["status_counts", data_dir("sf0.01"), "--show", "5"]) == 0
     assert "n_reviews" in capsys.readouterr().out
+
+
+def test_rank_within_matches_row_number_with_a_hot_group(spark):
+    """Rows made up for the test: one group holds most rows, with ties."""
+    from pyspark.sql import Window
+
+    from labelaudit.functions.once import rank_within
+
+    rows = [("hot", float(i % 37), f"id{i:05d}") for i in range(3000)]
+    rows += [(f"g{g}", float(i), f"id{i:05d}") for g in range(20) for i in range(5)]
+    df = spark.createDataFrame(rows, "grp string, score double, rid string")
+    order = [F.col("score").desc(), F.col("rid").asc()]
+    got = {(r["grp"], r["rid"]): r["rank"] for r in rank_within(df, "grp", order, n_parts=7).collect()}
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = {(r["grp"], r["rid"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
