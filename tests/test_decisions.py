@@ -15,8 +15,8 @@ from labelaudit.plans import jobs
 from labelaudit.sources.tables import read_table
 from labelaudit.streaming.decisions_stream import EvaluationStore
 from tests.oracle import data_dir, duck
-from tests.reference_impl import apply_one, folded, parse_entries, review_states, rows
-from tests.reference_impl import same_float, valid_decisions
+from tests.plain_rules import apply_one, folded, parse_entries, review_states, rows
+from tests.plain_rules import same_float, valid_decisions
 
 AS_OF = "2025-07-01 00:00:00"
 

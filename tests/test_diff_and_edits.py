@@ -5,7 +5,7 @@ import pytest
 
 from labelaudit.plans import jobs
 from tests.oracle import data_dir, duck
-from tests.reference_impl import current_evaluations, folded, parse_entries, rows
+from tests.plain_rules import current_evaluations, folded, parse_entries, rows
 
 
 def _first_by_pair(entries):

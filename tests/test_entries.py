@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labelaudit.functions import entries as E
 from labelaudit.plans import jobs
 from tests.oracle import data_dir, duck
-from tests.reference_impl import current_evaluations, parse_entries
+from tests.plain_rules import current_evaluations, parse_entries
 
 ENTRY = ('{"category": "Food", "category_sentiment_label": "Positive", "category_sentiment_score": %s, '
          '"subcategory": "Flavor", "subcategory_sentiment_label": "Positive", "subcategory_sentiment_score": 0.6}')
