@@ -427,7 +427,8 @@ def similar_reviews(spark, tables_dir, k: int = 10):
 def text_vectors(spark, tables_dir):
     from labelaudit.operators import similarity as SI
 
-    return SI.text_vectors(_t(spark, tables_dir, "aspect_comments"))
+    return SI.text_vectors(_t(spark, tables_dir, "aspect_comments"),
+                           vectors=_t(spark, tables_dir, "review_vectors"))
 
 
 # ---- recommendations -------------------------------------------------------
