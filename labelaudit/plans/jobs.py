@@ -385,6 +385,14 @@ def _index(spark, d):
     return SI.index_source(_t(spark, d, "aspect_comments"), _t(spark, d, "review_vectors"))
 
 
+def _written_index(spark, d, job):
+    """The index built once and written for this run, so the search reads
+    one computed table instead of recomputing the comment/vector join."""
+    out = new_run_dir(spark, job)
+    _index(spark, d).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def _corrected_ids(spark, d):
     """Reviews corrected by an override with at least one correction."""
     from labelaudit.operators import decisions as DC
@@ -404,7 +412,8 @@ def index_source(spark, tables_dir):
 def knn_exact(spark, tables_dir, k: int = 10):
     from labelaudit.operators import similarity as SI
 
-    return SI.knn_exact(_index(spark, tables_dir), _corrected_ids(spark, tables_dir), k)
+    return SI.knn_exact(_written_index(spark, tables_dir, "knn_exact_index"),
+                        _corrected_ids(spark, tables_dir), k)
 
 
 def knn_lsh(spark, tables_dir, k: int = 10):
@@ -412,15 +421,14 @@ def knn_lsh(spark, tables_dir, k: int = 10):
     signatures and vectors are read from one computed table."""
     from labelaudit.operators import similarity as SI
 
-    out = new_run_dir(spark, "knn_lsh_index")
-    _index(spark, tables_dir).write.mode("errorifexists").parquet(out)
-    return SI.knn_lsh(spark.read.parquet(out), _corrected_ids(spark, tables_dir), k)
+    return SI.knn_lsh(_written_index(spark, tables_dir, "knn_lsh_index"),
+                      _corrected_ids(spark, tables_dir), k)
 
 
 def similar_reviews(spark, tables_dir, k: int = 10):
     from labelaudit.operators import similarity as SI
 
-    idx = _index(spark, tables_dir)
+    idx = _written_index(spark, tables_dir, "similar_reviews_index")
     return SI.similar_reviews(SI.knn_exact(idx, _corrected_ids(spark, tables_dir), k), idx)
 
 
@@ -484,7 +492,7 @@ def recommend_after_correction(spark, tables_dir, k: int = 5, as_of: str = DEFAU
     from labelaudit.operators import similarity as SI
     from labelaudit.sources.versioned import VersionedTable
 
-    idx = _index(spark, tables_dir)
+    idx = _written_index(spark, tables_dir, "recommend_index")
     nb = SI.knn_exact(idx, _corrected_ids(spark, tables_dir), k)
     table = VersionedTable(spark, new_run_dir(spark, "recommendations"), schemas.RECOMMENDATIONS)
     table.commit(RC.replace_recommendations(_t(spark, tables_dir, "recommendations"), nb, idx, as_of))
