@@ -44,31 +44,37 @@ def _headers(spark, d):
 # ---- fold and sampling -------------------------------------------------
 
 def fold_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per review: header of its first row and its ordered kept entries."""
     return _folded(spark, tables_dir)
 
 
 def rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews that cannot be folded, with the first reason and their distinct row count."""
     return FO.rejected_reviews(_t(spark, tables_dir, "sentiment_rows"))
 
 
 def unvalidated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review ids of the source that have no evaluation yet."""
     return SA.unvalidated_reviews(_t(spark, tables_dir, "sentiment_rows"),
                                   _t(spark, tables_dir, "evaluations"))
 
 
 def unvalidated_not_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unevaluated review ids with SQL NOT IN semantics (a null evaluation id empties it)."""
     return SA.unvalidated_not_in(_t(spark, tables_dir, "sentiment_rows"),
                                  _t(spark, tables_dir, "evaluations"))
 
 
 def random_sample(spark: SparkSession, tables_dir: str, n: int = PAGE_SIZE,
                   offset: int = 0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A seeded page of unevaluated review ids for the review queue."""
     return SA.random_sample(_t(spark, tables_dir, "sentiment_rows"),
                             _t(spark, tables_dir, "evaluations"), n, offset, seed)
 
 
 def sample_rows(spark: SparkSession, tables_dir: str, n: int = PAGE_SIZE,
                 offset: int = 0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All source rows of a seeded page of unevaluated reviews, renamed to review columns."""
     src = _t(spark, tables_dir, "sentiment_rows")
     ids = SA.random_sample(src, _t(spark, tables_dir, "evaluations"), n, offset, seed)
     return SA.sample_rows(src, ids)
@@ -76,6 +82,7 @@ def sample_rows(spark: SparkSession, tables_dir: str, n: int = PAGE_SIZE,
 
 def dashboard_sample(spark: SparkSession, tables_dir: str, n: int = PAGE_SIZE,
                      offset: int = 0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The queue page: sampled reviews folded, with strongest entry and category tags."""
     return RV.dashboard_sample(_t(spark, tables_dir, "sentiment_rows"),
                                _t(spark, tables_dir, "evaluations"), n, offset, seed)
 
@@ -83,6 +90,7 @@ def dashboard_sample(spark: SparkSession, tables_dir: str, n: int = PAGE_SIZE,
 def store_filter_after_page(spark: SparkSession, tables_dir: str,
                             store_key: str = DEFAULT_STORE, n: int = PAGE_SIZE,
                             offset: int = 0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The queue page filtered to one store after paging (pages may come back short)."""
     return RV.store_filter_after_page(_t(spark, tables_dir, "sentiment_rows"),
                                       _t(spark, tables_dir, "evaluations"),
                                       store_key, n, offset, seed)
@@ -91,177 +99,217 @@ def store_filter_after_page(spark: SparkSession, tables_dir: str,
 # ---- views of folded reviews ---------------------------------------------
 
 def top_sentiment(spark, tables_dir):
+    """Strongest sentiment entry of every review with its signed text, band and count text."""
     return RV.top_sentiment(_folded(spark, tables_dir))
 
 
 def review_status(spark, tables_dir):
+    """Per review: recommended when an entry has an extreme score, else random_sample."""
     return RV.review_status(_headers(spark, tables_dir))
 
 
 def status_counts(spark, tables_dir):
+    """Number of reviews per status of the extreme-score rule."""
     return RV.status_counts(_headers(spark, tables_dir))
 
 
 def relevancy_counts(spark, tables_dir):
+    """Number of reviews per model relevancy label, as stored."""
     return RV.relevancy_counts(_headers(spark, tables_dir))
 
 
 def relevancy_flags(spark, tables_dir):
+    """Both irrelevance rules side by side per review."""
     return RV.relevancy_flags(_headers(spark, tables_dir))
 
 
 def pair_list(spark, tables_dir):
+    """The 'category:subcategory' list text of each review's entries."""
     return RV.pair_lists(_folded(spark, tables_dir))
 
 
 def category_json_roundtrip(spark, tables_dir):
+    """Entries written as stored JSON and whether parsing it back gives them again."""
     return RV.json_roundtrip(_folded(spark, tables_dir))
 
 
 def snippets(spark, tables_dir):
+    """Each review's comment cut to 200 characters with an ellipsis."""
     return RV.snippets(_headers(spark, tables_dir))
 
 
 def rewrite_rule(spark, tables_dir):
+    """Edited flags made consistent: rewrite only when profane and non-blank; no entries when irrelevant."""
     return RV.rewrite_rule(_headers(spark, tables_dir))
 
 
 def visit_text(spark, tables_dir):
+    """Visit date and clock text of each review, in UTC."""
     return RV.visit_text(_headers(spark, tables_dir))
 
 
 def score_bands(spark, tables_dir):
+    """Band of each entry's category and subcategory score around 0.5."""
     return RV.score_bands(_folded(spark, tables_dir))
 
 
 def category_rollup(spark, tables_dir):
+    """Per review and category: the first entry's category score and label, and the entry count."""
     return RV.category_rollup(_folded(spark, tables_dir))
 
 
 def taxonomy_coverage(spark, tables_dir):
+    """Per review and taxonomy category: selected out of available subcategories."""
     return RV.taxonomy_coverage(_folded(spark, tables_dir), _t(spark, tables_dir, "taxonomy"))
 
 
 # ---- evaluations -----------------------------------------------------------
 
 def evaluations_current(spark, tables_dir):
+    """The evaluation table repaired to one row per review id (latest update wins)."""
     return EV.evaluations_current(_t(spark, tables_dir, "evaluations"))
 
 
 def review_detail(spark, tables_dir):
+    """Current view of every review: latest human evaluation, else the model's labels."""
     return EV.review_detail(_t(spark, tables_dir, "sentiment_rows"),
                             _t(spark, tables_dir, "evaluations"))
 
 
 def completed_page(spark, tables_dir, n: int = PAGE_SIZE, offset: int = 0):
+    """A page of evaluated rows, newest first, renamed to review fields."""
     return EV.completed_page(_t(spark, tables_dir, "evaluations"), n, offset)
 
 
 def reviews_by_status(spark, tables_dir, status: str = "random_sample"):
+    """Review ids listed under a status tab (random_sample, completed, recommended or all)."""
     return EV.reviews_by_status(_t(spark, tables_dir, "sentiment_rows"),
                                 _t(spark, tables_dir, "evaluations"),
                                 _t(spark, tables_dir, "recommendations"), status)
 
 
 def correction_count(spark, tables_dir):
+    """How many of irrelevant, profane and rewrite people changed per evaluation."""
     return EV.correction_count(_t(spark, tables_dir, "evaluations"))
 
 
 def relevancy_label(spark, tables_dir):
+    """Relevancy label implied by the human flags, and whether it matches the stored one."""
     return EV.relevancy_label_check(_t(spark, tables_dir, "evaluations"))
 
 
 def score_label(spark, tables_dir):
+    """Label of the human overall score after rounding, and whether it matches the stored one."""
     return EV.score_label_check(_t(spark, tables_dir, "evaluations"))
 
 
 def label_confusion(spark, tables_dir):
+    """Reviews per (model label, human label) pair."""
     return EV.label_confusion(_t(spark, tables_dir, "evaluations"))
 
 
 def category_json_parse(spark, tables_dir):
+    """Stored human entry JSON parsed into typed entries with a status."""
     return EV.category_json_parse(_t(spark, tables_dir, "evaluations"))
 
 
 # ---- metrics ---------------------------------------------------------------
 
 def metrics_overview(spark, tables_dir):
+    """The one-row audit overview: totals, extremes, agreement and corrections."""
     return ME.metrics_overview(_t(spark, tables_dir, "sentiment_rows"),
                                _t(spark, tables_dir, "evaluations"))
 
 
 def agreement_metrics(spark, tables_dir):
+    """Agreement on the overall score per joined row and per review."""
     return ME.agreement_metrics(_t(spark, tables_dir, "sentiment_rows"),
                                 _t(spark, tables_dir, "evaluations"))
 
 
 def store_month_agreement(spark, tables_dir):
+    """Agreement on the overall score per store and UTC visit month."""
     return ME.store_month_agreement(_t(spark, tables_dir, "sentiment_rows"),
                                     _t(spark, tables_dir, "evaluations"))
 
 
 def recommended_count(spark, tables_dir):
+    """Reviews with and without an extreme-score row."""
     return ME.recommended_count(_t(spark, tables_dir, "sentiment_rows"))
 
 
 def total_reviews_approx(spark, tables_dir):
+    """HyperLogLog estimate of the distinct review ids."""
     return ME.total_reviews_approx(_t(spark, tables_dir, "sentiment_rows"))
 
 
 # ---- data quality ----------------------------------------------------------
 
 def range_violations(spark, tables_dir):
+    """Every range or value-set rule each source row breaks, with the value."""
     return QU.range_violations(_t(spark, tables_dir, "sentiment_rows"))
 
 
 def taxonomy_violations(spark, tables_dir):
+    """Category pairs used in source rows that are not taxonomy pairs, with counts."""
     return QU.taxonomy_violations(_t(spark, tables_dir, "sentiment_rows"),
                                   _t(spark, tables_dir, "taxonomy"))
 
 
 def duplicate_entry_groups(spark, tables_dir):
+    """Reviews where the model scored one category pair more than once."""
     return QU.duplicate_entry_groups(_t(spark, tables_dir, "sentiment_rows"))
 
 
 def quality_profile(spark, tables_dir):
+    """Rows, null keys, null and blank texts, and valid rows of the comment table."""
     return QU.quality_profile(_t(spark, tables_dir, "aspect_comments"))
 
 
 def table_profile(spark, tables_dir, table: str = "evaluations"):
+    """Column positions, names and types of a table with its row count."""
     return QU.table_profile(_t(spark, tables_dir, table))
 
 
 def preview_rows(spark, tables_dir, n: int = 3):
+    """The first key and text pairs of the comment table."""
     return QU.preview_rows(_t(spark, tables_dir, "aspect_comments"), n)
 
 
 def string_key_view(spark, tables_dir):
+    """The comment table with its key as decimal text."""
     return QU.string_key_view(_t(spark, tables_dir, "aspect_comments"))
 
 
 def min_text_filter(spark, tables_dir, n: int = 10):
+    """Comments with at least ten characters after trimming white space."""
     return QU.min_text_filter(_t(spark, tables_dir, "aspect_comments"), n)
 
 
 def aspect_payload(spark, tables_dir):
+    """The seven stored aspect texts of each comment as numbers and bands."""
     return QU.aspect_payload(_t(spark, tables_dir, "aspect_comments"))
 
 
 def aspects_unpivot(spark, tables_dir):
+    """One row per comment and aspect with a value."""
     return QU.aspects_unpivot(_t(spark, tables_dir, "aspect_comments"))
 
 
 def null_defaults(spark, tables_dir):
+    """Display and write defaults applied to each distinct source row."""
     return QU.null_defaults(_t(spark, tables_dir, "sentiment_rows"))
 
 
 def evaluation_key(spark, tables_dir, model: str = schemas.DEFAULT_EVALUATION_MODEL):
+    """Evaluation hash key of every source review id for a model tag."""
     return QU.evaluation_keys(_t(spark, tables_dir, "sentiment_rows"), model)
 
 
 # ---- validated ingest ------------------------------------------------------
 
 def ingest_sentiment_rows(spark, tables_dir):
+    """Validated load: writes valid rows once as the clean source table and returns it."""
     clean, _ = IN.ingest_sentiment_rows(
         spark, table_path(tables_dir, "sentiment_rows"), table_path(tables_dir, "taxonomy"),
         new_run_dir(spark, "ingest_sentiment_rows"))
@@ -269,6 +317,7 @@ def ingest_sentiment_rows(spark, tables_dir):
 
 
 def source_quarantine(spark, tables_dir):
+    """Validated load: the rows that fail, each with its first broken rule."""
     _, quarantine = IN.ingest_sentiment_rows(
         spark, table_path(tables_dir, "sentiment_rows"), table_path(tables_dir, "taxonomy"),
         new_run_dir(spark, "ingest_sentiment_rows"))
@@ -297,12 +346,14 @@ def decision_validation(spark, tables_dir):
 
 
 def latest_decision(spark, tables_dir):
+    """The latest valid decision per review."""
     from labelaudit.operators import decisions as DC
 
     return DC.latest_decision(DC.valid_decisions(*_decision_inputs(spark, tables_dir)))
 
 
 def apply_decisions(spark, tables_dir):
+    """Each valid accept/override decision turned into human labels beside the model's."""
     from labelaudit.operators import decisions as DC
 
     d, src, ev = _decision_inputs(spark, tables_dir)
@@ -331,6 +382,7 @@ DEFAULT_NEW_VERSION = 200000
 
 def snapshot_changes(spark, tables_dir, v_old: int = DEFAULT_OLD_VERSION,
                      v_new: int = DEFAULT_NEW_VERSION):
+    """Keys inserted, updated or deleted in the comment table between two versions."""
     from labelaudit.sources.changefeed import snapshot_changes as changes
 
     return changes(_t(spark, tables_dir, "comment_feed"), v_old, v_new)
@@ -410,6 +462,7 @@ def index_source(spark, tables_dir):
 
 
 def knn_exact(spark, tables_dir, k: int = 10):
+    """Exact top-k most similar comments of each corrected review."""
     from labelaudit.operators import similarity as SI
 
     return SI.knn_exact(_written_index(spark, tables_dir, "knn_exact_index"),
@@ -426,6 +479,7 @@ def knn_lsh(spark, tables_dir, k: int = 10):
 
 
 def similar_reviews(spark, tables_dir, k: int = 10):
+    """Neighbours of corrected reviews as review records for the recommended tab."""
     from labelaudit.operators import similarity as SI
 
     idx = _written_index(spark, tables_dir, "similar_reviews_index")
@@ -433,6 +487,7 @@ def similar_reviews(spark, tables_dir, k: int = 10):
 
 
 def text_vectors(spark, tables_dir):
+    """TF-IDF vectors of comment texts for comments without a stored embedding."""
     from labelaudit.operators import similarity as SI
 
     return SI.text_vectors(_t(spark, tables_dir, "aspect_comments"),
@@ -442,18 +497,21 @@ def text_vectors(spark, tables_dir):
 # ---- recommendations -------------------------------------------------------
 
 def recommendation_groups(spark, tables_dir):
+    """Active recommendations grouped by source review and text."""
     from labelaudit.operators import recommend as RC
 
     return RC.recommendation_groups(_t(spark, tables_dir, "recommendations"))
 
 
 def latest_groups(spark, tables_dir, m: int = 5):
+    """The newest active recommendation groups with their position."""
     from labelaudit.operators import recommend as RC
 
     return RC.latest_groups(RC.recommendation_groups(_t(spark, tables_dir, "recommendations")), m)
 
 
 def recommendations_for_source(spark, tables_dir):
+    """Per source review, its surviving recommended reviews, best first."""
     from labelaudit.operators import recommend as RC
 
     return RC.recommendations_for_source(_t(spark, tables_dir, "recommendations"),
@@ -461,6 +519,7 @@ def recommendations_for_source(spark, tables_dir):
 
 
 def recommended_page(spark, tables_dir, m: int = 5, n: int = PAGE_SIZE, offset: int = 0):
+    """One flat page of recommended reviews from the newest groups."""
     from labelaudit.operators import recommend as RC
 
     rec = _t(spark, tables_dir, "recommendations")
@@ -470,6 +529,7 @@ def recommended_page(spark, tables_dir, m: int = 5, n: int = PAGE_SIZE, offset:
 
 
 def recommendation_groups_nested(spark, tables_dir):
+    """Each active group with its recommended reviews nested in rank order."""
     from labelaudit.operators import recommend as RC
 
     rec = _t(spark, tables_dir, "recommendations")
@@ -479,6 +539,7 @@ def recommendation_groups_nested(spark, tables_dir):
 
 
 def recommendation_repair(spark, tables_dir):
+    """Stored recommendations with one active set per source and no repeated rows."""
     from labelaudit.operators import recommend as RC
 
     return RC.recommendation_repair(_t(spark, tables_dir, "recommendations"))
@@ -502,30 +563,35 @@ def recommend_after_correction(spark, tables_dir, k: int = 5, as_of: str = DEFAU
 # ---- entry diff and editor logs -------------------------------------------
 
 def category_diff(spark, tables_dir):
+    """Which entries people added, removed, rescored or kept per evaluated review."""
     from labelaudit.operators import diff as DF
 
     return DF.category_diff(_t(spark, tables_dir, "evaluations"))
 
 
 def category_diff_rollup(spark, tables_dir):
+    """The entry diff rolled up to flags per review and category."""
     from labelaudit.operators import diff as DF
 
     return DF.category_diff_rollup(_t(spark, tables_dir, "evaluations"))
 
 
 def set_category_score(spark, tables_dir):
+    """Entries changed by each review's latest category-score edit."""
     from labelaudit.operators import edits as ED
 
     return ED.set_category_score(_t(spark, tables_dir, "label_edits"), _folded(spark, tables_dir))
 
 
 def score_clamp(spark, tables_dir):
+    """Whether edited scores are in range, and the value a slider would hold."""
     from labelaudit.operators import edits as ED
 
     return ED.score_clamp(_t(spark, tables_dir, "label_edits"))
 
 
 def replay_edits(spark, tables_dir):
+    """Each review's entry list after replaying its category-editor log."""
     from labelaudit.operators import edits as ED
 
     edits = _t(spark, tables_dir, "label_edits")
@@ -536,14 +602,17 @@ def replay_edits(spark, tables_dir):
 # ---- further audit reports -------------------------------------------------
 
 def backlog_by_store(spark, tables_dir):
+    """Per store: pending and evaluated reviews and the evaluated share."""
     return ME.backlog_by_store(_t(spark, tables_dir, "sentiment_rows"), _t(spark, tables_dir, "evaluations"))
 
 
 def decision_mix_daily(spark, tables_dir):
+    """Decisions per UTC day and decision value, with their corrections."""
     return ME.decision_mix_daily(_t(spark, tables_dir, "decisions"))
 
 
 def category_correction_rates(spark, tables_dir):
+    """Per category pair: how often people added, removed, rescored or kept it."""
     from labelaudit.operators import diff as DF
 
     return DF.category_correction_rates(_t(spark, tables_dir, "evaluations"))
@@ -559,22 +628,27 @@ def scan_source(spark, tables_dir):
 
 
 def distinct_reviews(spark, tables_dir):
+    """Distinct non-null review ids of the source."""
     return SA.source_ids(_t(spark, tables_dir, "sentiment_rows"))
 
 
 def unique_categories(spark, tables_dir):
+    """Distinct categories of each review in first-seen order."""
     return RV.unique_categories(_folded(spark, tables_dir))
 
 
 def total_reviews(spark, tables_dir):
+    """Exact number of distinct review ids in the source."""
     return ME.total_reviews(_t(spark, tables_dir, "sentiment_rows"))
 
 
 def completed_total(spark, tables_dir):
+    """Number of distinct evaluated review ids."""
     return ME.completed_total(_t(spark, tables_dir, "evaluations"))
 
 
 def legacy_aspect_columns(spark, tables_dir):
+    """Review ids with the seven legacy aspect columns as typed nulls."""
     from labelaudit.operators.upsert import legacy_aspect_rows
 
     return legacy_aspect_rows(_folded(spark, tables_dir))
