@@ -25,7 +25,7 @@ def diff_pairs(ev: DataFrame) -> DataFrame:
 
     Both lists are parsed once, tagged with side and position, exploded
     together and folded by one aggregation keyed by review and pair."""
-    cur = evaluations_current(ev)
+    cur = evaluations_current(ev, ("machine_eval_category_sentiments", "human_eval_category_sentiments"))
     cur = E.with_parsed_entries(cur, "machine_eval_category_sentiments", "_m")
     cur = E.with_parsed_entries(cur, "human_eval_category_sentiments", "_h")
     cur = cur.where(F.size("_h.entries") > 0)

@@ -12,14 +12,17 @@ from labelaudit.operators import fold as FO
 from labelaudit.sources.tables import completed_rows
 
 
-def evaluations_current(ev: DataFrame) -> DataFrame:
+def evaluations_current(ev: DataFrame, columns=None) -> DataFrame:
     """One row per review id: the most recently updated one (ties: greatest
     hash key, then latest created_at).  Rows without an id are dropped.
+    ``columns`` limits the output (and so the columns read) to those named
+    besides the id.
 
     A ``max_by`` aggregation rather than a window, so that partial
     aggregation shrinks a hot id before the shuffle.
     """
-    cols = ev.columns
+    cols = ev.columns if columns is None else ["survey_response_id", *[c for c in columns
+                                                                       if c != "survey_response_id"]]
     order = F.struct("updated_at", "evaluation_hash_key", "created_at")
     return (ev.where(F.col("survey_response_id").isNotNull())
             .groupBy("survey_response_id")
@@ -43,7 +46,10 @@ def review_state(src: DataFrame, ev: DataFrame, ids: DataFrame | None = None,
     is read through the header-only fold."""
     if rv is None:
         rv = FO.fold_reviews(src, ids) if with_entries else FO.review_headers(src, ids)
-    cur = evaluations_current(ev)
+    cur = evaluations_current(ev, (
+        "question_label", "question_response", "human_eval_profane", "human_eval_irrelevant",
+        "human_eval_rewritten_comment", "human_eval_overall_sentiment_label",
+        "human_eval_overall_sentiment_score", "human_eval_category_sentiments"))
     if ids is not None:
         cur = cur.join(ids.select(F.col("response_id").alias("survey_response_id")),
                        "survey_response_id", "left_semi")
@@ -124,7 +130,9 @@ def reviews_by_status(src: DataFrame, ev: DataFrame, rec: DataFrame,
 def correction_count(ev: DataFrame) -> DataFrame:
     """How many of irrelevant, profane and rewritten comment people changed
     (0..3) per current evaluation."""
-    cur = evaluations_current(ev)
+    cur = evaluations_current(ev, ("human_eval_irrelevant", "machine_eval_irrelevant",
+                                   "human_eval_profane", "machine_eval_profane",
+                                   "human_eval_rewritten_comment", "machine_eval_rewritten_comment"))
 
     def changed(a, b):
         return (~F.col(a).eqNullSafe(F.col(b))).cast("int")
@@ -141,7 +149,7 @@ def correction_count(ev: DataFrame) -> DataFrame:
 def relevancy_label_check(ev: DataFrame) -> DataFrame:
     """Relevancy label derived from the human flags, and whether it equals
     the stored relevancy."""
-    cur = evaluations_current(ev)
+    cur = evaluations_current(ev, ("human_eval_irrelevant", "human_eval_profane", "response_relevancy"))
     label = LB.relevancy_label(F.col("human_eval_irrelevant"), F.col("human_eval_profane"))
     return cur.select(
         F.col("survey_response_id").alias("response_id"),
@@ -152,7 +160,8 @@ def relevancy_label_check(ev: DataFrame) -> DataFrame:
 def score_label_check(ev: DataFrame) -> DataFrame:
     """Label of the human overall score, and whether it equals the stored
     human label."""
-    cur = evaluations_current(ev)
+    cur = evaluations_current(ev, ("human_eval_overall_sentiment_score",
+                                   "human_eval_overall_sentiment_label"))
     label = LB.score_label(F.col("human_eval_overall_sentiment_score"))
     return cur.select(
         F.col("survey_response_id").alias("response_id"),
@@ -163,7 +172,8 @@ def score_label_check(ev: DataFrame) -> DataFrame:
 
 def label_confusion(ev: DataFrame) -> DataFrame:
     """Reviews per (model label, human label) pair; null is its own value."""
-    return (evaluations_current(ev)
+    return (evaluations_current(ev, ("machine_eval_overall_sentiment_label",
+                                     "human_eval_overall_sentiment_label"))
             .groupBy(F.col("machine_eval_overall_sentiment_label").alias("machine_label"),
                      F.col("human_eval_overall_sentiment_label").alias("human_label"))
             .agg(F.count(F.lit(1)).alias("n_reviews")))
@@ -172,7 +182,8 @@ def label_confusion(ev: DataFrame) -> DataFrame:
 def category_json_parse(ev: DataFrame) -> DataFrame:
     """Stored human entry JSON of each current evaluation parsed into typed
     entries with a status (ok, empty or rejected)."""
-    cur = E.with_parsed_entries(evaluations_current(ev), "human_eval_category_sentiments", "_p")
+    cur = E.with_parsed_entries(evaluations_current(ev, ("human_eval_category_sentiments",)),
+                                "human_eval_category_sentiments", "_p")
     p = F.col("_p")
     return cur.select(
         F.col("survey_response_id").alias("response_id"),

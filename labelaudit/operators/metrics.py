@@ -97,7 +97,7 @@ def _review_pairs(src: DataFrame, ev: DataFrame) -> DataFrame:
     rv = FO.review_headers(src).select(
         "response_id", "store_key", "visit_datetime",
         F.coalesce("overall_sentiment_score", F.lit(0)).alias("o"))
-    cur = evaluations_current(ev).select(
+    cur = evaluations_current(ev, ("human_eval_overall_sentiment_score",)).select(
         F.col("survey_response_id").alias("response_id"),
         F.coalesce("human_eval_overall_sentiment_score", F.lit(0)).alias("h"))
     return rv.join(cur, "response_id")
