@@ -30,12 +30,6 @@ def evaluations_current(ev: DataFrame, columns=None) -> DataFrame:
             .select(*[F.col("_r")[c].alias(c) for c in cols]))
 
 
-STATE_COLUMNS = ("response_id", "validation_status", "question_label",
-                 "question_response", "profane", "irrelevant",
-                 "rewritten_comment", "overall_sentiment_label",
-                 "overall_sentiment_score", "category_sentiments", "n_entries")
-
-
 def review_state(src: DataFrame, ev: DataFrame, ids: DataFrame | None = None,
                  rv: DataFrame | None = None, with_entries: bool = True) -> DataFrame:
     """Current labels of every review: the latest human evaluation where

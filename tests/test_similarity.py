@@ -46,10 +46,9 @@ def test_knn_matches_numpy_brute_force(spark):
 def test_self_query_without_exclusion_finds_itself(spark):
     idx = _index(spark, data_dir("sf0.01"))
     one = idx.orderBy("response_id").limit(1)
-    sims = (idx.alias("a").join(one.alias("b"))
+    sims = (idx.alias("a").join(F.broadcast(one.alias("b")))
             .select(F.col("a.response_id").alias("id"),
-                    (F.aggregate(F.zip_with("a.embedding", "b.embedding", lambda x, y: x.cast("double") * y),
-                                 F.lit(0.0), lambda acc, x: acc + x) / (F.col("a.norm") * F.col("b.norm")))
+                    SI.cosine(F.col("a.embedding"), F.col("a.norm"), F.col("b.embedding"), F.col("b.norm"))
                     .alias("s"))
             .orderBy(F.col("s").desc()).first())
     assert sims["id"] == one.first()["response_id"]
