@@ -83,3 +83,18 @@ def test_evaluation_key_is_sha256_of_id_and_model(spark):
 
     got = _one(spark, lambda c: TX.evaluation_key(c, "human_validation_v1_legacy"), "4100000000001", "string")
     assert got == hashlib.sha256(b"4100000000001_human_validation_v1_legacy").hexdigest()
+
+
+def test_default_write_time_is_utc_in_any_session_zone(spark):
+    from labelaudit.operators.upsert import _as_of
+    from labelaudit.plans.jobs import DEFAULT_AS_OF
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = set()
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            seen.add(spark.range(1).select(F.unix_timestamp(_as_of(DEFAULT_AS_OF)).alias("t")).first()["t"])
+        assert seen == {int(dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc).timestamp())}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
