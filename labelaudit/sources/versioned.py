@@ -75,12 +75,17 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self._path_of(v))
 
-    def read_all(self) -> DataFrame:
-        """All committed versions together, for tables kept as one version
-        per appended batch (an append-only log)."""
+    def committed(self) -> list[tuple[int, str]]:
+        """(version, tag) of every committed version, oldest first."""
+        return [(v, t) for v, t, _ in self._committed()]
+
+    def read_all(self, since: int = 0) -> DataFrame:
+        """Committed versions from ``since`` on, together, for tables kept
+        as one version per appended batch (an append-only log)."""
         names = {}
         for v, _, n in self._committed():
-            names.setdefault(v, n)
+            if v >= since:
+                names.setdefault(v, n)
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)

@@ -5,7 +5,8 @@ Each micro-batch is handled by :class:`EvaluationStore` in
 
 * invalid decisions go to the store's quarantine;
 * valid ones are appended to the store's decision log (one version per
-  batch; reading the log takes each decision id once);
+  batch, compacted into one version every so often; reading the log
+  takes each decision id once);
 * for the reviews named in the batch, their rows are recomputed from the
   starting table and *all* their logged decisions, so a late decision
   still takes its place in decided_at order and a redelivered one counts
@@ -54,6 +55,24 @@ class EvaluationStore:
         return (self.spark.read.schema("decision_id string, response_id string, reason string")
                 .parquet(self.quarantine_path).dropDuplicates(["decision_id"]))
 
+    # Log versions read before a compacted copy of the log is written.
+    COMPACT_EVERY = 64
+
+    def _log_start(self) -> int:
+        compactions = [v for v, t in self.log.committed() if t.startswith("compact-")]
+        return compactions[-1] if compactions else 0
+
+    def decision_log(self) -> DataFrame:
+        """Every valid decision applied so far, each decision id once."""
+        return self.log.read_all(since=self._log_start()).dropDuplicates(["decision_id"])
+
+    def _compact_log(self, tag: str) -> None:
+        """Keep reads of the log short: once COMPACT_EVERY versions follow
+        the last compaction, write them as one version and read from there."""
+        start = self._log_start()
+        if len([v for v, _ in self.log.committed() if v >= start]) > self.COMPACT_EVERY:
+            self.log.commit(self.decision_log(), tag=f"compact-{tag or 'batch'}")
+
     def apply_batch(self, decisions: DataFrame, src: DataFrame, as_of=None, tag: str = "") -> None:
         """Apply one batch of raw decisions; a committed ``tag`` is a no-op."""
         if tag and tag in self.table.tags():
@@ -76,8 +95,9 @@ class EvaluationStore:
          .write.mode("append").parquet(self.quarantine_path))
         valid_new = staged.where(F.col("_reason").isNull()).drop("_reason")
         self.log.commit(valid_new, tag)
+        self._compact_log(tag)
         affected = valid_new.select("response_id").distinct()
-        log = self.log.read_all().join(affected, "response_id", "left_semi").dropDuplicates(["decision_id"])
+        log = self.decision_log().join(affected, "response_id", "left_semi")
         cur = self.current()
         keep = (cur.where(F.col("survey_response_id").isNotNull())
                 .join(affected.withColumnRenamed("response_id", "survey_response_id"),

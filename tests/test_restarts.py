@@ -75,3 +75,20 @@ def test_index_sync_independent_of_batches_and_reruns(spark):
     again = sync_index(spark, flat, state, f"{root}/checkpoint", file_filter="*.parquet")
     again.awaitTermination()
     assert spark_rows(state.index_rows()) == want
+
+
+def test_decision_log_compaction_keeps_every_decision(spark):
+    """Batches of the decisions table (split here by a hash of the id) with
+    compaction forced after every two log versions."""
+    d = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="compact-test-")
+    store = EvaluationStore(spark, root, os.path.join(d, "evaluations.parquet"))
+    store.COMPACT_EVERY = 2
+    src, dec = read_table(spark, d, "sentiment_rows"), read_table(spark, d, "decisions")
+    part = F.pmod(F.xxhash64("decision_id"), F.lit(5))
+    for b in range(5):
+        store.apply_batch(dec.where(part == b), src, as_of=AS_OF, tag=f"b{b}")
+    assert any(t.startswith("compact-") for _, t in store.log.committed())
+    want = UP.upsert_evaluations(read_table(spark, d, "evaluations"), src, dec, AS_OF)
+    assert _rows_without_times(store.current()) == _rows_without_times(want)
+    assert store.decision_log().count() == store.decision_log().select("decision_id").distinct().count()
