@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelaudit.llm.batches import pieces
 from labelaudit.sources.tables import table_path
 
 # How a text is split into pre-tokens, which are encoded one by one.
@@ -50,10 +51,10 @@ def encoded(text: Column, ranks: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(ranks)
-        for batch in batches:
+        for batch in pieces(batches):
             found = [bpe.encode_to_numpy(x.as_py() or "", disallowed_special=()) for x in batch]
             ends = np.cumsum([0, *map(len, found)])
-            values = np.concatenate(found).astype(np.int32) if found else np.empty(0, np.int32)
+            values = np.concatenate(found).view(np.int32) if found else np.empty(0, np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
 
     return ids(text)
@@ -66,7 +67,7 @@ def decoded(ids: Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(ranks)
-        for batch in batches:
+        for batch in pieces(batches):
             yield pa.array((bpe.decode_bytes(x.as_py() or []) for x in batch), pa.binary())
 
     return data(ids)

@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelaudit.llm.batches import pieces
 from labelaudit.sources.tables import table_path
 
 DIM = 1_024
@@ -118,7 +119,7 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         towards = np.array(list(prototypes.values()), np.float32).reshape(len(prototypes), -1).T
         letters = Letters(len(towards) or 1)
-        for batch in batches:
+        for batch in pieces(batches):
             best, score = np.full(len(batch), len(prototypes)), np.zeros(len(batch))
             for lo in range(0, len(batch) if prototypes else 0, BLOCK):
                 texts = batch[lo:lo + BLOCK].to_pylist()

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelaudit.llm.batches import pieces
 from labelaudit.llm.graphs import checkpointed, components
 from labelaudit.sources.tables import table_path
 
@@ -60,7 +61,7 @@ def fingerprint(text: Column, words: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in pieces(batches):
             yield pa.array((simhash(x.as_py(), words) for x in batch.cast(pa.binary())), pa.int64())
 
     return of(text)

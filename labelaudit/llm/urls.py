@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelaudit.llm.batches import pieces
 from labelaudit.sources.tables import table_path
 
 # (verdict, host, path); a rule fits its host and every subdomain, for paths that start with its path.
@@ -111,7 +112,7 @@ def scored(url: Column, counts) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in pieces(batches):
             urls = [u or "" for u in batch.to_pylist()]
             yield pa.array(likelihood_ratios(urls, counts.value) if urls else [], pa.float64())
 
