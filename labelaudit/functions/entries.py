@@ -6,11 +6,13 @@ category_sentiment_score, subcategory, subcategory_sentiment_label,
 subcategory_sentiment_score>``.  Stored entries are JSON text in the
 evaluation table; parsing follows these rules:
 
-* text that is null, empty, not JSON, or not a JSON array -> ``empty``;
+* text that is null, empty or not JSON -> ``empty``;
+* JSON other than an array -> ``rejected``, except that ``{}`` is an empty list;
 * a missing category/subcategory is '', a missing label ``Neutral``, a
   missing score 0.0; scores may be numbers or numeric text;
-* walking the array in order, the first faulty entry decides: a null score
-  -> ``rejected``; non-numeric score text or a null text field -> ``empty``;
+* walking the array in order, the first faulty entry decides: an element that is
+  not an object or a null score -> ``rejected``; non-numeric score text or a null
+  text field -> ``empty``;
 * otherwise ``ok`` with the typed entries.
 """
 
@@ -20,9 +22,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from labelaudit import schemas
-from labelaudit.functions.text import non_empty, strip_ws
+from labelaudit.functions.json_text import json_elements, json_fields, json_value
+from labelaudit.functions.once import with_columns_once
+from labelaudit.functions.text import decimal, non_empty
 
-_RAW = "array<map<string,string>>"
 _TEXT_DEFAULTS = (("category", ""), ("category_sentiment_label", "Neutral"),
                   ("subcategory", ""), ("subcategory_sentiment_label", "Neutral"))
 _SCORES = ("category_sentiment_score", "subcategory_sentiment_score")
@@ -46,7 +49,7 @@ def _score_fault(m: Column, key: str) -> Column:
     v = _get(m, key)
     return (F.when(~_has(m, key), F.lit(0))
             .when(v.isNull(), F.lit(2))
-            .when(v.try_cast("double").isNull(), F.lit(1))
+            .when(decimal(v).isNull(), F.lit(1))
             .otherwise(F.lit(0)))
 
 
@@ -57,7 +60,7 @@ def _entry_fault(m: Column) -> Column:
     for key, _ in _TEXT_DEFAULTS:
         text_null = text_null | (_has(m, key) & _get(m, key).isNull())
     cat, sub = _score_fault(m, _SCORES[0]), _score_fault(m, _SCORES[1])
-    return (F.when(m.isNull(), F.lit(1))
+    return (F.when(m.isNull(), F.lit(2))
             .when(cat > 0, cat).when(sub > 0, sub)
             .when(text_null, F.lit(1)).otherwise(F.lit(0)))
 
@@ -67,7 +70,7 @@ def _typed_entry(m: Column) -> Column:
         return F.when(_has(m, key), _get(m, key)).otherwise(F.lit(default))
 
     def score(key):
-        return (F.when(_has(m, key), _get(m, key).try_cast("double"))
+        return (F.when(_has(m, key), decimal(_get(m, key)))
                 .otherwise(F.lit(0.0)))
 
     return F.struct(
@@ -79,21 +82,24 @@ def _typed_entry(m: Column) -> Column:
         score("subcategory_sentiment_score").alias("subcategory_sentiment_score"))
 
 
-def raw_entries(text: Column) -> Column:
-    """The JSON text as an array of string maps, null unless it is an array."""
-    return F.when(F.coalesce(strip_ws(text).startswith("["), F.lit(False)), F.from_json(text, _RAW))
+def _listed(value: Column) -> Column:
+    """The entries of a JSON value as maps (an element that is not an object
+    gives null); null when the value is not a list of entries."""
+    fields = json_fields(value)
+    return (F.when(F.size(fields) == 0, F.array().cast("array<map<string,string>>"))
+            .otherwise(F.transform(json_elements(value), json_fields)))
 
 
-def _checked_elements(raw: Column) -> Column:
+def _checked_elements(listed: Column) -> Column:
     """Per array element: its fault code ``f`` and typed entry ``e``."""
-    return F.transform(raw, lambda m: F.struct(_entry_fault(m).alias("f"), _typed_entry(m).alias("e")))
+    return F.transform(listed, lambda m: F.struct(_entry_fault(m).alias("f"), _typed_entry(m).alias("e")))
 
 
-def _from_checked(is_array: Column, checked: Column) -> Column:
+def _from_checked(value: Column, checked: Column) -> Column:
     first_fault = F.aggregate(checked, F.lit(0),
                               lambda acc, x: F.when(acc > 0, acc).otherwise(x["f"]))
-    status = (F.when(~is_array, F.lit(EMPTY))
-              .when(first_fault == 2, F.lit(REJECTED))
+    status = (F.when(value.isNull(), F.lit(EMPTY))
+              .when(checked.isNull() | (first_fault == 2), F.lit(REJECTED))
               .when(first_fault == 1, F.lit(EMPTY))
               .otherwise(F.lit(OK)))
     entries = (F.when(status == OK, F.transform(checked, lambda x: x["e"]))
@@ -101,33 +107,15 @@ def _from_checked(is_array: Column, checked: Column) -> Column:
     return F.struct(status.alias("status"), entries.alias("entries"))
 
 
-def parse_raw_entries(raw: Column) -> Column:
-    """:func:`parse_entries` from :func:`raw_entries` output."""
-    return _from_checked(raw.isNotNull(), _checked_elements(raw))
-
-
-def parse_entries(text: Column) -> Column:
-    """``struct<status string, entries array<entry>>`` from stored JSON."""
-    return parse_raw_entries(raw_entries(text))
-
-
-def with_parsed_entries(df, text_col: str, out: str):
-    """``df`` plus ``out`` = :func:`parse_entries` of ``text_col``.  The
-    JSON is parsed and each element checked once per row; status and
-    entries are then read off that result."""
-    from labelaudit.functions.once import with_columns_once
-
-    tmp = "_checked_" + out
-    x = with_columns_once(df, {tmp: F.struct(
-        raw_entries(F.col(text_col)).isNotNull().alias("is_array"),
-        _checked_elements(raw_entries(F.col(text_col))).alias("checked"))})
-    return (x.withColumn(out, _from_checked(F.col(f"{tmp}.is_array"), F.col(f"{tmp}.checked")))
-            .drop(tmp))
-
-
-def parsed_or_empty(text: Column) -> Column:
-    """The typed entries, or an empty array when the text does not parse."""
-    return parse_entries(text)["entries"]
+def with_parsed_entries(df, text: str | Column, out: str):
+    """``df`` plus ``out``: ``struct<status string, entries array<entry>>`` from
+    stored JSON ``text`` (a column or its name).  The JSON is parsed and each
+    element checked once per row; status and entries are then read off that."""
+    value, listed, checked = (f"_{part}_{out}" for part in ("value", "listed", "checked"))
+    x = with_columns_once(df, {value: json_value(F.col(text) if isinstance(text, str) else text)})
+    x = with_columns_once(x, {listed: _listed(F.col(value))})
+    x = with_columns_once(x, {checked: _checked_elements(F.col(listed))})
+    return x.withColumn(out, _from_checked(F.col(value), F.col(checked))).drop(value, listed, checked)
 
 
 def entries_to_json(entries: Column) -> Column:

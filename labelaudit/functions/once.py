@@ -10,9 +10,11 @@ keeps them as computed columns that later expressions only read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelaudit.session import checkpointed
+
 
 def with_columns_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     """``df`` plus ``cols``, each evaluated once per row."""
@@ -28,12 +30,12 @@ def rank_within(df: DataFrame, group: str, order: list, n_parts: int | None = No
     The rows are range-partitioned on (group, order), so a large group is
     spread over several partitions in order; each (partition, group) piece
     is numbered locally and shifted by the sizes of the same group's
-    pieces in earlier partitions.
+    pieces in earlier partitions.  The partitioned rows are stored first:
+    range boundaries are sampled, so computing them twice could give two
+    different partitionings.
     """
-    from pyspark.sql import Window
-
     n = n_parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id())
+    r = checkpointed(df.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id()))
     local = r.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
     sizes = r.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -34,6 +34,13 @@ def enough_text(c: Column, n: int = 10) -> Column:
     return F.coalesce(F.char_length(strip_ws(c)) >= n, F.lit(False))
 
 
+def decimal(c: Column) -> Column:
+    """The number that a text states in decimal digits (white space around it
+    is ignored); null for anything else, such as ``nan`` or ``0.5d``."""
+    plain = strip_ws(c)
+    return F.when(plain.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), plain.try_cast("double"))
+
+
 def snippet(c: Column, n: int = 200) -> Column:
     """The text cut to ``n`` code points plus '...' when it is longer."""
     return F.when(F.char_length(c) > n,

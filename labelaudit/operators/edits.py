@@ -62,11 +62,12 @@ def _step(acc, x):
     entries, scores = acc["entries"], acc["scores"]
     cat, sub, score, action = x["category"], x["subcategory"], x["score"], x["action"]
 
+    # Null names match nothing, so an edit without them changes nothing.
     def same_cat(e):
-        return e["category"] == cat
+        return F.coalesce(e["category"] == cat, F.lit(False))
 
     def same_pair(e):
-        return (e["category"] == cat) & (e["subcategory"] == sub)
+        return F.coalesce((e["category"] == cat) & (e["subcategory"] == sub), F.lit(False))
 
     known = F.filter(scores, lambda s: s["category"] == cat)
     cat_score = F.coalesce(F.try_element_at(known, F.lit(-1))["score"], F.lit(0.0))
@@ -90,11 +91,12 @@ def _step(acc, x):
     def score_row(v):
         return F.array(F.struct(cat.alias("category"), v.cast("double").alias("score")))
 
-    drop_cat = F.filter(scores, lambda s: s["category"] != cat)
+    drop_cat = F.filter(scores, lambda s: ~same_cat(s))
     new_scores = (
         F.when(select, F.concat(drop_cat, score_row(F.lit(0.0))))
         .when(action == "deselect_category", drop_cat)
-        .when((action == "set_category_score") & score.isNotNull(), F.concat(drop_cat, score_row(score)))
+        .when((action == "set_category_score") & score.isNotNull() & cat.isNotNull(),
+              F.concat(drop_cat, score_row(score)))
         .otherwise(scores))
     return F.struct(new_entries.alias("entries"), new_scores.alias("scores"))
 

@@ -370,7 +370,7 @@ def upsert_evaluations(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     store = EvaluationStore(spark, new_run_dir(spark, "evaluations"),
                             table_path(tables_dir, "evaluations"))
     store.apply_batch(d, src, as_of=as_of, tag="batch")
-    return store.table.read()
+    return store.current()
 
 
 # ---- streams and change feeds ---------------------------------------------
@@ -396,8 +396,8 @@ def stream_decisions(spark, tables_dir):
 
     run = new_run_dir(spark, "stream_decisions")
     store = EvaluationStore(spark, f"{run}/store", table_path(tables_dir, "evaluations"))
-    q = start(spark, tables_dir, _t(spark, tables_dir, "sentiment_rows"), store,
-              f"{run}/checkpoint", file_filter="decisions.parquet")
+    q = start(spark, table_path(tables_dir, "decisions"), _t(spark, tables_dir, "sentiment_rows"), store,
+              f"{run}/checkpoint")
     q.awaitTermination()
     return store.current()
 
@@ -408,7 +408,7 @@ def sync_index_triggered(spark, tables_dir):
 
     run = new_run_dir(spark, "sync_index")
     state = IndexState(spark, f"{run}/index")
-    q = sync_index(spark, tables_dir, state, f"{run}/checkpoint", file_filter="comment_feed.parquet")
+    q = sync_index(spark, table_path(tables_dir, "comment_feed"), state, f"{run}/checkpoint")
     q.awaitTermination()
     return state.index_rows()
 
@@ -420,8 +420,8 @@ def sync_index_continuous(spark, tables_dir, interval: str = "1 second"):
 
     run = new_run_dir(spark, "sync_index_continuous")
     state = IndexState(spark, f"{run}/index")
-    q = sync_index(spark, tables_dir, state, f"{run}/checkpoint", processing_time=interval,
-                   file_filter="comment_feed.parquet")
+    q = sync_index(spark, table_path(tables_dir, "comment_feed"), state, f"{run}/checkpoint",
+                   processing_time=interval)
     try:
         q.processAllAvailable()
     finally:

@@ -30,25 +30,6 @@ DEFAULT_EVALUATION_MODEL = "human_validation_v1_legacy"
 ASPECTS = ("pricing", "service", "food_and_beverage", "ambiance",
            "cleanliness", "wait_time", "other")
 
-# The fixed two-level taxonomy: 7 categories owning 13 subcategories.  The
-# seating subcategory really ends in a space.  The taxonomy table carries the
-# same pairs; this copy serves tests and callers without that table.
-TAXONOMY_PAIRS = (
-    ("Atmosphere", "Atmosphere"),
-    ("Food", "Flavor"),
-    ("Food", "Food Preparation"),
-    ("Food", "Quality"),
-    ("General", "General"),
-    ("Menu Feedback", "Menu Feedback"),
-    ("Other", "Other"),
-    ("Service", "Service Personnel"),
-    ("Service", "Slow Service- After seating delays"),
-    ("Service", "Wait Time- Prior to seating "),
-    ("Service", "Missing Items"),
-    ("Value", "Loyalty/Offers"),
-    ("Value", "Price"),
-)
-
 ENTRY = _schema(
     ("category", S), ("category_sentiment_label", S),
     ("category_sentiment_score", D), ("subcategory", S),
@@ -125,6 +106,20 @@ LABEL_EDITS = _schema(
     ("edit_id", S), ("response_id", S), ("seq", I), ("action", S),
     ("category", S), ("subcategory", S), ("score", D), ("edited_at", TS))
 
+# Latest known change of every key of the comment table, as the index sync keeps it.
+INDEX_STATE = _schema(
+    ("response_id", L), ("version", L), ("rank", I), ("question_label", S),
+    ("question_response", S), ("deleted", B))
+
+ASPECT_EDITS = _schema(
+    ("edit_id", S), ("response_id", S), ("aspect", S), ("action", S), ("value", D), ("edited_at", TS))
+
+REVIEW_VIEWS = _schema(
+    ("view_id", S), ("response_id", S), ("reviewer_id", S), ("shown_at", TS), ("decision_id", S))
+
+SEARCH_REQUESTS = _schema(
+    ("request_id", S), ("query_text", S), ("exclude_response_id", S), ("requested_at", TS))
+
 TABLES = {
     "taxonomy": TAXONOMY,
     "sentiment_rows": SENTIMENT_ROWS,
@@ -135,4 +130,7 @@ TABLES = {
     "recommendations": RECOMMENDATIONS,
     "comment_feed": COMMENT_FEED,
     "label_edits": LABEL_EDITS,
+    "aspect_edits": ASPECT_EDITS,
+    "review_views": REVIEW_VIEWS,
+    "search_requests": SEARCH_REQUESTS,
 }

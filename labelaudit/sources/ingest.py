@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from labelaudit import schemas
 from labelaudit.functions import labels as LB
@@ -56,13 +57,6 @@ def valid_rows(src: DataFrame, taxonomy: DataFrame) -> DataFrame:
             .drop("_reason").dropDuplicates([HASH]))
 
 
-def quarantine_rows(src: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Failing source rows, exact copies once, with the first broken rule."""
-    return (with_reject_reason(src, taxonomy).where(F.col("_reason").isNotNull())
-            .select(HASH, "survey_response_id", F.col("_reason").alias("reason"))
-            .dropDuplicates([HASH]))
-
-
 def ingest_sentiment_rows(spark: SparkSession, source_path: str, taxonomy_path: str,
                           out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read raw rows with the fixed schema, check each distinct row once and
@@ -77,12 +71,15 @@ def ingest_sentiment_rows(spark: SparkSession, source_path: str, taxonomy_path:
                .withColumn("status", F.when(F.col("_reason").isNull(), F.lit("valid"))
                            .otherwise(F.lit("rejected"))))
     checked.write.partitionBy("status").mode("errorifexists").parquet(f"{out_dir}/checked")
-    clean = spark.read.schema(schemas.SENTIMENT_ROWS).parquet(f"{out_dir}/checked/status=valid")
-    rejected = spark.read.parquet(f"{out_dir}/checked/status=rejected")
+    # Read with a fixed schema, as a load without valid or without failing rows writes no such folder.
+    stored = (spark.read.schema(StructType([*schemas.SENTIMENT_ROWS, StructField("_reason", StringType()),
+                                            StructField("status", StringType())]))
+              .parquet(f"{out_dir}/checked"))
     quarantine_path = f"{out_dir}/quarantine"
-    (rejected.select(HASH, "survey_response_id", F.col("_reason").alias("reason"))
+    (stored.where("status = 'rejected'").select(HASH, "survey_response_id", F.col("_reason").alias("reason"))
      .write.mode("errorifexists").parquet(quarantine_path))
-    return clean, spark.read.parquet(quarantine_path)
+    quarantine = spark.read.schema(f"{HASH} string, survey_response_id string, reason string").parquet(quarantine_path)
+    return stored.where("status = 'valid'").drop("_reason", "status"), quarantine
 
 
 # Reference SQL (DuckDB) of the validated load: every row with its first

@@ -19,6 +19,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         table_path(tables_dir, name))
 
 
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream, whether it is one parquet file or a folder of them.
+    A table that does not exist is an error."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop):
+        raise FileNotFoundError(path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream uses: the id that the
+    stream keeps in its checkpoint, and the number of the batch."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-{batch_id}"
+
+
 def related_table_names(base: str) -> dict[str, str]:
     """Names of the tables kept beside a source table: its evaluations and
     its recommendations."""

@@ -1,126 +1,170 @@
-"""Versioned tables on plain files: every write creates a new version
-folder beside the old ones, and readers take the newest *committed*
-version.
-
-Parquet folders cannot be updated in place (no MERGE or UPDATE without a
-table format that supports it), so an upsert writes the whole next version.
-A version counts once Spark's job commit has written its ``_SUCCESS``
-marker, so a reader never sees a half-written version and the previous
-one stays readable throughout.  A failed attempt leaves an uncommitted
-folder that is ignored; the retry writes a fresh folder instead of
-deleting anything.
-
-Each version may carry a tag (for example a stream's batch id); committing
-a tag that is already committed is a no-op, which makes retried batches
-idempotent.
+"""Versioned tables on plain files: every write adds files beside the old
+ones, and readers take the newest *committed* version.
+
+A version is a small manifest that names the folders its rows are in.  It
+counts once its manifest is complete, so a reader never sees a half-written
+version and the previous one stays readable throughout.  Manifests are created
+under their version number and never replaced: of two writers that start from
+the same version, one commits and the other gets :class:`ConcurrentCommit` and
+starts again from what is current then.
+
+A table with a ``key`` is split into buckets by a hash of it.  A write may
+replace some buckets and take over the others as they are, so its cost follows
+the change and not the table.
+
+Each commit may carry a tag (for example a stream's batch id); committing a tag
+that is already committed is a no-op, which makes retried batches idempotent.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_NAME = re.compile(r"^v(\d{10})_(.*)_([0-9a-f]{8})$")
+# Tags are remembered for so many commits; only the latest batch of a stream is ever retried.
+TAGS_KEPT = 1_000
+_EMPTY = {"version": -1, "tags": {}, "parts": {}}
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer has committed the version that this write was for."""
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(
-            spark.sparkContext._jsc.hadoopConfiguration())
-
-    # -- listing ---------------------------------------------------------
-    def _committed(self) -> list[tuple[int, str, str]]:
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for st in self._fs.listStatus(root):
-            name = st.getPath().getName()
-            m = _NAME.match(name)
-            if m and st.isDirectory() and self._fs.exists(
-                    self._Path(st.getPath(), "_SUCCESS")):
-                out.append((int(m.group(1)), m.group(2), name))
-        return sorted(out)
+    """``keep_versions``: after a commit, data that the newest so many versions
+    do not use is deleted, if this object wrote it.  By default all stays."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None,
+                 key: str | None = None, buckets: int = 32, keep_versions: int | None = None):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.key, self.buckets, self.keep_versions = key, buckets, keep_versions
+        self._made: set[str] = set()
+        self._jvm = spark.sparkContext._jvm
+        self._fs = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}".rstrip("/"))
+
+    def _names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(path)) if self._fs.exists(path) else []
+
+    # -- reading ---------------------------------------------------------
+    def _manifest(self, version: int) -> dict | None:
+        """The manifest of a version, or None while it is being written."""
+        stream = self._fs.open(self._path(f"versions/{version:010d}.json"))
+        try:
+            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text) if text.endswith("}") else None
 
     def versions(self) -> list[int]:
-        return sorted({v for v, _, _ in self._committed()})
+        numbers = [int(n[:10]) for n in self._names("versions") if n.endswith(".json") and n[0] != "."]
+        return [n for n in numbers if self._manifest(n)]
+
+    def _newest(self) -> dict:
+        for name in reversed([n for n in self._names("versions") if n.endswith(".json") and n[0] != "."]):
+            if found := self._manifest(int(name[:10])):
+                return found
+        return _EMPTY
 
     def current_version(self) -> int | None:
-        c = self._committed()
-        return c[-1][0] if c else None
-
-    def tags(self) -> set[str]:
-        return {t for _, t, _ in self._committed() if t}
-
-    def _path_of(self, version: int) -> str:
-        names = [n for v, _, n in self._committed() if v == version]
-        if not names:
-            raise ValueError(f"no committed version {version} in {self.root}")
-        return f"{self.root}/{names[0]}"
-
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.current_version() if version is None else version
-        if v is None:
-            raise ValueError(f"{self.root} has no committed version")
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self._path_of(v))
-
-    def committed(self) -> list[tuple[int, str]]:
-        """(version, tag) of every committed version, oldest first."""
-        return [(v, t) for v, t, _ in self._committed()]
-
-    def read_all(self, since: int = 0) -> DataFrame:
-        """Committed versions from ``since`` on, together, for tables kept
-        as one version per appended batch (an append-only log)."""
-        names = {}
-        for v, _, n in self._committed():
-            if v >= since:
-                names.setdefault(v, n)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        if not names:
-            if self.schema is None:
-                raise ValueError(f"{self.root} has no committed version")
-            return self.spark.createDataFrame([], self.schema)
-        return reader.parquet(*[f"{self.root}/{n}" for n in names.values()])
+        version = self._newest()["version"]
+        return None if version < 0 else version
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
+    def has_tag(self, tag: str) -> bool:
+        return bool(tag) and tag in self._newest()["tags"]
+
+    def n_parts(self) -> int:
+        return sum(map(len, self._newest()["parts"].values()))
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The rows of a version (the newest by default), or of some buckets of it."""
+        found = self._newest() if version is None else self._manifest(version)
+        if not found or found["version"] < 0:
+            raise ValueError(f"{self.root} has no such committed version")
+        paths = [f"{self.root}/{p}" for b, parts in found["parts"].items() for p in parts
+                 if buckets is None or int(b) in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*paths)
+
+    def bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """The buckets that hold the keys in the first column of ``keys``."""
+        return sorted(r[0] for r in keys.select(self.bucket(F.col(keys.columns[0]))).distinct().collect())
+
     # -- writing ---------------------------------------------------------
     def ensure(self) -> int:
         """Create the table with its schema and no rows on first use;
         return its current version."""
         if self.schema is None:
             raise ValueError("a schema is needed to create an empty table")
-        cur = self.current_version()
-        if cur is not None:
-            return cur
-        return self.commit(self.spark.createDataFrame([], self.schema), tag="created")
-
-    def commit(self, df: DataFrame, tag: str = "", version: int | None = None) -> int:
-        """Write ``df`` as the next version (or ``version``) and return its
-        number; a tag that is already committed returns that version
-        without writing."""
-        if tag:
-            for v, t, _ in self._committed():
-                if t == tag:
-                    return v
-        if version is None:
-            cur = self.current_version()
-            version = 0 if cur is None else cur + 1
-        safe_tag = re.sub(r"[^A-Za-z0-9-]", "-", tag)
-        path = f"{self.root}/v{version:010d}_{safe_tag}_{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        current = self.current_version()
+        return self.commit(self.spark.createDataFrame([], self.schema), tag="created") if current is None else current
+
+    def commit(self, df: DataFrame, tag: str = "", replaced: list[int] | None = None,
+               after: int | None = None) -> int:
+        """Write ``df`` as the next version and return its number.  With
+        ``replaced``, ``df`` holds the new rows of those buckets only.  ``after``
+        is the version that ``df`` was computed from (-1: none), the newest by default."""
+        return self._write(df, tag, replaced, after, False)
+
+    def append(self, df: DataFrame, tag: str = "") -> int:
+        """Add the rows of ``df`` to the table as the next version."""
+        return self._write(df, tag, None, None, True)
+
+    def _write(self, df: DataFrame, tag: str, replaced: list[int] | None, after: int | None, add: bool) -> int:
+        old = self._newest()
+        if tag and tag in old["tags"]:
+            return old["tags"][tag]
+        if after is not None and after != old["version"]:
+            raise ConcurrentCommit(f"{self.root} is at version {old['version']}, not {after}")
+        folder = f"data/{uuid.uuid4().hex}"
+        self._made.add(folder)
+        if self.key:
+            rows = df.withColumn("_bucket", self.bucket(F.col(self.key))).hint("rebalance", "_bucket")
+            rows.write.partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+            parts = {n.split("=")[1]: [f"{folder}/{n}"] for n in self._names(folder) if n.startswith("_bucket=")}
+        else:
+            df.write.parquet(f"{self.root}/{folder}")
+            parts = {"0": [folder]}
+        if add:
+            parts = {b: old["parts"].get(b, []) + parts.get(b, []) for b in {*old["parts"], *parts}}
+        elif replaced is not None:
+            parts |= {b: p for b, p in old["parts"].items() if int(b) not in replaced}
+        taken = [int(n[:10]) for n in self._names("versions") if n.endswith(".json") and n[0] != "."]
+        version = max([old["version"], *([] if after is not None else taken)]) + 1
+        tags = dict([*old["tags"].items(), *([(tag, version)] if tag else [])][-TAGS_KEPT:])
+        self._claim(version, {"version": version, "tags": tags, "parts": parts})
+        self._prune()
         return version
+
+    def _claim(self, version: int, manifest: dict) -> None:
+        try:
+            out = self._fs.create(self._path(f"versions/{version:010d}.json"), False)
+        except Py4JJavaError as e:
+            raise ConcurrentCommit(f"version {version} of {self.root} is taken") from e
+        out.write(bytearray(json.dumps(manifest).encode()))
+        out.close()
+
+    def _prune(self) -> None:
+        if self.keep_versions is None:
+            return
+        used = {p.split("/")[1] for v in self.versions()[-self.keep_versions:]
+                for parts in self._manifest(v)["parts"].values() for p in parts}
+        for folder in [f for f in self._made if f.split("/")[1] not in used]:
+            self._fs.delete(self._path(folder), True)
+            self._made.discard(folder)

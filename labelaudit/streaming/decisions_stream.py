@@ -4,15 +4,15 @@ Each micro-batch is handled by :class:`EvaluationStore` in
 ``foreachBatch``:
 
 * invalid decisions go to the store's quarantine;
-* valid ones are appended to the store's decision log (one version per
-  batch, compacted into one version every so often; reading the log
-  takes each decision id once);
+* valid ones are appended to the store's decision log (compacted every so
+  often; reading the log takes each decision id once);
 * for the reviews named in the batch, their rows are recomputed from the
   starting table and *all* their logged decisions, so a late decision
   still takes its place in decided_at order and a redelivered one counts
-  once;
-* the next table version is written beside the previous one and tagged
-  with the batch id, so a batch retried after a failure is a no-op.
+  once; a review that was only skipped keeps its rows;
+* the buckets with those reviews are written beside the previous ones and the
+  new version is tagged with the stream's id and batch, so a batch retried after
+  a failure is a no-op.
 
 Progress is kept in the query's checkpoint folder; a restart resumes from
 the first batch that was not committed.
@@ -29,7 +29,8 @@ from labelaudit import schemas
 from labelaudit.operators import decisions as DC
 from labelaudit.operators import fold as FO
 from labelaudit.operators.upsert import upsert_valid
-from labelaudit.sources.versioned import VersionedTable
+from labelaudit.sources.tables import batch_tag, read_stream
+from labelaudit.sources.versioned import ConcurrentCommit, VersionedTable
 
 
 class EvaluationStore:
@@ -40,7 +41,7 @@ class EvaluationStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_path = base_path
-        self.table = VersionedTable(spark, f"{self.root}/evaluations", schemas.EVALUATIONS)
+        self.table = VersionedTable(spark, f"{self.root}/evaluations", schemas.EVALUATIONS, "survey_response_id")
         self.log = VersionedTable(spark, f"{self.root}/decision_log", schemas.DECISION_ROWS)
         self.quarantine_path = f"{self.root}/quarantine"
 
@@ -55,77 +56,84 @@ class EvaluationStore:
         return (self.spark.read.schema("decision_id string, response_id string, reason string")
                 .parquet(self.quarantine_path).dropDuplicates(["decision_id"]))
 
-    # Log versions read before a compacted copy of the log is written.
+    # Parts of the log read before they are written as one.
     COMPACT_EVERY = 64
-
-    def _log_start(self) -> int:
-        compactions = [v for v, t in self.log.committed() if t.startswith("compact-")]
-        return compactions[-1] if compactions else 0
+    # Times that a batch starts again because another writer was faster.
+    ATTEMPTS = 5
 
     def decision_log(self) -> DataFrame:
         """Every valid decision applied so far, each decision id once."""
-        return self.log.read_all(since=self._log_start()).dropDuplicates(["decision_id"])
-
-    def _compact_log(self, tag: str) -> None:
-        """Keep reads of the log short: once COMPACT_EVERY versions follow
-        the last compaction, write them as one version and read from there."""
-        start = self._log_start()
-        if len([v for v, _ in self.log.committed() if v >= start]) > self.COMPACT_EVERY:
-            self.log.commit(self.decision_log(), tag=f"compact-{tag or 'batch'}")
+        return self.log.read().dropDuplicates(["decision_id"])
 
     def apply_batch(self, decisions: DataFrame, src: DataFrame, as_of=None, tag: str = "") -> None:
         """Apply one batch of raw decisions; a committed ``tag`` is a no-op."""
-        if tag and tag in self.table.tags():
+        for attempt in range(self.ATTEMPTS):
+            try:
+                return self._apply(decisions, src, as_of, tag)
+            except ConcurrentCommit:
+                if attempt == self.ATTEMPTS - 1:
+                    raise
+
+    def _apply(self, decisions: DataFrame, src: DataFrame, as_of, tag: str) -> None:
+        if self.table.has_tag(tag):
             return
+        version = self.table.current_version()
         base = self.base()
-        staged_path = f"{self.root}/staging/{tag or 'batch'}-{uuid.uuid4().hex[:8]}"
+        staged_path = f"{self.root}/staging/{uuid.uuid4().hex}"
         # Fold the reviews this batch names once; validation, current labels
         # and the model columns of new rows all read this small table, so
         # the source is scanned once per batch.
-        FO.fold_reviews(src, DC.named_reviews(decisions)).write.mode("errorifexists").parquet(
-            f"{staged_path}/folded")
+        FO.fold_reviews(src, DC.named_reviews(decisions)).write.parquet(f"{staged_path}/folded")
         rv = self.spark.read.parquet(f"{staged_path}/folded")
         # Validate once and keep the result.
         (DC.with_decision_reason(decisions, src, base, rv=rv)
          .select(*schemas.DECISION_ROWS.fieldNames(), "_reason")
-         .write.mode("errorifexists").parquet(f"{staged_path}/decisions"))
+         .write.parquet(f"{staged_path}/decisions"))
         staged = self.spark.read.parquet(f"{staged_path}/decisions")
         (staged.where(F.col("_reason").isNotNull())
          .select("decision_id", "response_id", F.col("_reason").alias("reason"))
          .write.mode("append").parquet(self.quarantine_path))
         valid_new = staged.where(F.col("_reason").isNull()).drop("_reason")
-        self.log.commit(valid_new, tag)
-        self._compact_log(tag)
-        affected = valid_new.select("response_id").distinct()
-        log = self.decision_log().join(affected, "response_id", "left_semi")
-        cur = self.current()
-        keep = (cur.where(F.col("survey_response_id").isNotNull())
-                .join(affected.withColumnRenamed("response_id", "survey_response_id"),
-                      "survey_response_id", "left_anti")
-                .unionByName(cur.where(F.col("survey_response_id").isNull())))
-        base_aff = base.join(affected.withColumnRenamed("response_id", "survey_response_id"),
-                             "survey_response_id", "left_semi")
-        redo = upsert_valid(base_aff, src, log, as_of, rv=rv)
-        self.table.commit(keep.unionByName(redo), tag)
+        self.log.append(valid_new, tag)
+        if self.log.n_parts() > self.COMPACT_EVERY:
+            self.log.commit(self.decision_log())
+        affected = (valid_new.where("decision != 'skip'")
+                    .select(F.col("response_id").alias("survey_response_id")).distinct())
+        # The first version takes in the whole starting table.
+        touched = None if version is None else self.table.buckets_of(affected)
+        if touched is None or touched:
+            cur = base if touched is None else self.table.read(version, touched)
+            log = self.decision_log().join(affected.withColumnRenamed("survey_response_id", "response_id"),
+                                           "response_id", "left_semi")
+            base_affected = base.join(affected, "survey_response_id", "left_semi")
+            redo = upsert_valid(base_affected, src, log, as_of, rv=rv)
+            if touched is not None:
+                redo = _with_first_times(redo, cur, base_affected)
+            keep = (cur.where("survey_response_id is not null").join(affected, "survey_response_id", "left_anti")
+                    .unionByName(cur.where("survey_response_id is null")))
+            self.table.commit(keep.unionByName(redo), tag, touched, -1 if version is None else version)
+
+
+def _with_first_times(rows: DataFrame, current: DataFrame, base: DataFrame) -> DataFrame:
+    """``rows`` with the ``created_at`` that reviews added by an earlier batch
+    have in ``current``; rows of the starting table keep theirs anyway."""
+    first = (current.join(base.select("survey_response_id"), "survey_response_id", "left_anti")
+             .groupBy("survey_response_id").agg(F.min("created_at").alias("_first")))
+    return (rows.join(first, "survey_response_id", "left")
+            .withColumn("created_at", F.coalesce("_first", "created_at")).select(*rows.columns))
 
 
 def stream_decisions(spark: SparkSession, decisions_path: str, src: DataFrame,
                      store: EvaluationStore, checkpoint: str,
-                     processing_time: str | None = None, max_files_per_trigger: int | None = None,
-                     file_filter: str | None = None):
-    """Start the decision stream.  Without ``processing_time`` it processes
-    what is available and stops (``availableNow``); with it, it keeps
-    running on that interval.  ``file_filter`` picks files of the folder
-    by name.  Returns the streaming query."""
-    reader = spark.readStream.schema(schemas.DECISION_ROWS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    stream = reader.parquet(decisions_path)
+                     processing_time: str | None = None, max_files_per_trigger: int | None = None):
+    """Start the decision stream over a table (a file or a folder of files).
+    Without ``processing_time`` it processes what is available and stops
+    (``availableNow``); with it, it keeps running on that interval.  Returns the
+    streaming query."""
+    stream = read_stream(spark, decisions_path, schemas.DECISION_ROWS, max_files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        store.apply_batch(df, src, tag=f"b{batch_id}")
+        store.apply_batch(df, src, tag=batch_tag(df, batch_id))
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)

@@ -8,8 +8,9 @@ merges its changes into the state by taking, per key, the latest change
 by (version, kind, values); deletes stay as tombstones so that a late,
 older insert cannot bring a deleted key back.  The merge is commutative
 and idempotent, so the result does not depend on how rows fall into
-micro-batches, on late rows, or on reruns.  Each state version is tagged
-with its batch id; a retried batch is a no-op.
+micro-batches, on late rows, or on reruns.  Only the buckets with
+changed keys are written, and each version is tagged with the stream's id and
+batch; a retried batch is a no-op.
 """
 
 from __future__ import annotations
@@ -20,30 +21,28 @@ from pyspark.sql import functions as F
 from labelaudit import schemas
 from labelaudit.functions.text import non_empty
 from labelaudit.sources.changefeed import change_rows, latest_state
+from labelaudit.sources.tables import batch_tag, read_stream
 from labelaudit.sources.versioned import VersionedTable
 
-STATE_SCHEMA = ("response_id bigint, version bigint, rank int, question_label string, "
-                "question_response string, deleted boolean")
-
-
 class IndexState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, f"{root.rstrip('/')}/state")
+        self.table = VersionedTable(spark, f"{root.rstrip('/')}/state", schemas.INDEX_STATE, "response_id")
 
     def state(self) -> DataFrame:
         if self.table.exists():
             return self.table.read()
-        return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.createDataFrame([], schemas.INDEX_STATE)
 
     def merge_batch(self, feed_rows: DataFrame, tag: str = "") -> None:
-        if tag and tag in self.table.tags():
+        if self.table.has_tag(tag):
             return
-        changes = change_rows(feed_rows).select(
-            "response_id", "version", "rank", "question_label", "question_response", "deleted")
-        merged = latest_state(self.state().unionByName(changes))
-        self.table.commit(merged.select("response_id", "version", "rank", "question_label",
-                                        "question_response", "deleted"), tag)
+        version = self.table.current_version()
+        changes = change_rows(feed_rows).select(*schemas.INDEX_STATE.names)
+        touched = None if version is None else self.table.buckets_of(changes)
+        state = self.state() if version is None else self.table.read(version, touched)
+        merged = latest_state(state.unionByName(changes)).select(*schemas.INDEX_STATE.names)
+        self.table.commit(merged, tag, touched, -1 if version is None else version)
 
     def index_rows(self) -> DataFrame:
         """Existing keys with non-empty text: the rows the index holds."""
@@ -54,20 +53,14 @@ class IndexState:
 
 
 def sync_index(spark: SparkSession, feed_path: str, state: IndexState, checkpoint: str,
-               processing_time: str | None = None, max_files_per_trigger: int | None = None,
-               file_filter: str | None = None):
-    """Start the sync stream: ``availableNow`` (process what is new, then
-    stop) without ``processing_time``, else a fixed-interval trigger.
-    ``file_filter`` picks files of the folder by name."""
-    reader = spark.readStream.schema(schemas.COMMENT_FEED)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    stream = reader.parquet(feed_path)
+               processing_time: str | None = None, max_files_per_trigger: int | None = None):
+    """Start the sync stream over a change feed (a file or a folder of files):
+    ``availableNow`` (process what is new, then stop) without
+    ``processing_time``, else a fixed-interval trigger."""
+    stream = read_stream(spark, feed_path, schemas.COMMENT_FEED, max_files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        state.merge_batch(df, tag=f"b{batch_id}")
+        state.merge_batch(df, tag=batch_tag(df, batch_id))
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)

@@ -43,13 +43,15 @@ def parse_entries(text):
         data = json.loads(text)
     except ValueError:
         return "empty", []
+    if data == {}:
+        return "ok", []
     if not isinstance(data, list):
-        return "empty", []
+        return "rejected", []
     out = []
     try:
         for item in data:
             if not isinstance(item, dict):
-                raise _Empty
+                raise _Reject
             cs = _score(item, "category_sentiment_score")
             ss = _score(item, "subcategory_sentiment_score")
             texts = {}

@@ -156,12 +156,12 @@ def test_upsert_twice_changes_nothing(spark):
     assert a == b
 
 
-def _run_stream(spark, d, root, max_files=None, filt="decisions.parquet", src_dir=None):
+def _run_stream(spark, d, root, max_files=None, source=None):
     from labelaudit.streaming.decisions_stream import stream_decisions
 
     store = EvaluationStore(spark, f"{root}/store", os.path.join(d, "evaluations.parquet"))
-    q = stream_decisions(spark, src_dir or d, read_table(spark, d, "sentiment_rows"), store,
-                         f"{root}/checkpoint", max_files_per_trigger=max_files, file_filter=filt)
+    q = stream_decisions(spark, source or f"{d}/decisions.parquet", read_table(spark, d, "sentiment_rows"), store,
+                         f"{root}/checkpoint", max_files_per_trigger=max_files)
     q.awaitTermination()
     return store
 
@@ -191,13 +191,13 @@ def test_stream_in_many_batches_equals_batch_upsert(spark):
         for f in os.listdir(f"{root}/feed/part{b}"):
             if f.endswith(".parquet"):
                 os.link(f"{root}/feed/part{b}/{f}", f"{feed}/{b}-{f}")
-    store = _run_stream(spark, d, f"{root}/run", max_files=1, filt="*.parquet", src_dir=feed)
+    store = _run_stream(spark, d, f"{root}/run", max_files=1, source=feed)
     assert len(store.table.versions()) >= 4
     batch = UP.upsert_evaluations(read_table(spark, d, "evaluations"), read_table(spark, d, "sentiment_rows"),
                                   dec, AS_OF)
     assert _without_times(store.current()) == _without_times(batch)
     before = _without_times(store.current())
-    store2 = _run_stream(spark, d, f"{root}/run", max_files=1, filt="*.parquet", src_dir=feed)
+    store2 = _run_stream(spark, d, f"{root}/run", max_files=1, source=feed)
     assert _without_times(store2.current()) == before
     q = store.quarantine().collect()
     assert q and all(r["reason"] in ("bad_decision", "unknown_review", "bad_labels") for r in q)

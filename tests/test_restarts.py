@@ -2,15 +2,19 @@
 are no-ops or complete the work, and results do not depend on how input
 falls into micro-batches."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from labelaudit import schemas
+from labelaudit.operators import fold as FO
 from labelaudit.operators import upsert as UP
 from labelaudit.sources import changefeed as CF
 from labelaudit.sources.tables import read_table
-from labelaudit.streaming.decisions_stream import EvaluationStore
+from labelaudit.streaming.decisions_stream import EvaluationStore, stream_decisions
 from labelaudit.streaming.index_sync import IndexState, sync_index
 from tests.oracle import data_dir, duck, duck_rows, spark_rows
 
@@ -30,7 +34,7 @@ def test_batch_retried_after_failure_before_table_commit(spark, monkeypatch):
     real_commit = store.table.commit
     calls = {"n": 0}
 
-    def failing_commit(df, tag="", version=None):
+    def failing_commit(df, *_):
         calls["n"] += 1
         raise RuntimeError("lost the job before the table commit")
 
@@ -67,12 +71,12 @@ def test_index_sync_independent_of_batches_and_reruns(spark):
             if f.endswith(".parquet"):
                 os.link(f"{root}/parts/{g}/{f}", f"{flat}/{g}-{f}")
     state = IndexState(spark, f"{root}/index")
-    q = sync_index(spark, flat, state, f"{root}/checkpoint", max_files_per_trigger=1, file_filter="*.parquet")
+    q = sync_index(spark, flat, state, f"{root}/checkpoint", max_files_per_trigger=1)
     q.awaitTermination()
     assert len(state.table.versions()) >= 6
     want = duck_rows(duck(d), CF.INDEX_SYNC_SQL)
     assert spark_rows(state.index_rows()) == want
-    again = sync_index(spark, flat, state, f"{root}/checkpoint", file_filter="*.parquet")
+    again = sync_index(spark, flat, state, f"{root}/checkpoint")
     again.awaitTermination()
     assert spark_rows(state.index_rows()) == want
 
@@ -88,7 +92,51 @@ def test_decision_log_compaction_keeps_every_decision(spark):
     part = F.pmod(F.xxhash64("decision_id"), F.lit(5))
     for b in range(5):
         store.apply_batch(dec.where(part == b), src, as_of=AS_OF, tag=f"b{b}")
-    assert any(t.startswith("compact-") for _, t in store.log.committed())
+    assert store.log.n_parts() <= 2
     want = UP.upsert_evaluations(read_table(spark, d, "evaluations"), src, dec, AS_OF)
     assert _rows_without_times(store.current()) == _rows_without_times(want)
     assert store.decision_log().count() == store.decision_log().select("decision_id").distinct().count()
+
+
+def test_streams_read_tables_stored_as_folders_and_miss_no_checkpoint(spark, tmp_path):
+    """The decisions table as a folder of files, streamed in two halves by two
+    streams with checkpoints of their own; a table that is not there is an error."""
+    d, src = data_dir("odd"), read_table(spark, data_dir("odd"), "sentiment_rows")
+    dec = read_table(spark, d, "decisions")
+    half = F.pmod(F.xxhash64("decision_id"), F.lit(2))
+    store = EvaluationStore(spark, f"{tmp_path}/store", f"{d}/evaluations.parquet")
+    for i in range(2):
+        dec.where(half == i).repartition(3).write.parquet(f"{tmp_path}/half{i}.parquet")
+        stream_decisions(spark, f"{tmp_path}/half{i}.parquet", src, store, f"{tmp_path}/checkpoint{i}").awaitTermination()
+    want = UP.upsert_evaluations(read_table(spark, d, "evaluations"), src, dec, AS_OF)
+    assert _rows_without_times(store.current()) == _rows_without_times(want)
+    feed = read_table(spark, d, "comment_feed")
+    state = IndexState(spark, f"{tmp_path}/index")
+    for i in range(2):
+        feed.where(F.pmod(F.xxhash64("response_id"), F.lit(2)) == i).repartition(3).write.parquet(f"{tmp_path}/feed{i}")
+        sync_index(spark, f"{tmp_path}/feed{i}", state, f"{tmp_path}/sync{i}").awaitTermination()
+    assert spark_rows(state.index_rows()) == duck_rows(duck(d), CF.INDEX_SYNC_SQL)
+    with pytest.raises(FileNotFoundError):
+        sync_index(spark, f"{tmp_path}/missing.parquet", state, f"{tmp_path}/sync2")
+
+
+def test_later_batches_keep_first_times_and_skips_change_nothing(spark, tmp_path):
+    d, src = data_dir("odd"), read_table(spark, data_dir("odd"), "sentiment_rows")
+    ev = read_table(spark, d, "evaluations")
+    new = (FO.fold_reviews(src).join(ev, F.col("response_id") == F.col("survey_response_id"), "left_anti")
+           .select("response_id").first()[0])
+
+    def decide(i, decision, labels=None):
+        return spark.createDataFrame([(f"made-up-{i}", new, decision, labels, 0, dt.datetime(2025, 1, 1 + i))],
+                                     schemas.DECISION_ROWS)
+
+    store = EvaluationStore(spark, f"{tmp_path}/store", f"{d}/evaluations.parquet")
+    own = F.col("survey_response_id") == new
+    store.apply_batch(decide(0, "accept"), src, "2025-02-01 00:00:00", "a")
+    first = store.current().where(own).first()
+    store.apply_batch(decide(1, "skip"), src, "2025-02-02 00:00:00", "b")
+    assert store.current().where(own).first() == first
+    store.apply_batch(decide(2, "override", '{"profane": true}'), src, "2025-02-03 00:00:00", "c")
+    last = store.current().where(own).first()
+    assert last["created_at"] == first["created_at"] and last["updated_at"] > first["updated_at"]
+    assert last["human_eval_profane"] is True and store.current().count() == ev.count() + 1

@@ -2,13 +2,15 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from labelaudit import schemas
 from labelaudit.__main__ import job_names, main
 from labelaudit.operators import review_view as RV
 from labelaudit.sources.tables import read_table, related_table_names, require_columns
-from labelaudit.sources.versioned import VersionedTable
+from labelaudit.sources.versioned import ConcurrentCommit, VersionedTable
 from tests.oracle import data_dir
 
 
@@ -28,7 +30,35 @@ def test_commit_tags_make_retries_no_ops(spark):
     assert t.commit(df.withColumn("v", F.lit("c")), tag="b2") == 1
     assert [r["v"] for r in t.read().collect()] == ["c"]
     assert [r["v"] for r in t.read(0).collect()] == ["a"]
-    assert sorted(r["v"] for r in t.read_all().collect()) == ["a", "c"]
+    assert t.commit(df, tag="b_1/x") == 2 and t.commit(df, tag="b_1/x") == 2
+    assert t.append(df.withColumn("v", F.lit("d"))) == 3
+    assert sorted(r["v"] for r in t.read().collect()) == ["a", "d"]
+
+
+def test_only_one_of_two_writers_commits_a_version(spark):
+    root = tempfile.mkdtemp(prefix="vt-test-") + "/t"
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    one, two = VersionedTable(spark, root), VersionedTable(spark, root)
+    one.commit(df)
+    assert one.commit(df, after=0) == 1
+    with pytest.raises(ConcurrentCommit):
+        two.commit(df, after=0)
+    with pytest.raises(ConcurrentCommit):
+        two._claim(1, {})
+
+
+def test_replaced_buckets_leave_the_others_in_place(spark):
+    schema = StructType([StructField("k", IntegerType()), StructField("v", StringType())])
+    t = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-test-") + "/t", schema, "k", buckets=4, keep_versions=1)
+    t.commit(spark.createDataFrame([(i, "old") for i in range(40)] + [(None, "old")], schema))
+    first = t._newest()["parts"]
+    changed = t.buckets_of(spark.createDataFrame([(7,)], "k int"))
+    new = t.read(buckets=changed).withColumn("v", F.lit("new"))
+    t.commit(new, replaced=changed)
+    rows = t.read().collect()
+    assert len(rows) == 41 and any(r["k"] == 7 and r["v"] == "new" for r in rows)
+    same = {b for b, p in t._newest()["parts"].items() if first[b] == p}
+    assert len(changed) == 1 and same == set(first) - {str(changed[0])}
 
 
 def test_related_names_and_required_columns(spark):
@@ -76,3 +106,19 @@ def test_rank_within_matches_row_number_with_a_hot_group(spark):
     w = Window.partitionBy("grp").orderBy(*order)
     want = {(r["grp"], r["rid"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_rank_within_keeps_every_row_of_a_large_table(spark):
+    """400,000 rows made up for the test, half of them in one group, with
+    another column: far more than are sampled for range boundaries."""
+    from pyspark.sql import Window
+
+    from labelaudit.functions.once import rank_within
+
+    df = spark.range(0, 400_000, 1, 8).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("g"), F.col("id") % 1000)).alias("grp"),
+        (F.xxhash64("id") % 1000 / 1000).alias("score"), F.col("id").alias("rid"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    order = [F.col("score").desc(), F.col("rid").asc()]
+    want = df.select("grp", "rid", F.row_number().over(Window.partitionBy("grp").orderBy(*order)).alias("rank"))
+    got = rank_within(df, "grp", order).select("grp", "rid", "rank")
+    assert got.count() == 400_000 and got.exceptAll(want).count() == 0
