@@ -78,12 +78,21 @@ def is_relevancy_label(c: Column) -> Column:
     return in_set(c, schemas.RELEVANCY_LABELS)
 
 
+def tenths(x: Column) -> Column:
+    """A number of at least 0 in whole tenths.  Its exact binary value is rounded,
+    halves up, so 0.25 gives 3 and 0.35 (stored slightly below) gives 3 too."""
+    near = F.floor(x * 10 + 0.5)
+
+    def reaches(k: Column) -> Column:
+        # The sign of 20x - (2k - 1); near zero, each of these steps is exact.
+        return (x * 16 - (k * 2 - 1)) + x * 4 >= 0
+
+    return F.when(reaches(near + 1), near + 1).when(reaches(near), near).otherwise(near - 1)
+
+
 def signed_one_decimal(score: Column) -> Column:
     """'(+0.7)', '(-0.3)' or '(0.0)' as the dashboard prints a score;
     null stays null."""
-    sign = (F.when(score > 0, F.lit("+")).when(score < 0, F.lit("-"))
-            .otherwise(F.lit("")))
-    return (F.when(score.isNull(), F.lit(None).cast("string"))
-            .otherwise(F.concat(F.lit("("), sign,
-                                F.format_string("%.1f", F.abs(score)),
-                                F.lit(")"))))
+    sign = F.when(score > 0, F.lit("+")).when(score < 0, F.lit("-")).otherwise(F.lit(""))
+    n = tenths(F.abs(score))
+    return F.concat(F.lit("("), sign, F.floor(n / 10).cast("string"), F.lit("."), (n % 10).cast("string"), F.lit(")"))

@@ -23,7 +23,7 @@ def with_columns_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
 
 
 def rank_within(df: DataFrame, group: str, order: list, n_parts: int | None = None,
-                name: str = "rank") -> DataFrame:
+                name: str = "rank", wide: bool = False) -> DataFrame:
     """``row_number() over (partition by group order by order)`` that stays
     balanced when one group holds a large share of the rows.
 
@@ -40,6 +40,8 @@ def rank_within(df: DataFrame, group: str, order: list, n_parts: int | None = No
     sizes = r.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, [group, "_pid"])
-            .withColumn(name, (F.col("_local") + F.col("_off")).cast("int"))
-            .drop("_pid", "_local", "_off"))
+    offsets = offsets.withColumnsRenamed({group: "_group", "_pid": "_piece"})
+    same = (F.col("_pid") == F.col("_piece")) & F.col(group).eqNullSafe(F.col("_group"))
+    return (local.join(offsets, same)
+            .withColumn(name, (F.col("_local") + F.col("_off")).cast("bigint" if wide else "int"))
+            .drop("_pid", "_local", "_off", "_group", "_piece"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from labelaudit import schemas
 from labelaudit.functions.labels import step_clamp
 from labelaudit.operators import fold as FO
+from labelaudit.operators.quality import aspect_value
 
 
 def _latest_category_scores(edits: DataFrame) -> DataFrame:
@@ -27,16 +28,15 @@ def _latest_category_scores(edits: DataFrame) -> DataFrame:
 
 
 def set_category_score(edits: DataFrame, rv: DataFrame) -> DataFrame:
-    """Entries changed by the latest category-score edit of their review
-    and category: both scores become the edit's score."""
+    """Entries changed by the latest category-score edit of their review and
+    category: the category score becomes the edit's, the other stays."""
     s = _latest_category_scores(edits)
     x = FO.explode_entries(rv).select("response_id", "position", "entry",
                                       F.col("entry.category").alias("category"))
     j = x.join(s, ["response_id", "category"])
     return j.select("response_id", "position", "category",
                     F.col("entry.subcategory").alias("subcategory"),
-                    F.col("score").alias("category_sentiment_score"),
-                    F.col("score").alias("subcategory_sentiment_score"))
+                    F.col("score").alias("category_sentiment_score"), "entry.subcategory_sentiment_score")
 
 
 def score_clamp(edits: DataFrame) -> DataFrame:
@@ -125,6 +125,49 @@ def replay_edits(edits: DataFrame, rv: DataFrame, taxonomy: DataFrame) -> DataFr
                        F.size(out["entries"]).alias("n_entries"))
 
 
+def _move(acc, x):
+    """One slider edit on (value, refused)."""
+    v, action = acc["value"], x["action"]
+
+    def stepped(by):
+        return F.floor((v + by) * 10 + 0.5) / 10
+
+    applies = (F.when(action.isin("enable", "disable"), F.lit(True))
+               .when(action == "increase", v < 1)
+               .when(action == "decrease", v > -1)
+               .when(action == "enter", v.isNotNull() & x["value"].between(-1.0, 1.0)))
+    applies = F.coalesce(applies, F.lit(False))
+    value = (F.when(action == "enable", F.coalesce(v, F.lit(0.0)))
+             .when(action == "increase", F.least(stepped(0.1), F.lit(1.0)))
+             .when(action == "decrease", F.greatest(stepped(-0.1), F.lit(-1.0)))
+             .when(action == "enter", x["value"]))
+    return F.struct(F.when(applies, value).otherwise(v).alias("value"),
+                    (acc["refused"] + F.when(applies, 0).otherwise(1)).cast("bigint").alias("refused"))
+
+
+def replay_aspect_edits(edits: DataFrame, comments: DataFrame) -> DataFrame:
+    """Value of every edited aspect before and after its edits, in the order
+    (edited_at, edit_id), with the number of edits and of those refused.
+
+    Sliders move in steps of 0.1 within [-1, 1]; what would leave that range,
+    needs a value where none is set, or is unknown is refused and changes
+    nothing.  The start is the stored value, if all rows of the review agree."""
+    log = (edits.where(F.col("response_id").isNotNull() & F.col("aspect").isin(list(schemas.ASPECTS)))
+           .groupBy("response_id", "aspect")
+           .agg(F.array_sort(F.collect_list(F.struct("edited_at", "edit_id", "action", "value"))).alias("log")))
+    values = comments.select(F.col("response_id").cast("string").alias("response_id"),
+                             *[aspect_value(F.col(f"aspect_{a}")).alias(a) for a in schemas.ASPECTS])
+    agreed = [F.when((F.min(a) == F.max(a)) & (F.count(a) == F.count(F.lit(1))), F.min(a)).alias(a)
+              for a in schemas.ASPECTS]
+    start = (values.join(log.select("response_id").distinct(), "response_id", "left_semi")
+             .groupBy("response_id").agg(*agreed)
+             .unpivot("response_id", list(schemas.ASPECTS), "aspect", "start_value"))
+    moved = F.aggregate("log", F.struct(F.col("start_value").alias("value"), F.lit(0).cast("bigint").alias("refused")), _move)
+    return (log.join(start, ["response_id", "aspect"], "left").withColumn("end", moved)
+            .select("response_id", "aspect", "start_value", F.col("end.value").alias("end_value"),
+                    F.size("log").cast("bigint").alias("edits"), "end.refused"))
+
+
 # Reference SQL (DuckDB) of the edit jobs.
 SCORE_CLAMP_SQL = """
 SELECT edit_id, score BETWEEN -1 AND 1 AS in_range, round(least(greatest(score, -1.0), 1.0), 1) AS clamped
@@ -139,6 +182,6 @@ entries AS (
   SELECT response_id, unnest(category_sentiments) AS e,
          generate_subscripts(category_sentiments, 1) AS position FROM folded)
 SELECT x.response_id, CAST(x.position AS INT) AS position, x.e.category AS category,
-  x.e.subcategory AS subcategory, l.score AS category_sentiment_score, l.score AS subcategory_sentiment_score
+  x.e.subcategory AS subcategory, l.score AS category_sentiment_score, x.e.subcategory_sentiment_score
 FROM entries x JOIN latest l ON l.response_id = x.response_id AND l.category = x.e.category
 """

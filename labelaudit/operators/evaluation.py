@@ -3,12 +3,16 @@ review, and per-evaluation checks."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelaudit import schemas
 from labelaudit.functions import entries as E
 from labelaudit.functions import labels as LB
 from labelaudit.operators import fold as FO
+from labelaudit.operators.recommend import active
 from labelaudit.sources.tables import completed_rows
 
 
@@ -186,6 +190,39 @@ def category_json_parse(ev: DataFrame) -> DataFrame:
         p["entries"].alias("entries"))
 
 
+RECORD_COLUMNS = ("response_id", "question_label", "question_response", "profane", "irrelevant", "rewritten_comment",
+                  "overall_sentiment_label", "overall_sentiment_score", "store_key", "visit_datetime", "category_sentiments")
+
+
+def review_records(src: DataFrame, ev: DataFrame, rec: DataFrame, status: str | None = None) -> DataFrame:
+    """Full review records behind the status tabs (of all, or of ``status``):
+    ``random_sample`` has the reviews without an evaluation, ``recommended`` those
+    actively recommended, and ``completed`` the latest evaluation of each review."""
+    if status is not None and status not in schemas.REVIEW_STATUSES:
+        raise ValueError(f"status must be one of {schemas.REVIEW_STATUSES}, not {status!r}")
+    folded = (FO.fold_reviews(src).withColumn("irrelevant", LB.is_irrelevant(F.col("response_relevancy")))
+              .select(*RECORD_COLUMNS))
+    evaluated = ev.select(F.col("survey_response_id").alias("response_id")).where("response_id is not null")
+    recommended = active(rec).select(F.col("recommended_review_id").alias("response_id"))
+    current = E.with_parsed_entries(evaluations_current(ev), "human_eval_category_sentiments", "_p")
+    completed = current.where((F.col("_p.status") != E.REJECTED) & F.col("question_label").isNotNull()
+                              & F.col("question_response").isNotNull())
+    by_status = {
+        "random_sample": folded.join(evaluated, "response_id", "left_anti"),
+        "recommended": folded.join(recommended, "response_id", "left_semi"),
+        "completed": completed.select(
+            F.col("survey_response_id").alias("response_id"), "question_label", "question_response",
+            F.coalesce("human_eval_profane", F.lit(False)).alias("profane"),
+            F.coalesce("human_eval_irrelevant", F.lit(False)).alias("irrelevant"),
+            F.col("human_eval_rewritten_comment").alias("rewritten_comment"),
+            F.col("human_eval_overall_sentiment_label").alias("overall_sentiment_label"),
+            F.col("human_eval_overall_sentiment_score").alias("overall_sentiment_score"),
+            "store_key", "visit_datetime", F.col("_p.entries").alias("category_sentiments")),
+    }
+    chosen = [df.select(F.lit(s).alias("status"), *RECORD_COLUMNS) for s, df in by_status.items() if status in (None, s)]
+    return reduce(DataFrame.unionByName, chosen)
+
+
 # Reference SQL (DuckDB) of the evaluation jobs.
 EVALUATIONS_CURRENT_SQL = """
 SELECT DISTINCT ON (survey_response_id) * FROM evaluations WHERE survey_response_id IS NOT NULL

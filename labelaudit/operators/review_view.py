@@ -51,7 +51,7 @@ def top_sentiment(rv: DataFrame) -> DataFrame:
         "response_id", "summary_name", "summary_score",
         LB.signed_one_decimal(F.col("summary_score")).alias("score_text"),
         LB.band(F.col("summary_score")).alias("band"),
-        F.when(k > 0, F.concat(F.lit("+"), k.cast("string"), F.lit(" more categories")))
+        F.when((k > 0) & ~F.col("_irrelevant"), F.concat(F.lit("+"), k.cast("string"), F.lit(" more categories")))
          .alias("more_text"))
 
 
@@ -221,10 +221,12 @@ TOP_SENTIMENT_SQL = "WITH " + FO.FOLDED_CTE + ", " + _ENTRIES + ", " + _TOP + ""
 SELECT response_id, summary_name, summary_score,
   CASE WHEN summary_score IS NULL THEN NULL
        ELSE '(' || CASE WHEN summary_score > 0 THEN '+' WHEN summary_score < 0 THEN '-' ELSE '' END
-            || printf('%.1f', abs(summary_score)) || ')' END AS score_text,
+            || (tenths // 10) || '.' || (tenths % 10) || ')' END AS score_text,
   CASE WHEN summary_score IS NULL THEN NULL WHEN summary_score > 0.5 THEN 'positive'
        WHEN summary_score < -0.5 THEN 'negative' ELSE 'neutral' END AS band,
-  CASE WHEN n_entries - 1 > 0 THEN '+' || (n_entries - 1) || ' more categories' END AS more_text
+  CASE WHEN n_entries - 1 > 0 AND summary_name <> 'Irrelevant' THEN '+' || (n_entries - 1) || ' more categories' END AS more_text
+FROM (SELECT *, near - CAST((16 * abs(summary_score) - (2 * near - 1)) + 4 * abs(summary_score) < 0 AS INT) AS tenths
+FROM (SELECT *, CAST(floor(abs(summary_score) * 10 + 0.5) AS BIGINT) AS near
 FROM (
   SELECT f.response_id, f.n_entries,
     CASE WHEN lower(f.response_relevancy) LIKE '%irrelevant%' OR lower(f.response_relevancy) LIKE '%nonsense%'
@@ -233,7 +235,7 @@ FROM (
          ELSE t.top.category || ' → ' || t.top.subcategory END AS summary_name,
     CASE WHEN lower(f.response_relevancy) LIKE '%irrelevant%' OR lower(f.response_relevancy) LIKE '%nonsense%'
            THEN NULL ELSE t.top.subcategory_sentiment_score END AS summary_score
-  FROM folded f LEFT JOIN top t USING (response_id))
+  FROM folded f LEFT JOIN top t USING (response_id))))
 """
 
 REVIEW_STATUS_SQL = _over_folded("""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelaudit.functions.once import rank_within
+
 
 def source_ids(src: DataFrame) -> DataFrame:
     """Distinct non-null review ids of the flattened source."""
@@ -60,6 +62,26 @@ def random_sample(src: DataFrame, ev: DataFrame, n: int = 20, offset: int = 0,
     return ordered.limit(n).select("response_id")
 
 
+def queue_refresh(src: DataFrame, ev: DataFrame, finished: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
+    """The whole review queue in :func:`random_sample`'s order, before and after
+    people finish the reviews in ``finished`` (response_id): positions from 1
+    and pages of ``n``, null after for a finished review.  The others keep their
+    order and close the gaps, so no review moves to a later page."""
+    done = finished.select("response_id").distinct().withColumn("finished", F.lit(True))
+    queue = (unvalidated_reviews(src, ev).join(done, "response_id", "left")
+             .select(F.lit(0).alias("queue"), "response_id", F.coalesce("finished", F.lit(False)).alias("finished"),
+                     sample_key(F.col("response_id"), seed).alias("drawn")))
+    before = rank_within(queue, "queue", [F.col("drawn"), F.col("response_id")], name="position_before", wide=True)
+    left = rank_within(before.where("not finished"), "queue", [F.col("position_before")], name="position_after", wide=True)
+    both = left.unionByName(before.where("finished"), allowMissingColumns=True)
+
+    def page(position):
+        return F.ceil(F.col(position) / n).cast("bigint")
+
+    return both.select("response_id", "finished", "position_before", page("position_before").alias("page_before"),
+                       "position_after", page("position_after").alias("page_after"))
+
+
 def sample_rows(src: DataFrame, sample: DataFrame) -> DataFrame:
     """All flattened rows of the sampled ids (repeats included), renamed to
     the sixteen review columns and ordered by id, category, subcategory."""
@@ -105,3 +127,13 @@ FROM sentiment_rows WHERE survey_response_id IN (""" + RANDOM_SAMPLE_SQL + """)
 
 DISTINCT_REVIEWS_SQL = ("SELECT DISTINCT survey_response_id AS response_id FROM sentiment_rows "
                         "WHERE survey_response_id IS NOT NULL")
+
+# Every decided review of the queue is finished (the decisions are valid ones, not skips).
+QUEUE_REFRESH_SQL = """
+SELECT response_id, finished, position_before, CAST(ceil(position_before / 20) AS BIGINT) AS page_before,
+  position_after, CAST(ceil(position_after / 20) AS BIGINT) AS page_after
+FROM (SELECT *, CASE WHEN NOT finished THEN row_number() OVER (PARTITION BY finished ORDER BY position_before) END AS position_after
+      FROM (SELECT response_id, response_id IN (SELECT response_id FROM finished) AS finished,
+                   row_number() OVER (ORDER BY md5(response_id || '|42'), response_id) AS position_before
+            FROM (""" + UNVALIDATED_REVIEWS_SQL + """)))
+"""

@@ -15,6 +15,7 @@ from labelaudit.operators import fold as FO
 from labelaudit.operators import metrics as ME
 from labelaudit.operators import quality as QU
 from labelaudit.operators import recommend as RC
+from labelaudit.operators import reports as RP
 from labelaudit.operators import review_view as RV
 from labelaudit.operators import sampling as SA
 from labelaudit.operators import similarity as SI
@@ -94,4 +95,5 @@ def by_job() -> dict[str, str]:
         "total_reviews": ME.TOTAL_REVIEWS_SQL,
         "completed_total": ME.COMPLETED_TOTAL_SQL,
         "legacy_aspect_columns": UP.LEGACY_ASPECT_COLUMNS_SQL,
+        "conflicting_labels": RP.CONFLICTING_LABELS_SQL,
     }

@@ -652,3 +652,78 @@ def legacy_aspect_columns(spark, tables_dir):
     from labelaudit.operators.upsert import legacy_aspect_rows
 
     return legacy_aspect_rows(_folded(spark, tables_dir))
+
+
+# ---- review records, history and reports -------------------------------------
+
+def review_records(spark, tables_dir):
+    """Full review records behind every status tab."""
+    return EV.review_records(*(_t(spark, tables_dir, t) for t in ("sentiment_rows", "evaluations", "recommendations")))
+
+
+def review_queue_refresh(spark, tables_dir, n: int = PAGE_SIZE, seed: int = DEFAULT_SEED):
+    """Every queued review's place and page before and after people finish part of the queue."""
+    from labelaudit.operators import decisions as DC
+
+    d, src, ev = _decision_inputs(spark, tables_dir)
+    finished = DC.valid_decisions(d, src, ev).where("decision != 'skip'")
+    return SA.queue_refresh(src, ev, finished, n, seed)
+
+
+def decision_audit_log(spark, tables_dir):
+    """Each applied decision with its review's labels before and after it."""
+    from labelaudit.operators import decisions as DC
+    from labelaudit.operators.history import decision_audit_log as log
+
+    d, src, ev = _decision_inputs(spark, tables_dir)
+    return log(DC.valid_decisions(d, src, ev), EV.review_state(src, ev, DC.named_reviews(d)))
+
+
+def replay_aspect_edits(spark, tables_dir):
+    """Aspect values of each review after replaying its slider edits."""
+    from labelaudit.operators import edits as ED
+
+    return ED.replay_aspect_edits(_t(spark, tables_dir, "aspect_edits"), _t(spark, tables_dir, "aspect_comments"))
+
+
+def category_scores_by_store(spark, tables_dir):
+    """Corrected category scores per store and month, beside the model's."""
+    from labelaudit.operators import reports as RP
+
+    return RP.category_scores_by_store(_t(spark, tables_dir, "sentiment_rows"), _t(spark, tables_dir, "evaluations"))
+
+
+def conflicting_labels(spark, tables_dir):
+    """Reviews with the same comment but different labels."""
+    from labelaudit.operators import reports as RP
+
+    return RP.conflicting_labels(_t(spark, tables_dir, "sentiment_rows"))
+
+
+def reviewer_corrections_by_category(spark, tables_dir):
+    """Monthly counts of entries that people added, removed or rescored."""
+    from labelaudit.operators import reports as RP
+
+    return RP.corrections_by_category(_t(spark, tables_dir, "evaluations"))
+
+
+def reviewer_report(spark, tables_dir):
+    """Decisions, corrections, agreement and speed of every reviewer."""
+    from labelaudit.operators import decisions as DC
+    from labelaudit.operators import reports as RP
+
+    return RP.reviewer_report(DC.valid_decisions(*_decision_inputs(spark, tables_dir)), apply_decisions(spark, tables_dir),
+                              _t(spark, tables_dir, "review_views"))
+
+
+def search_by_text(spark, tables_dir, k: int = 10):
+    """The stored comments most similar to each requested text.  The text index
+    is written once and can be searched again."""
+    from labelaudit.operators import search as SE
+
+    comments = SE.indexed_comments(_t(spark, tables_dir, "aspect_comments"))
+    stored, out = [], new_run_dir(spark, "text_index")
+    for name, table in zip(("weights", "worth"), SE.text_index(comments)):
+        table.write.parquet(f"{out}/{name}")
+        stored.append(spark.read.parquet(f"{out}/{name}"))
+    return SE.search(_t(spark, tables_dir, "search_requests"), comments, *stored, k)

@@ -74,7 +74,7 @@ def _expected_upsert(con):
             continue
         rid = dec["response_id"]
         state = final.get(rid) or states[rid]
-        final[rid] = apply_one(dec, state)
+        final[rid] = apply_one(dec, state | {k: bool(state[k]) for k in ("profane", "irrelevant")})
         written.add(rid)
     return final, fold
 
