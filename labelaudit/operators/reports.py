@@ -101,7 +101,7 @@ def reviewer_report(valid: DataFrame, applied: DataFrame, views: DataFrame) -> D
 
 # Reference SQL (DuckDB) of the reports that SQL can state.
 CONFLICTING_LABELS_SQL = "WITH " + FO.FOLDED_CTE + """,
-c AS (SELECT response_id, trim(regexp_replace(lower(question_response), '\\s+', ' ', 'g')) AS comment,
+c AS (SELECT response_id, trim(regexp_replace(lower(question_response), '""" + WHITESPACE_CLASS + """+', ' ', 'g')) AS comment,
         lower(response_relevancy) LIKE '%irrelevant%' OR lower(response_relevancy) LIKE '%nonsense%' AS is_irrelevant,
         overall_sentiment_score FROM folded),
 g AS (SELECT comment, count(*) AS copies, count_if(is_irrelevant) AS irrelevant_copies,
