@@ -15,19 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelaudit.llm import bpe, language, mixing, private, simhash
+from labelaudit.llm.batches import small_batches, text_table
 from labelaudit.session import new_run_dir
-from labelaudit.sources.tables import table_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def documents(docs: DataFrame) -> DataFrame:
+    """The columns of documents; texts go to Python in small batches."""
+    small_batches(docs.sparkSession)
+    return docs.select(*COLUMNS)
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; a missing ``lang`` is filled in.
     Null texts and texts without a letter go.  Where no document has a ``lang``
     to learn from, all texts with a letter stay."""
+    docs = documents(docs)
     prototypes = language.learn(docs.select("text", "lang"))
     if not prototypes:
-        return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(*COLUMNS, language.language(F.col("text"), prototypes).alias("found"))
     return (found.where(F.col("found.lang") != language.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "found.lang")).select(*COLUMNS))
@@ -36,6 +43,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, once.
     Documents without an id stay, once for each text."""
+    docs = documents(docs)
     groups = simhash.near_duplicates(docs)
     copies = groups.where("id != component").select(F.col("id").alias("doc_id")).distinct()
     unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
@@ -45,7 +53,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = docs.select(*COLUMNS, private.private_spans(F.col("text")).alias("spans"))
+    found = documents(docs).select(*COLUMNS, private.private_spans(F.col("text")).alias("spans"))
     clean = found.withColumn("text", private.masked(F.col("text"), F.col("spans")))
     return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
@@ -53,13 +61,13 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix of all sources: a row for each part of a document that it takes,
     as often as it takes it.  Blank texts have nothing to give."""
-    parts = mixing.mixed_documents(docs.select(*COLUMNS))
+    parts = mixing.mixed_documents(documents(docs))
     return parts.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids) for every part of a document."""
-    return bpe.encode(docs).select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids")
+    return bpe.encode(documents(docs)).select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [
@@ -74,7 +82,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``; each stage's table stays in
     a new folder below the shared one."""
-    docs, folder = spark.read.parquet(table_path(tables_dir, "documents")), new_run_dir(spark, "corpus")
+    docs, folder = text_table(spark, tables_dir, "documents"), new_run_dir(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}-{name.replace(' ', '-')}"
         stage(spark, docs, tables_dir).write.parquet(path)

@@ -1,16 +1,33 @@
-"""Small pieces of Arrow batches, for memory that does not follow text length."""
+"""Small Arrow batches, so that Python workers need little memory for long texts."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from labelaudit.sources.tables import table_path
 
 ROWS = 1_000
+SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From here on, the session hands at most ``ROWS`` rows at a time to Python;
+    its default of 10,000 suits short rows."""
+    if not 0 < int(spark.conf.get(SETTING)) <= ROWS:
+        spark.conf.set(SETTING, ROWS)
+
+
+def text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of long texts, read in small batches."""
+    small_batches(spark)
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
-def pieces(batches: Iterator[pa.Array], rows: int = ROWS) -> Iterator[pa.Array]:
-    """The same values in batches of at most ``rows``; an empty batch stays."""
+def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in batches of at most ``ROWS``; an empty batch stays."""
     for batch in batches:
-        for at in range(0, len(batch) or 1, rows):
-            yield batch.slice(at, rows)
+        for at in range(0, len(batch) or 1, ROWS):
+            yield batch.slice(at, ROWS)

@@ -22,8 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelaudit.llm.batches import pieces
-from labelaudit.sources.tables import table_path
+from labelaudit.llm.batches import pieces, text_table
 
 # How a text is split into pre-tokens, which are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,7 +137,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens, digest of the ids and digest of the decoded bytes of every document."""
-    ids = encode(spark.read.parquet(table_path(tables_dir, "documents")))
+    ids = encode(text_table(spark, tables_dir, "documents"))
     ranks = Path(default_ranks()).read_bytes()
     return ids.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -1,19 +1,11 @@
-"""Connected components of a distributed edge list, and the checkpoints
-that keep long jobs short to recompute."""
+"""Connected components of a distributed edge list."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelaudit.session import shared_dir
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the folder all executors share, so
-    that a lost executor costs no recomputation of what came before."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+from labelaudit.session import checkpointed
 
 
 def _state(edges: DataFrame) -> tuple:

@@ -19,8 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelaudit.llm.batches import pieces
-from labelaudit.sources.tables import table_path
+from labelaudit.llm.batches import pieces, text_table
 
 DIM = 1_024
 NGRAM = 3
@@ -117,8 +116,8 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        towards = np.array(list(prototypes.values()), np.float32).reshape(len(prototypes), -1).T
-        letters = Letters(len(towards) or 1)
+        towards = np.stack([*prototypes.values()], axis=1).astype(np.float32) if prototypes else np.empty((1, 0))
+        letters = Letters(len(towards))
         for batch in pieces(batches):
             best, score = np.full(len(batch), len(prototypes)), np.zeros(len(batch))
             for lo in range(0, len(batch) if prototypes else 0, BLOCK):
@@ -136,7 +135,7 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document.  A quarter of the documents, by a
     hash of the id, is held out from learning."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    docs = text_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     prototypes = learn(docs.where(~held_out).select("text", "lang"))
     found = docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), prototypes).alias("found"))

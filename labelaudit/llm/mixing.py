@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelaudit.llm.graphs import checkpointed
-from labelaudit.sources.tables import table_path
+from labelaudit.llm.batches import text_table
+from labelaudit.session import checkpointed
 
 BLOCK = 2_048  # words
 SHARD = 1 << 22  # words of an output shard, about
@@ -180,7 +180,7 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, block: int = BLOCK, shard:
 
 def document_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    docs = text_table(spark, tables_dir, "documents")
     rows = checkpointed(docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")))
     names, sizes, wanted = source_plan(rows)
     rows = checkpointed(with_start(rows.select("id", "size", numbered(F.col("source"), names).alias("s"))))

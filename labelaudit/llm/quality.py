@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelaudit.llm.batches import pieces
+from labelaudit.llm.batches import pieces, text_table
 from labelaudit.sources.tables import table_path
 
 # The model is fitted to at most so many labelled texts, drawn by a hash of their ids.
@@ -156,7 +156,7 @@ def quality(text: Column, weights) -> Column:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document.  A fifth of the documents, by a hash of
     the id, is held out from learning."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    docs = text_table(spark, tables_dir, "documents")
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
 
     def held_out(of: DataFrame) -> Column:

@@ -25,9 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelaudit.llm.batches import pieces
-from labelaudit.llm.graphs import checkpointed, components
-from labelaudit.sources.tables import table_path
+from labelaudit.llm.batches import pieces, text_table
+from labelaudit.llm.graphs import components
+from labelaudit.session import checkpointed
 
 SEED = 42
 
@@ -114,6 +114,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    found = near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")))
+    found = near_duplicates(text_table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))

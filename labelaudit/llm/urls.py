@@ -126,10 +126,12 @@ def calibrated(tested: DataFrame) -> float:
     table = tested.groupBy(bins, "verdict").count().toPandas().pivot_table("count", "bin", "verdict", "sum", 0)
     if not set(SIDES) <= set(table.columns):
         return float("-inf")
-    allow, block = (table.sort_index()[side] / table[side].sum() for side in SIDES)
-    errors = allow.cumsum().shift(fill_value=0) + 1 - block.cumsum().shift(fill_value=0)
-    best = errors.index[errors.to_numpy() <= errors.min() + 1e-12]
-    return (float(best[len(best) // 2]) - 0.5) * STEP
+    table = table.sort_index()
+    allow, block = (table[side].to_numpy() / table[side].sum() for side in SIDES)
+    errors = np.cumsum(allow) - allow + 1 - (np.cumsum(block) - block)  # of a threshold just below each bin
+    best = np.flatnonzero(errors <= errors.min() + 1e-12)
+    at = best[len(best) // 2]
+    return float(table.index[max(at - 1, 0)] + table.index[at]) / 2 * STEP  # halfway to the next lower score
 
 
 def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules=RULES) -> DataFrame:
