@@ -20,10 +20,12 @@ def _index(spark, d):
     return SI.index_source(read_table(spark, d, "aspect_comments"), read_table(spark, d, "review_vectors"))
 
 
-def test_knn_matches_numpy_brute_force(spark):
-    """Small vectors built here (made up: copies, a zero vector and ties)
-    give the same neighbours as a numpy brute force, over several
-    partitions and query passes."""
+@pytest.mark.parametrize("blocks", [(2_048, 16_384), (2, 9)])
+def test_knn_matches_numpy_brute_force(spark, monkeypatch, blocks):
+    """Small vectors built here (made up: copies and ties) give the same
+    neighbours as a numpy brute force, in one tile and in many."""
+    monkeypatch.setattr(SI, "QUERY_BLOCK", blocks[0])
+    monkeypatch.setattr(SI, "INDEX_BLOCK", blocks[1])
     rng = np.random.default_rng(3)
     vecs = rng.normal(size=(60, 4)).round(2)
     vecs[10] = vecs[11]
@@ -32,7 +34,7 @@ def test_knn_matches_numpy_brute_force(spark):
     idx = spark.createDataFrame(rows, "response_id string, question_response string, question_label string, "
                                       "embedding array<float>, norm double").repartition(5)
     queries = spark.createDataFrame([(str(1000 + i),) for i in (0, 10, 11, 30, 59)], "response_id string")
-    got = SI.knn_exact(idx, queries, k=7, max_queries_per_pass=2).collect()
+    got = SI.knn_exact(idx, queries, k=7).collect()
     emb = np.array([r[3] for r in rows], dtype=np.float32).astype(np.float64)
     norms = np.array([r[4] for r in rows])
     want = []
@@ -74,6 +76,25 @@ def test_lsh_recall_and_true_similarities(spark):
                 assert s == pytest.approx(sims[(q, n)], rel=1e-6)
 
 
+def test_candidates_stay_level_as_the_index_grows():
+    """Chance candidates of a query: bands times the share of rows with its key."""
+    shares = [SI.signature_size(n) for n in (1_000, 10_000, 100_000, 1_000_000)]
+    chance = [bands * n / 2 ** bits for (bands, bits), n in zip(shares, (1_000, 10_000, 100_000, 1_000_000))]
+    assert chance[-1] < 10 * chance[0]  # for a thousand times the rows
+
+
+def test_crowded_signatures_are_split_not_cut(spark, monkeypatch):
+    """Forty copies of one vector and as many others, all in tiles of five rows."""
+    monkeypatch.setattr(SI, "INDEX_BLOCK", 5)
+    x = np.random.default_rng(1).normal(size=(80, SI.DIM))
+    x[:40] = x[0]
+    rows = [(f"{i:02d}", v.tolist(), float(np.linalg.norm(np.float32(v)))) for i, v in enumerate(x)]
+    idx = spark.createDataFrame(rows, "response_id string, embedding array<float>, norm double")
+    got = SI.knn_lsh(idx, idx.where("response_id < '03'"), k=4).collect()
+    assert {(r["query_id"], r["rank"]): r["neighbour_id"] for r in got} == {
+        (q, n + 1): i for q in ("00", "01", "02") for n, i in enumerate([i for i in ("00", "01", "02", "03", "04") if i != q])}
+
+
 def test_text_vectors_token_counts(spark):
     d = data_dir("odd")
     import regex
@@ -111,7 +132,7 @@ def test_empty_neighbour_set_changes_nothing(spark):
     d = data_dir("odd")
     rec = read_table(spark, d, "recommendations")
     idx = _index(spark, d)
-    none = spark.createDataFrame([], SI.NEIGHBOUR_SCHEMA)
+    none = spark.createDataFrame([], "query_id string, neighbour_id string, rank int, similarity double")
     out = RC.replace_recommendations(rec, none, idx, AS_OF)
     assert out.exceptAll(rec).count() == 0 and rec.exceptAll(out).count() == 0
 
