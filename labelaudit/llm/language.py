@@ -26,8 +26,8 @@ NGRAM = 3
 UNKNOWN = "und"
 # Documents per language, about, that prototypes are learned from.
 TRAIN_PER_LANGUAGE = 2_000
-# Texts whose profiles are computed together.
-BLOCK = 128
+# Texts whose profiles are computed together, and distinct letter runs held as vectors at a time.
+BLOCK, RUNS = 128, 2_048
 LETTER = regex.compile(r"\p{L}")
 NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
@@ -68,8 +68,8 @@ def profiles(texts: list[str | None], letters: Letters) -> np.ndarray:
     codes, at = np.unique(np.concatenate(runs), return_inverse=True)
     row = np.repeat(np.arange(len(texts)), [len(r) for r in runs])
     out = np.zeros((len(texts), letters.dim), np.float32)
-    for lo in range(0, len(codes), 8_192):  # so many distinct runs at a time, whatever the alphabet
-        part = codes[lo:lo + 8_192]
+    for lo in range(0, len(codes), RUNS):
+        part = codes[lo:lo + RUNS]
         here = (at >= lo) & (at < lo + len(part))
         counts = np.bincount(row[here] * len(part) + at[here] - lo, minlength=len(texts) * len(part))
         out += counts.reshape(len(texts), -1).astype(np.float32) @ letters.runs(part).astype(np.float32)
