@@ -23,11 +23,14 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     """A table as a stream, whether it is one parquet file or a folder of them.
     A table that does not exist is an error."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop):
+    status = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop)
+    if not status:
         raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if len(status) == 1 and status[0].isFile():  # Spark streams folders only: take this file of its folder
+        reader, path = reader.option("pathGlobFilter", hadoop.getName()), hadoop.getParent().toString()
     return reader.parquet(path)
 
 
