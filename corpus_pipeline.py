@@ -53,9 +53,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = documents(docs).select(*COLUMNS, private.private_spans(F.col("text")).alias("spans"))
-    clean = found.withColumn("text", private.masked(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
+    return documents(docs).withColumn("text", private.masked(F.col("text"))).withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

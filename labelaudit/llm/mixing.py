@@ -111,7 +111,7 @@ def draws(spark: SparkSession, sizes: list[int], wanted: list[int], block: int,
 
     schema = "s int, full long, blocks long, n long, last long"
     slots = (spark.createDataFrame(plans, schema).mapInPandas(counts, schema + ", shard long, first long, drawn long")
-             .where("drawn > 0").withColumn("j", F.explode(F.expr("sequence(first, first + drawn - 1)"))))
+             .where("drawn > 0").repartition("s", "shard").withColumn("j", F.explode(F.expr("sequence(first, first + drawn - 1)"))))
 
     @F.arrow_udf("bigint")
     def shuffled(place: pa.Array, size: pa.Array, key: pa.Array) -> pa.Array:
