@@ -105,8 +105,7 @@ def replay_edits(edits: DataFrame, rv: DataFrame, taxonomy: DataFrame) -> DataFr
     """Each edited review's entry list after replaying its log in (seq,
     edited_at, edit_id) order on its folded entries (empty when the review
     does not fold).  One row per review with edits."""
-    first_sub = F.broadcast(taxonomy.groupBy("category")
-                            .agg(F.min_by("subcategory", "pair_id").alias("first_sub")))
+    first_sub = taxonomy.groupBy("category").agg(F.min_by("subcategory", "pair_id").alias("first_sub"))
     e = edits.join(first_sub, "category", "left")
     logs = e.groupBy("response_id").agg(F.array_sort(F.collect_list(F.struct(
         "seq", "edited_at", "edit_id", "action", "category", "subcategory", "score", "first_sub"))).alias("log"))

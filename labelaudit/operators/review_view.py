@@ -158,13 +158,9 @@ def category_rollup(rv: DataFrame) -> DataFrame:
 
 
 def taxonomy_coverage(rv: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Selected/available subcategories per review and taxonomy category.
-
-    The taxonomy is a fixed 13-row table, so it is broadcast.
-    """
-    tax = F.broadcast(taxonomy.select("category", "subcategory"))
-    available = F.broadcast(taxonomy.groupBy("category")
-                            .agg(F.count(F.lit(1)).cast("int").alias("available")))
+    """Selected/available subcategories per review and taxonomy category."""
+    tax = taxonomy.select("category", "subcategory")
+    available = taxonomy.groupBy("category").agg(F.count(F.lit(1)).cast("int").alias("available"))
     x = FO.explode_entries(rv).select(
         "response_id", F.col("entry.category").alias("category"),
         F.col("entry.subcategory").alias("subcategory"))
@@ -185,7 +181,7 @@ def dashboard_sample(src: DataFrame, ev: DataFrame, n: int = 20, offset: int = 0
     from labelaudit.operators.sampling import random_sample
 
     ids = random_sample(src, ev, n, offset, seed)
-    return queue_rows(FO.fold_reviews(src, F.broadcast(ids)))
+    return queue_rows(FO.fold_reviews(src, ids))
 
 
 def store_filter_after_page(src: DataFrame, ev: DataFrame, store_key: str,
@@ -199,7 +195,7 @@ def store_filter_after_page(src: DataFrame, ev: DataFrame, store_key: str,
     if store_first:
         src = src.where(F.col("store_key") == F.lit(store_key))
     ids = random_sample(src, ev, n, offset, seed)
-    rv = FO.review_headers(src, F.broadcast(ids))
+    rv = FO.review_headers(src, ids)
     return rv.where(F.col("store_key") == F.lit(store_key)).select("response_id", "store_key")
 
 

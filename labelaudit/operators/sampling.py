@@ -88,7 +88,7 @@ def sample_rows(src: DataFrame, sample: DataFrame) -> DataFrame:
     from labelaudit.sources.tables import review_rows
 
     rows = src.join(
-        F.broadcast(sample.select(F.col("response_id").alias("survey_response_id"))),
+        sample.select(F.col("response_id").alias("survey_response_id")),
         "survey_response_id", "left_semi")
     return review_rows(rows).orderBy(
         F.col("response_id").asc_nulls_first(),

@@ -29,9 +29,7 @@ HASH = "guest_sentiment_score_hash_key"
 
 def with_reject_reason(src: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Source rows with a ``_reason`` column (null for valid rows)."""
-    tax = F.broadcast(taxonomy.select(F.col("category").alias("_tc"),
-                                      F.col("subcategory").alias("_ts"))
-                      .withColumn("_in_tax", F.lit(True)))
+    tax = taxonomy.select(F.col("category").alias("_tc"), F.col("subcategory").alias("_ts"), F.lit(True).alias("_in_tax"))
     cat, sub = F.col("comment_category"), F.col("comment_subcategory")
     j = src.join(tax, (cat == F.col("_tc")) & (sub == F.col("_ts")), "left")
     names_pair = TX.non_empty(cat) | TX.non_empty(sub)
