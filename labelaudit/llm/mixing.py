@@ -157,8 +157,11 @@ def numbered(source: Column, names: list) -> Column:
 def mixed_documents(docs: DataFrame, weights=WEIGHTS, block: int = BLOCK, shard: int = SHARD) -> DataFrame:
     """The mix itself: ``docs`` (text, source, doc_id and more) with one row for
     each part taken, its words in ``text`` and its output in ``shard`` and
-    ``place``.  Blank and null texts have no words and are not in the mix."""
-    rows = docs.withColumn("size", word_count(F.col("text")))
+    ``place`` (which replace columns of that name).  Blank and null texts have no
+    words and are not in the mix."""
+    kept = [c for c in docs.columns if c not in ("shard", "place")]
+    own = F.struct(*(c for c in kept if c != "text")).alias("own")
+    rows = docs.select(own, F.col("doc_id").alias("id"), "text", "source", word_count(F.col("text")).alias("size"))
     names, sizes, wanted = source_plan(rows.select("source", "size"), weights)
 
     @F.arrow_udf("string")
@@ -171,11 +174,10 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, block: int = BLOCK, shard:
             out.append(text)
         return pa.array(out, pa.string())
 
-    own = F.struct(*(c for c in docs.columns if c != "text")).alias("own")
-    rows = rows.select(own, F.col("doc_id").alias("id"), "text", "size", numbered(F.col("source"), names).alias("s"))
+    rows = rows.select("own", "id", "text", "size", numbered(F.col("source"), names).alias("s"))
     taken = mix(with_start(rows), sizes, [math.floor(t + 0.5) for t in wanted], block, shard)
     text = part("text", F.col("from"), F.col("to"), F.col("size")).alias("text")
-    return taken.select(*(text if c == "text" else F.col("own")[c].alias(c) for c in docs.columns), "shard", "place")
+    return taken.select(*(text if c == "text" else F.col("own")[c].alias(c) for c in kept), "shard", "place")
 
 
 def document_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_mix_takes_each_source_to_its_target(spark, block, shard):
     assert {s: taken[s] for s in names} == {s: int(t + 0.5) for s, t in zip(names, want)}
     own = Counter(w for _, text, _, _ in docs for w in (text or "").split())
     assert set(words) <= set(own) and all(words[w] <= 3 * own[w] for w in words)
-    assert "one  two\n" in {r["text"] for r in got}
+    assert "one  two\n" in {r["text"] for r in got} and {r["size"] for r in got} == {1}
     assert len({r["shard"] for r in got}) > 1 or shard > 500
 
 
