@@ -29,7 +29,7 @@ TRAIN_PER_LANGUAGE = 2_000
 # Texts whose profiles are computed together, and distinct letter runs held as vectors at a time.
 BLOCK, RUNS = 128, 2_048
 LETTER = regex.compile(r"\p{L}")
-NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+IN_WORD = regex.compile(r"[\p{L}\p{M}]")
 
 
 class Letters:
@@ -38,6 +38,7 @@ class Letters:
     def __init__(self, dim: int):
         self.dim, self.rows = dim, {}
         self.table = np.empty((0, dim), np.int8)
+        self.in_word = np.full(0x110000, -1, np.int8)  # whether a code point belongs to words; -1: not seen yet
 
     def vectors(self, points: np.ndarray) -> np.ndarray:
         new = [p for p in np.unique(points).tolist() if p not in self.rows]
@@ -47,6 +48,16 @@ class Letters:
             self.table = np.concatenate([self.table, np.array(drawn, np.int8)])
         return self.table[[self.rows[p] for p in points.tolist()]]
 
+    def runs_of(self, text: str) -> np.ndarray:
+        """The runs of three letters of a text, packed 21 bits a letter; what
+        stands between words counts as one blank."""
+        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4").astype(np.int64)
+        for p in np.unique(points[self.in_word[points] < 0]).tolist():
+            self.in_word[p] = bool(IN_WORD.match(chr(p)))
+        points[self.in_word[points] == 0] = 32
+        points = points[(points != 32) | (np.roll(points, 1) != 32) | (np.arange(len(points)) == 0)]
+        return points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+
     def runs(self, codes: np.ndarray) -> np.ndarray:
         """One bound vector for each letter run, packed 21 bits a letter."""
         bound = np.ones((len(codes), self.dim), np.int8)
@@ -55,16 +66,9 @@ class Letters:
         return bound
 
 
-def letter_runs(text: str) -> np.ndarray:
-    """The packed runs of three letters of a text, words set apart by blanks."""
-    points = np.frombuffer(f" {NO_LETTERS.sub(' ', text.lower())} ".replace("  ", " ").encode("utf-32-le"), "<u4")
-    points = points.astype(np.int64)
-    return points[:-2] << 42 | points[1:-1] << 21 | points[2:]
-
-
 def profiles(texts: list[str | None], letters: Letters) -> np.ndarray:
     """Unit-length profiles, one row a text; zero for a text without a letter."""
-    runs = [letter_runs(t) if t else np.empty(0, np.int64) for t in texts]
+    runs = [letters.runs_of(t) if t else np.empty(0, np.int64) for t in texts]
     codes, at = np.unique(np.concatenate(runs), return_inverse=True)
     row = np.repeat(np.arange(len(texts)), [len(r) for r in runs])
     out = np.zeros((len(texts), letters.dim), np.float32)
