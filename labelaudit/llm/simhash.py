@@ -81,7 +81,7 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     coordinates = F.xxhash64(*(bits_apart(F.col("point"), F.lit(r)) for r in REFERENCES))
     # The rows are few and short, but each becomes 65: spread them over all tasks first.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = (prints.repartition(tasks, "print").select("id", "print", around.alias("point"))
+    met = (prints.repartition(tasks, "id").select("id", "print", around.alias("point"))
            .select(coordinates.alias("at"), F.struct("id", "print").alias("member"))
            .groupBy("at").agg(F.array_sort(F.collect_list("member")).alias("m")).where(F.size("m") > 1))
 
