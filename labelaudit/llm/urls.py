@@ -6,6 +6,10 @@ the longest context is smoothed with that after the next shorter one, down to a
 uniform distribution.  A URL without a rule is judged by the difference of its
 log-likelihoods per character, against a threshold that is calibrated on URLs
 left out of the counts.
+
+The models are a table with a row for every distinct context and character, so
+they grow with the URLs and no machine holds them.  URLs are scored in small
+parts, each joined with the rows that it needs.
 """
 
 from __future__ import annotations
@@ -15,18 +19,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelaudit.llm.batches import pieces
+from labelaudit.session import checkpointed
 from labelaudit.sources.tables import table_path
 
 # (verdict, host, path); a rule fits its host and every subdomain, for paths that start with its path.
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
          ("block", "net", "/es/"), ("block", "net", "/fr/"))
 ORDER = 6
-# Counts are kept per hashed context, in so many cells for either model, so a model has one size for any corpus.
-CELLS = 1 << 20
+# The 256 bytes and the start of a URL.  A gram is a byte after its context of ORDER symbols, as one number with the byte last.
+SYMBOLS = 257
+# At most 2 ** PART_BITS URLs are scored together.
+PART_BITS = 12
 # Weight of the next shorter context, in characters seen.
 SMOOTHING = 1.0
 STEP = 0.02  # of the scores among which the threshold is sought
@@ -54,69 +60,80 @@ def with_rules(pages: DataFrame, rules=RULES) -> DataFrame:
             .select("id", "url", "host", "path", "found.rule", "found.verdict"))
 
 
-def context_cells(urls: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of all ``urls``: the cells of its contexts of 0 to ORDER
-    bytes, the cells of the same contexts with the byte itself, and its URL."""
-    data = [u.encode() for u in urls]
-    text = np.frombuffer(bytes(ORDER) + bytes(ORDER).join(data), np.uint8).astype(np.uint64)
-    sizes = np.array([len(d) for d in data])
-    starts = ORDER + np.concatenate([[0], np.cumsum(sizes[:-1] + ORDER)])
-    row = np.repeat(np.arange(len(urls)), sizes)
-    at = np.arange(len(row)) + np.repeat(starts - np.concatenate([[0], np.cumsum(sizes[:-1])]), sizes)
-    before, with_byte = np.empty((2, ORDER + 1, len(at)), np.int64)
-    context = np.zeros(len(at), np.uint64)
-    for k in range(ORDER + 1):
-        if k:
-            context = context * np.uint64(257) + text[at - k] + np.uint64(1)
-        for out, key in ((before, context * np.uint64(257)), (with_byte, context * np.uint64(257) + text[at] + np.uint64(1))):
-            mixed = (key + np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15)
-            out[k] = ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(44)
-    return before, with_byte, row
+def grams_of(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte of all ``urls``, and its URL."""
+    data = [(u or "").encode() for u in urls]
+    row = np.repeat(np.arange(len(data)), [len(d) for d in data])
+    at = np.arange(len(row)) + ORDER * (row + 1)
+    text = np.zeros(len(row) + ORDER * (len(data) + 1), np.int64)
+    text[at] = np.frombuffer(b"".join(data), np.uint8).astype(np.int64) + 1
+    grams = np.zeros(len(row), np.int64)
+    for k in range(ORDER, -1, -1):
+        grams = grams * SYMBOLS + text[at - k]
+    return grams, row
 
 
-def count_contexts(labelled: DataFrame) -> np.ndarray:
-    """Counts [side, cell] over all rows of ``labelled`` (url, verdict)."""
+def counted(rows: DataFrame) -> DataFrame:
+    """(part, gram, allow, block): the grams of each part of ``rows`` (part, url,
+    teaches), and how often URLs that teach either side have them.  A part's gram
+    can have several rows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros((2, CELLS), np.int64)
         for batch in batches:
-            for i, side in enumerate(SIDES):
-                if urls := batch.loc[batch["verdict"] == side, "url"].tolist():
-                    for cells in context_cells(urls)[:2]:
-                        seen[i] += np.bincount(cells.ravel(), minlength=CELLS)
-        side, cell = np.nonzero(seen)
-        yield pd.DataFrame({"side": side, "cell": cell, "n": seen[side, cell]})
+            for part, urls in batch.groupby("part"):
+                grams, row = grams_of(urls["url"].tolist())
+                gram, at = np.unique(grams, return_inverse=True)
+                seen = {side: np.bincount(at, (urls["teaches"] == side).to_numpy(bool)[row], len(gram)).astype(np.int64)
+                        for side in SIDES}
+                yield pd.DataFrame({"part": part, "gram": gram, **seen})
+
+    return rows.select("part", "url", "teaches").mapInPandas(count, "part long, gram long, allow long, block long")
+
 
-    parts = labelled.select("url", "verdict").mapInPandas(count, "side int, cell int, n long")
-    total = parts.groupBy("side", "cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((2, CELLS), np.float32)
-    counts[total["side"], total["cell"]] = total["n"]
-    return counts
+def log_ratios(grams: DataFrame) -> DataFrame:
+    """(gram, ratio) for every distinct gram of ``grams`` (gram, allow, block): the
+    difference of the logarithms of its byte's probability under both models.
+
+    Probabilities after contexts of each length build on those of the next shorter
+    one.  A gram has at most 257 longer ones and a context 256 bytes after it, so
+    no key of these joins and windows is large.
+    """
+    sums = [F.sum(side).alias(side) for side in SIDES]
+    counts = checkpointed(grams.groupBy("gram").agg(*sums))
+    shorter = None
+    for k in range(ORDER + 1):
+        level = counts if k == ORDER else counts.groupBy((F.col("gram") % SYMBOLS ** (k + 1)).alias("gram")).agg(*sums)
+        context = Window.partitionBy(F.expr(f"gram div {SYMBOLS}"))
+        level = level.select("gram", *SIDES, *[F.sum(side).over(context).alias(f"all_{side}") for side in SIDES])
+        if shorter is not None:
+            level = level.withColumn("rest", F.col("gram") % SYMBOLS ** k).join(shorter, "rest")
+        p = [(F.col(side) + SMOOTHING * (F.lit(1 / 256) if shorter is None else F.col(f"p_{side}")))
+             / (F.col(f"all_{side}") + SMOOTHING) for side in SIDES]
+        shorter = level.select(F.col("gram").alias("rest"), *[x.alias(f"p_{side}") for x, side in zip(p, SIDES)])
+    return shorter.select(F.col("rest").alias("gram"), (F.log("p_allow") - F.log("p_block")).alias("ratio"))
 
 
-def likelihood_ratios(urls: list[str], counts: np.ndarray) -> np.ndarray:
-    """Difference of the log-likelihoods under both models, per byte."""
-    before, with_byte, row = context_cells(urls)
-    logs = []
-    for side in counts:
-        p = np.full(len(row), 1 / 256)
-        for k in range(ORDER + 1):
-            p = (side[with_byte[k]] + SMOOTHING * p) / (side[before[k]] + SMOOTHING)
-        logs.append(np.log(p))
-    return np.bincount(row, logs[0] - logs[1], len(urls)) / np.maximum(1, np.bincount(row, minlength=len(urls)))
+def likelihood_ratios(urls: list[str | None], gram: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """Difference of the log-likelihoods under both models, per byte; ``gram``
+    is sorted and holds every gram of ``urls``.  0 for null and empty URLs."""
+    grams, row = grams_of(urls)
+    total = np.bincount(row, ratio[np.searchsorted(gram, grams)], len(urls))
+    return total / np.maximum(1, np.bincount(row, minlength=len(urls)))
 
 
-def scored(url: Column, counts) -> Column:
-    """Score of a URL column; higher: more like what rules allow.  ``counts``:
-    broadcast counts.  Null and empty URLs have score 0."""
+def scored(rows: DataFrame) -> DataFrame:
+    """``rows`` (stored; with part, url and teaches) plus the score of each URL;
+    higher: more like what rules allow."""
+    grams = counted(rows)
+    known = grams.select("part", "gram").join(log_ratios(grams), "gram").select("part", "gram", "ratio")
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in pieces(batches):
-            urls = [u or "" for u in batch.to_pylist()]
-            yield pa.array(likelihood_ratios(urls, counts.value) if urls else [], pa.float64())
+    def score(urls: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("gram")
+        found = likelihood_ratios(urls["url"].to_pylist(), known["gram"].to_numpy(), known["ratio"].to_numpy())
+        return urls.append_column("score", pa.array(found, pa.float64()))
 
-    return score(url)
+    schema = rows.withColumn("score", F.lit(None).cast("double")).schema
+    return rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(score, schema)
 
 
 def calibrated(tested: DataFrame) -> float:
@@ -143,14 +160,13 @@ def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules
     URL is allowed or none blocked by a rule, what has no rule is allowed.
     """
     rows = with_rules(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")), rules)
-    labelled = rows.where("verdict is not null")
     left_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    counts = pages.sparkSession.sparkContext.broadcast(count_contexts(labelled.where(~left_out)))
-    score = scored(F.col("url"), counts)
-    threshold = calibrated(labelled.where(left_out).select("verdict", score.alias("score")))
+    rows = checkpointed(rows.withColumn("part", F.shiftright(F.monotonically_increasing_id(), PART_BITS))
+                        .withColumn("teaches", F.when(~left_out, F.col("verdict"))))
+    rows = checkpointed(scored(rows))
+    threshold = calibrated(rows.where(left_out & F.col("verdict").isNotNull()))
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return (rows.withColumn("score", score)
-            .select("id", "url", "host", "path", "rule", "score", F.coalesce("verdict", judged).alias("verdict")))
+    return rows.select("id", "url", "host", "path", "rule", "score", F.coalesce("verdict", judged).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

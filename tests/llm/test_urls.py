@@ -1,12 +1,14 @@
 """URL filter: rules as stated, and a language model for the rest."""
 
+import math
 import random
 import re
+from collections import Counter
 from urllib.parse import urlsplit
 
 import numpy as np
 
-from labelaudit.llm.urls import CELLS, judge, likelihood_ratios
+from labelaudit.llm.urls import ORDER, grams_of, judge, likelihood_ratios
 
 SCHEMA = "page_id long, url string, rule string"
 BLOCKED = ("example.com", "/en/")
@@ -45,10 +47,41 @@ def test_urls_without_a_rule_are_judged_by_their_characters(spark):
 
 
 def test_scores_do_not_depend_on_neighbours(spark):
-    counts = np.random.default_rng(0).integers(0, 9, (2, CELLS)).astype(np.float32)
     urls = ["http://a.com/", "", "é" * 9, "http://a.com/"]
-    together = likelihood_ratios(urls, counts)
-    assert np.allclose(together, [likelihood_ratios([u], counts)[0] for u in urls]) and together[1] == 0
+    gram = np.unique(grams_of(urls)[0])
+    ratio = np.random.default_rng(0).normal(size=len(gram))
+    together = likelihood_ratios(urls, gram, ratio)
+    assert np.allclose(together, [likelihood_ratios([u], gram, ratio)[0] for u in urls]) and together[1] == 0
+
+
+def test_scores_follow_from_exact_counts_of_many_contexts(spark):
+    """Random URLs, made up for this test, have hundreds of thousands of contexts."""
+    rng = random.Random(5)
+    rows = [(i, f"https://{rng.randbytes(30).hex()}.{'com' if i % 2 else 'net'}/fr/{rng.randbytes(30).hex()}", None)
+            for i in range(1_500)]
+    got = judge(spark.createDataFrame(rows, SCHEMA))
+    taught = got.selectExpr("url", "verdict", "pmod(xxhash64(url), 5) != 0 as taught").where("taught").collect()
+    seen = {side: (Counter(), Counter()) for side in ("allow", "block")}
+
+    def contexts(url):
+        data = [None] * ORDER + [*url.encode()]
+        for at in range(ORDER, len(data)):
+            yield [(tuple(data[at - k:at]), data[at]) for k in range(ORDER + 1)]
+
+    for r in taught:
+        before, with_byte = seen[r["verdict"]]
+        for found in contexts(r["url"]):
+            before.update(c for c, _ in found)
+            with_byte.update(found)
+    for r in got.where("id < 40").collect():
+        total = 0
+        for found in contexts(r["url"]):
+            for side, sign in (("allow", 1), ("block", -1)):
+                p, (before, with_byte) = 1 / 256, seen[side]
+                for c, byte in found:
+                    p = (with_byte[c, byte] + p) / (before[c] + 1)
+                total += sign * math.log(p)
+        assert math.isclose(r["score"], total / len(r["url"]), abs_tol=1e-9)
 
 
 def test_empty_table(spark):
