@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelaudit.functions.once import with_columns_once
+from labelaudit.llm.threads import placed
+from labelaudit.session import checkpointed
 from labelaudit.sources.tables import table_path
 
-# Turns of one chat record; a longer conversation gives several.
+# Messages of one chat record; a longer conversation gives several.
 LONGEST = 1_000
 MARKS = r"^\s*>[\s>]*"
 INTRODUCTION = r"(?:^|\s)wrote:\s*$"
@@ -71,6 +73,25 @@ def reply_order(messages: Column, answers: Column) -> Column:
     return F.transform(F.array_sort(placed), lambda x: x["message"])
 
 
+def short_chats(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """(conv, part, answers, o): every conversation as one array in reply order."""
+    answers = links.groupBy("conv").agg(F.map_from_entries(F.collect_list(F.struct("turn", "answers"))).alias("answers"))
+    whole = messages.groupBy("conv", "alone").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("m"))
+    ordered = F.when(F.col("answers").isNull(), F.col("m")).otherwise(reply_order(F.col("m"), F.col("answers")))
+    found = whole.join(answers, "conv", "left").select("conv", F.lit(0).cast("bigint").alias("part"), "m", "answers")
+    return with_columns_once(found, {"o": ordered}).select("conv", "part", "answers", "o")
+
+
+def long_chats(messages: DataFrame, links: DataFrame, longest: int) -> DataFrame:
+    """(conv, part, answers, o): conversations in reply order, ``longest`` messages a part."""
+    link = F.when(F.col("answers").isNotNull(), F.struct("turn", "answers"))
+    parts = placed(messages, links).groupBy("conv", F.floor(F.col("place") / longest).alias("part")).agg(
+        F.collect_set(link).alias("links"),
+        F.array_sort(F.collect_list(F.struct("place", F.struct("turn", "role", "text").alias("m")))).alias("m"))
+    return parts.select("conv", "part", F.when(F.size("links") > 0, F.map_from_entries("links")).alias("answers"),
+                        F.col("m.m").alias("o"))
+
+
 def chats(messages: DataFrame, longest: int = LONGEST) -> DataFrame:
     """(conv, part, turns, roles, answers, chat) from ``messages`` (conv_id,
     turn, role, text).
@@ -79,25 +100,27 @@ def chats(messages: DataFrame, longest: int = LONGEST) -> DataFrame:
     the turns they answer, and ``chat`` is the marked text, without messages that
     add nothing of their own.  Repeated rows count once; messages of one turn are
     ordered by role and text; a missing turn comes first, a missing role is
-    ``user``.  Messages without a conversation are chats of their own.  ``part``
-    counts from 0 where a conversation has more than ``longest`` turns.
+    ``user``.  Messages without a conversation are chats of their own.  A
+    conversation of more than ``longest`` messages is put in reply order as a whole
+    and then cut into parts of so many; ``part`` counts them from 0.
     """
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
     rows = messages.select(F.col("conv_id").alias("conv"), alone.alias("alone"), F.col("turn").cast("bigint").alias("turn"),
                            F.coalesce("role", F.lit("user")).alias("role"), "text")
     parsed = with_columns_once(rows, {"lines": lines_of(F.col("text"))})
-    part = F.coalesce(F.floor(F.col("turn") / longest), F.lit(0)).alias("part")
-    links = (answered(parsed.where("conv is not null")).groupBy("conv", part)
-             .agg(F.map_from_entries(F.collect_list(F.struct("turn", "answers"))).alias("answers")))
-    whole = (parsed.select("conv", "alone", part, F.struct("turn", "role", without_quotations(F.col("lines")).alias("text")).alias("m"))
-             .groupBy("conv", "part", "alone").agg(F.array_sort(F.collect_set("m")).alias("m")))
-    found = whole.join(links, ["conv", "part"], "left")
-    ordered = F.when(F.col("answers").isNull(), F.col("m")).otherwise(reply_order(F.col("m"), F.col("answers")))
+    links = answered(parsed.where("conv is not null"))
+    own = parsed.select("conv", "alone", "turn", "role", without_quotations(F.col("lines")).alias("text"))
+    sizes = rows.where("conv is not null").groupBy("conv").agg(F.count(F.lit(1)).alias("n"))
+    long = checkpointed(sizes.where(F.col("n") > longest).select("conv"))
+    if long.isEmpty():
+        found = short_chats(own, links)
+    else:
+        found = short_chats(own.join(long, "conv", "left_anti"), links.join(long, "conv", "left_anti")).union(
+            long_chats(own.join(long, "conv", "left_semi").drop("alone"), links.join(long, "conv", "left_semi"), longest))
     said = F.filter("o", lambda m: m["text"] != "")
     marked = F.transform(said, lambda m: F.concat(F.lit("<|"), m["role"], F.lit("|>\n"), m["text"], F.lit("\n")))
-    return with_columns_once(found.select("conv", "part", "m", "answers"), {"o": ordered}).select(
-        "conv", "part", F.col("o.turn").alias("turns"), F.col("o.role").alias("roles"), "answers",
-        F.array_join(marked, "").alias("chat"))
+    return found.select("conv", "part", F.col("o.turn").alias("turns"), F.col("o.role").alias("roles"), "answers",
+                        F.array_join(marked, "").alias("chat"))
 
 
 def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Quotation linking on small conversations that are made up for these tests."""
 
+import random
+
 from labelaudit.llm.chats import chats
 
 SCHEMA = "conv_id long, turn long, role string, text string, part string"
@@ -33,6 +35,22 @@ def test_long_conversations_give_parts_that_keep_all_turns(spark):
     assert sorted(t for r in got.values() for t in r["turns"]) == list(range(7)) and len(got) == 3
 
 
+def test_parts_of_long_conversations_continue_one_reply_order(spark):
+    """Messages are made up: sparse, repeated and missing turns, and quotations of any earlier one."""
+    rng, rows = random.Random(3), [(9, 5_000_000, "user", "short", ""), (9, 7, "user", "sparse", "")]
+    for conv in range(3):
+        for i in range(40):
+            quoted = f"> say {rng.randrange(i)}\n" if i and rng.random() < 0.5 else ""
+            rows.append((conv, None if i == 20 else i // 2 * 1_000 if i > 30 else i * 500, "user", f"{quoted}say {i}", ""))
+    whole, parts = found(spark, rows), found(spark, rows, longest=7)
+    assert len(whole) == 4 and len(parts) == 3 * 6 + 1
+    for (conv, _, _), chat in whole.items():
+        cut = [r for key, r in sorted(parts.items(), key=lambda x: x[0][:2]) if key[0] == conv]
+        assert [t for r in cut for t in r["turns"]] == chat["turns"]
+        assert "".join(r["chat"] for r in cut) == chat["chat"]
+        assert {k: v for r in cut for k, v in (r["answers"] or {}).items()} == (chat["answers"] or {})
+
+
 def test_nulls_ties_long_texts_and_empty_table(spark):
     rows = [(None, 0, None, "hi", None), (None, 1, "user", None, None), (2, None, "user", "late?", None),
             (2, 0, "user", "b", None), (2, 0, "system", "a", None), (3, 0, "user", "> x\n" * 30_000, None)]
