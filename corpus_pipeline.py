@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labelaudit.llm import bpe, language, mixing, private, simhash
 from labelaudit.llm.batches import small_batches, text_table
-from labelaudit.session import new_run_dir
+from labelaudit.session import checkpointed, new_run_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -41,14 +41,19 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once.
-    Documents without an id stay, once for each text."""
+    """One document of each group of near copies, once: that with the smallest
+    id, or one without an id where none has any.  Different texts are different
+    documents, even if they share an id."""
     docs = documents(docs)
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (docs.select(*COLUMNS, unnamed.alias("unnamed")).join(copies, "doc_id", "left_anti")
-            .dropDuplicates(["doc_id", "unnamed"]).select(*COLUMNS))
+    named = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))
+    key = F.unhex(F.md5(named)).alias("key")
+    rows = checkpointed(docs.select("doc_id", key, simhash.fingerprint(F.col("text"), 3).alias("print")))
+    first = rows.groupBy("print").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    groups = checkpointed(first.join(simhash.print_groups(rows), "print"))
+    kept = groups.groupBy("component").agg(F.min("first").alias("kept"))
+    kept = groups.join(kept, "component").select("print", F.col("kept.key").alias("kept"))
+    copies = rows.join(kept, "print").where("key != kept").select("key").distinct()
+    return docs.select(*COLUMNS, key).join(copies, "key", "left_anti").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

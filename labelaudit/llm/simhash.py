@@ -99,6 +99,15 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return met.select(F.inline(links)).distinct()
 
 
+def print_groups(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+    """(print, component) for every distinct fingerprint: the smallest one that
+    can be reached over links."""
+    classes = prints.select("print", F.col("print").alias("id")).distinct()
+    groups = components(near_links(classes, max_bits))
+    return (classes.join(groups, F.col("id") == F.col("node"), "left")
+            .select("print", F.coalesce("component", "id").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
                     max_bits: int = 2) -> DataFrame:
     """(id, print, component) for every row of ``docs``: its fingerprint and

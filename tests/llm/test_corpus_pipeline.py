@@ -33,6 +33,16 @@ def test_every_stage_does_its_part(spark):
     assert ids[3] <= ids[2]
 
 
+def test_near_copies_go_by_text_whatever_their_ids(spark):
+    """Ids that different texts share, and texts without an id, are made up here."""
+    rng = random.Random(8)
+    a, b, c = (text(rng, lang, 80) for lang in ("aa", "bb", "aa"))
+    rows = [(1, a), (2, a.upper()), (2, b), (None, c), (None, c.upper()), (3, b), (1, a)]
+    docs = spark.createDataFrame([(i, t, "aa", "src0", len(t), "", 1) for i, t in rows], SCHEMA)
+    got = [(r["doc_id"], r["text"].lower()) for r in corpus_pipeline.without_near_copies(spark, docs, "unused").collect()]
+    assert sorted(got, key=str) == sorted([(1, a.lower()), (2, b.lower()), (None, c.lower())], key=str)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public rank files")
 def test_run_writes_tokens_and_takes_empty_tables(spark, tmp_path):
     for name, rows in (("some", made()), ("none", [])):
