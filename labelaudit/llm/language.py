@@ -24,7 +24,7 @@ from labelaudit.llm.batches import pieces, text_table
 DIM = 1_024
 NGRAM = 3
 UNKNOWN = "und"
-# Documents per language, about, that prototypes are learned from.
+# Distinct texts per language, about, that prototypes are learned from.
 TRAIN_PER_LANGUAGE = 2_000
 # Texts whose profiles are computed together, and distinct letter runs held as vectors at a time.
 BLOCK, RUNS = 128, 2_048
@@ -83,11 +83,11 @@ def profiles(texts: list[str | None], letters: Letters) -> np.ndarray:
 
 def learn(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE, dim: int = DIM) -> dict[str, np.ndarray]:
     """Prototype of every language in ``labelled`` (text, lang).  Rows without
-    a language or a letter teach nothing.  Of a language with many documents, a
-    repeatable random sample of about ``per_language`` is read, so what a
-    prototype costs does not grow with the corpus."""
+    a language or a letter teach nothing, and copies of a text teach once.  Of a
+    language with many texts, a repeatable random sample of about ``per_language``
+    is read, so what a prototype costs does not grow with the corpus."""
     known = labelled.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
@@ -104,7 +104,7 @@ def learn(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE, dim: int
         for lang, profile in sums.items():
             yield pd.DataFrame({"lang": lang, "pos": np.arange(dim), "x": profile})
 
-    parts = known.where(draw < share[F.col("lang")]).select("lang", "text").mapInPandas(
+    parts = known.where(draw < share[F.col("lang")]).select("lang", "text").distinct().mapInPandas(
         bundle, "lang string, pos int, x double")
     found = {}
     for lang, pos, x in parts.groupBy("lang", "pos").agg(F.sum("x")).collect():

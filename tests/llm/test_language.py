@@ -22,6 +22,13 @@ def test_few_samples_and_repeats_teach_the_same(spark):
     assert all(abs(first[k] - again[k]).max() < 1e-9 for k in first)
 
 
+def test_copies_of_a_text_teach_once(spark):
+    df = spark.createDataFrame(languages(), SCHEMA)
+    copies = df.where("doc_id < 6").crossJoin(spark.range(300)).select(*df.columns)
+    once, often = learn(df, per_language=20), learn(df.union(copies), per_language=20)
+    assert list(once) == list(often) and all(abs(once[k] - often[k]).max() < 1e-9 for k in once)
+
+
 def test_texts_without_letters_and_tables_without_languages(spark):
     prototypes = learn(spark.createDataFrame(languages(), SCHEMA))
     texts = [None, "", " \n", "12 34 !?", "́", "kalo " * 60_000, "日本語", "k"]
