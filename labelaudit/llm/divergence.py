@@ -44,8 +44,8 @@ def terms_of(text: bytes) -> Iterator[list[bytes]]:
 
 
 def counted(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs): how often a source has a term, and in how
-    many documents.  Each source also has one row for the null term."""
+    """(lang, source, term, n, docs): how often some documents of a source have a
+    term, and how many of them do.  Each source also has rows for the null term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple, list[Counter]] = {}
@@ -75,8 +75,7 @@ def counted(docs: DataFrame) -> DataFrame:
         yield from rows()
 
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    return (texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    return texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
 
 
 def probability(n: Column, total: Column, kept: Column) -> Column:
@@ -88,69 +87,66 @@ def probability(n: Column, total: Column, kept: Column) -> Column:
 
 
 def kept_counts(docs: DataFrame, in_documents: int) -> tuple[DataFrame, DataFrame]:
-    """Counts (lang, source, term, n, lang_n) of terms that are common enough, and
-    groups (lang, source, size, lang_size, kept): occurrences of kept terms in
-    every source and its language, and the number of those terms."""
-    counts = checkpointed(counted(docs))
-    common = (counts.where("term is not null").groupBy("lang", "term")
-              .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= in_documents).drop("docs"))
-    kept = checkpointed(counts.drop("docs").join(common, ["lang", "term"]))
-    sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    langs = common.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("lang_n").alias("lang_size"))
-    groups = (counts.where("term is null").select("lang", "source").join(sizes, ["lang", "source"], "left")
-              .join(langs, "lang", "left").fillna(0, ["size", "kept", "lang_size"]))
-    return kept, checkpointed(groups)
+    """Counts (lang, source, term, n, lang_n, p, q) of terms that are common
+    enough, with their probability in the source and in the language, and groups
+    (lang, source, kept, zero): the number of those terms, and the probability
+    that a source gives to those it never has (null without any term)."""
+    # One exchange serves the sums per source and those per language.
+    placed = counted(docs).repartition("lang", "term").groupBy("lang", "term", "source")
+    of_lang = Window.partitionBy("lang", "term")
+    counts = (placed.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+              .select("lang", "source", "term", "n", F.sum("n").over(of_lang).alias("lang_n"), F.sum("docs").over(of_lang).alias("docs"))
+              .where(F.col("term").isNull() | (F.col("docs") >= in_documents)).drop("docs"))
+    counts = checkpointed(counts)
+    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
+    langs = (counts.where("term is not null").groupBy("lang", "term").agg(F.max("lang_n").alias("n"))
+             .groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("n").alias("lang_size")))
+    groups = checkpointed(sizes.join(langs, "lang", "left").fillna(0, ["kept"])
+                          .withColumn("zero", F.when(F.col("kept") > 0, probability(F.lit(0), F.col("size"), F.col("kept")))))
+    kept = (counts.where("term is not null").join(groups, ["lang", "source"])
+            .select("lang", "source", "term", "n", "lang_n", probability(F.col("n"), F.col("size"), F.col("kept")).alias("p"),
+                    probability(F.col("lang_n"), F.col("lang_size"), F.col("kept")).alias("q")))
+    return kept, groups.select("lang", "source", "kept", "zero")
 
 
 def distances(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value): for every two sources of a language, the sum
     of differences over all kept terms.
 
-    Terms that both sources have are met by a join and counted per cell.  Terms
-    that only one has follow from the cells of that source alone, less the shared ones."""
-    other = groups.select("lang", F.col("source").alias("item"), F.col("size").alias("item_size"))
-    pairs = groups.join(other, "lang").where("source != item")
-
-    def differ(a: Column | int, b: Column | int) -> Column:
-        a, b = (F.lit(x) if isinstance(x, int) else x for x in (a, b))
-        return F.abs(probability(a, F.col("size"), F.col("kept")) - probability(b, F.col("item_size"), F.col("kept")))
-
-    mine, theirs = kept.select("lang", "source", "term", "n"), kept.select("lang", F.col("source").alias("item"), "term", F.col("n").alias("m"))
-    both = (mine.join(theirs, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item", "n", "m")
-            .agg(F.count(F.lit(1)).alias("terms")))
-    # Each order of the two sources, as one of them alone is looked at from either side.
-    both = both.union(both.select("lang", "item", "source", "m", "n", "terms"))
-    alone = mine.groupBy("lang", "source", "n").agg(F.count(F.lit(1)).alias("terms"))
-    key = ["lang", "source", "item"]
-    n, m, terms = F.col("n"), F.col("m"), F.col("terms")
-    shared = (both.join(pairs, key).groupBy(key)
-              .agg(F.sum(terms * (differ(n, m) - differ(n, 0) - differ(0, m) + differ(0, 0))).alias("value")))
-    single = (alone.join(pairs, ["lang", "source"])
-              .select(*key, (terms * (differ(n, 0) - differ(0, 0))).alias("value"))
-              .groupBy(key).agg(F.sum("value").alias("value")))
-    single = single.union(alone.select("lang", F.col("source").alias("item"), F.col("n").alias("m"), "terms")
-                          .join(pairs, ["lang", "item"])
-                          .select(*key, (terms * (differ(0, m) - differ(0, 0))).alias("value"))
-                          .groupBy(key).agg(F.sum("value").alias("value")))
-    none = pairs.select(*key, F.when(F.col("kept") > 0, F.col("kept") * differ(0, 0)).otherwise(0).alias("value"))
-    return shared.union(single).union(none).groupBy(key).agg(F.sum("value").alias("value"))
-
-
-def telling_terms(kept: DataFrame, groups: DataFrame, top: int) -> DataFrame:
+    It starts from terms that neither source has.  Cells of either source add what
+    its terms differ more than that, as if the other had none of them, and a join
+    of the terms that both have sets those right."""
+    sides = [groups.select("lang", F.col("source").alias(s), F.col("zero").alias(f"{s}_zero"), "kept") for s in "ab"]
+    pairs = sides[0].join(sides[1].drop("kept"), "lang").where("a < b")
+    none = pairs.select("lang", "a", "b", F.coalesce(F.expr("kept * abs(a_zero - b_zero)"), F.lit(0)).alias("value"))
+    cells = kept.groupBy("lang", "source", "p").agg(F.count(F.lit(1)).alias("terms"))
+    alone = [cells.withColumnRenamed("source", s).join(pairs, ["lang", s])
+             .selectExpr("lang", "a", "b", f"terms * (abs(p - {o}_zero) - abs(a_zero - b_zero)) as value") for s, o in ("ab", "ba")]
+    zeros = groups.select("lang", "source", "zero")
+    rows = kept.select("lang", "source", "term", "p").join(zeros, ["lang", "source"])
+    a, b = (rows.select("lang", "term", *[F.col(c).alias(n) for c, n in (("source", s), ("p", f"{s}_p"), ("zero", f"{s}_zero"))])
+            for s in "ab")
+    both = a.join(b, ["lang", "term"]).where("a < b").selectExpr(
+        "lang", "a", "b", "abs(a_p - b_p) - abs(a_p - b_zero) - abs(b_p - a_zero) + abs(a_zero - b_zero) as value")
+    found = none.union(alone[0]).union(alone[1]).union(both).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    order = F.explode(F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")),
+                              F.struct(F.col("b").alias("source"), F.col("a").alias("item")))).alias("o")
+    return found.select("lang", "value", order).select("lang", "o.source", "o.item", "value")
+
+
+def telling_terms(kept: DataFrame, top: int) -> DataFrame:
     """(lang, source, item, value, rank): the ``top`` terms that a source has more
     often than its language, by difference."""
-    p = probability(F.col("n"), F.col("size"), F.col("kept"))
-    q = probability(F.col("lang_n"), F.col("lang_size"), F.col("kept"))
     key = ["lang", "source"]
-    cells = (kept.groupBy(*key, "n", "lang_n").agg(F.count(F.lit(1)).alias("terms"))
-             .join(groups, key).withColumn("value", p - q).where("value > 0"))
-    values = cells.groupBy(*key, "value").agg(F.sum("terms").alias("terms"))
+    value = F.col("p") - F.col("q")
+    cells = kept.groupBy(*key, "n", "lang_n").agg(F.count(F.lit(1)).alias("terms"), F.first(value).alias("value"))
+    values = cells.where("value > 0").groupBy(*key, "value").agg(F.sum("terms").alias("terms"))
     # At most ``top`` values can hold the first terms, which bounds what is summed up.
     best = Window.partitionBy(*key).orderBy(F.desc("value"))
     first = values.withColumn("at", F.row_number().over(best)).where(F.col("at") <= top)
     before = F.sum("terms").over(best.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("terms")
     first = first.withColumn("before", before).where(F.col("before") < top).select(*key, "value", "before")
-    found = kept.join(cells.join(first, [*key, "value"]).select(*key, "n", "lang_n", "value", "before"), [*key, "n", "lang_n"])
+    found = kept.select(*key, "term", value.alias("value")).join(first, [*key, "value"])
     alike = Window.partitionBy(*key, "value").orderBy("term")
     ranked = found.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= top)
     return (ranked.withColumn("rank", (F.col("before") + F.col("place")).cast("int")).where(F.col("rank") <= top)
@@ -172,7 +168,7 @@ def divergence(docs: DataFrame, in_documents: int = IN_DOCUMENTS, top: int = TOP
     pairs = distances(kept, groups).withColumn("rank", F.row_number().over(order))
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return (pairs.withColumn("part", F.lit("pair")).select(columns)
-            .union(telling_terms(kept, groups, top).withColumn("part", F.lit("term")).select(columns)))
+            .union(telling_terms(kept, top).withColumn("part", F.lit("term")).select(columns)))
 
 
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
