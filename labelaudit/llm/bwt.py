@@ -21,8 +21,10 @@ SMALL = 1 << 16
 
 def numbers(keys: np.ndarray) -> np.ndarray:
     """The place (from 0) of every key among the distinct ones."""
-    found = np.unique(keys, return_inverse=True)[1]
-    return found.astype(np.uint16 if len(keys) < SMALL else np.uint32)
+    order = np.argsort(keys)
+    out = np.empty(len(keys), np.uint16 if len(keys) < SMALL else np.uint32)
+    out[order] = changes(keys[order])
+    return out
 
 
 def in_order(keys: np.ndarray) -> np.ndarray:
@@ -67,10 +69,10 @@ class Strings:
         at = np.arange(len(data)) - np.repeat(self.start, sizes + 1)
         self.left = np.repeat(sizes, sizes + 1) - at  # bytes from here on
         more = self.left >= width
-        self.first = numbers(np.where(more, symbols_of(data, width).astype(np.int64), -1))  # -1 ends a string
+        symbols = symbols_of(data, width)
+        self.first = np.where(more, symbols + symbols.dtype.type(1), symbols.dtype.type(0))  # 0 ends a string
         self.next = np.arange(len(data)) + np.where(more, width, at % width - at)
-        ends = self.first[sizes[0]]
-        self.before = np.where(at >= width, np.roll(self.first, width), ends)
+        self.before = np.where(at >= width, np.roll(self.first, width), symbols.dtype.type(0))
         self.symbols = 1 + sizes.max() // width  # of the longest string, its end included
 
     def transform(self, rows: slice) -> tuple[np.ndarray, np.ndarray]:

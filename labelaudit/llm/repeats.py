@@ -62,8 +62,13 @@ def sliding(least_or_most, x: np.ndarray, width: int) -> np.ndarray:
 
 
 def strings_of(data: bytes, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Windows of a text as runs with one smallest gram: first window, end, the
-    gram's hash, and whether windows of the run itself may be equal."""
+    """Windows of a text as runs with one smallest gram: first window, end and the gram's hash."""
+    for first, end, least, _ in hashed_strings(data, length, gram):
+        yield first, end, least
+
+
+def hashed_strings(data: bytes, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """As :func:`strings_of`, with the hashes of all grams that the windows were chosen by."""
     width = length - gram + 1
     for at in range(0, len(data) - length + 1, BLOCK):
         h = gram_hashes(np.frombuffer(data, np.uint8, min(BLOCK + length - 1, len(data) - at), at), gram)
@@ -73,24 +78,27 @@ def strings_of(data: bytes, length: int, gram: int) -> Iterator[tuple[np.ndarray
         parts = -(-(end - start) // width)  # only texts with a short period have longer runs
         first = np.repeat(start, parts) + width * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
         end = np.minimum(first + width, np.repeat(end, parts))
-        # Equal windows of one run have their smallest gram twice, less than a window apart.
-        edge = np.full(width - 1, np.iinfo(np.int64).min)
-        chosen = np.flatnonzero(h == sliding(np.maximum, np.concatenate([edge, least, edge]), width))
-        again = (h[chosen[1:]] == h[chosen[:-1]]) & (np.diff(chosen) < width)
-        yield first + at, end + at, least[first], np.isin(least[first], h[chosen[1:][again]])
+        yield first + at, end + at, least[first], (h, least)
+
+
+def listed_grams(data: bytes, length: int, gram: int) -> np.ndarray:
+    """The gram of every string of a text, and once more where windows of one string may be equal."""
+    out, width = [np.empty(0, np.int64)], length - gram + 1
+    edge = np.full(width - 1, np.iinfo(np.int64).min)
+    for _, _, grams, (h, least) in hashed_strings(data, length, gram):
+        # Such windows have their smallest gram twice, less than a window apart.
+        chosen = h[h == sliding(np.maximum, np.concatenate([edge, least, edge]), width)]
+        out += [grams, chosen[1:][chosen[1:] == chosen[:-1]]]
+    return np.concatenate(out)
 
 
 def grams_in(data: Column, length: int, gram: int) -> Column:
-    """array<bigint>: the gram of every string of a text, twice where one string may repeat itself."""
+    """array<bigint>: ``listed_grams`` of every text."""
 
     @F.arrow_udf("array<bigint>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            out = []
-            for x in batch:
-                parts = [np.append(g, g[twice]) for _, _, g, twice in strings_of(x.as_py() or b"", length, gram)]
-                out.append(np.concatenate(parts) if parts else np.empty(0, np.int64))
-            yield pa.array(out, pa.list_(pa.int64()))
+            yield pa.array([listed_grams(x.as_py() or b"", length, gram) for x in batch], pa.list_(pa.int64()))
 
     return found(data)
 
@@ -106,7 +114,7 @@ def cut_out(rows: DataFrame, length: int, gram: int) -> DataFrame:
         for batch in batches:
             for key, data, shared in zip(*(batch.column(i) for i in range(3))):
                 key, data, shared = key.as_py(), data.as_py(), shared.values.to_numpy()
-                for first, end, least, _ in strings_of(data, length, gram):
+                for first, end, least in strings_of(data, length, gram):
                     kept = np.isin(least, shared)
                     for a, b, g in zip(first[kept].tolist(), end[kept].tolist(), least[kept].tolist()):
                         piece = data[a:b + length - 1]
