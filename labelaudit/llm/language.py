@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelaudit.llm.batches import pieces, text_table
+from labelaudit.llm.batches import blocks, pieces, text_table
 
 DIM = 1_024
 NGRAM = 3
@@ -28,6 +28,7 @@ UNKNOWN = "und"
 TRAIN_PER_LANGUAGE = 2_000
 # Texts whose profiles are computed together, and distinct letter runs held as vectors at a time.
 BLOCK, RUNS = 128, 2_048
+PART = 1 << 20  # characters of a text, and of a block of texts, looked at together
 LETTER = regex.compile(r"\p{L}")
 IN_WORD = regex.compile(r"[\p{L}\p{M}]")
 
@@ -66,8 +67,32 @@ class Letters:
         return bound
 
 
+def parts_of(text: str) -> Iterator[str]:
+    """A text in parts of bounded length, cut between words where it has any."""
+    lo = 0
+    while len(text) - lo > PART:
+        cut = text.rfind(" ", lo + 1, lo + PART)
+        cut = cut if cut > 0 else lo + PART
+        yield text[lo:cut]
+        lo = cut
+    yield text[lo:]
+
+
 def profiles(texts: list[str | None], letters: Letters) -> np.ndarray:
     """Unit-length profiles, one row a text; zero for a text without a letter."""
+    out = np.zeros((len(texts), letters.dim), np.float32)
+    for part in blocks([len(t or "") for t in texts], BLOCK, PART):
+        own = texts[part]
+        if len(own) > 1 or len(own[0] or "") <= PART:
+            out[part] = bundles(own, letters)
+        else:
+            out[part] = sum(bundles([p], letters) for p in parts_of(own[0]))
+    length = np.linalg.norm(out, axis=1, keepdims=True)
+    return np.divide(out, length, out=out, where=length > 0)
+
+
+def bundles(texts: list[str | None], letters: Letters) -> np.ndarray:
+    """Sums of the vectors of all letter runs, one row a text."""
     runs = [letters.runs_of(t) if t else np.empty(0, np.int64) for t in texts]
     codes, at = np.unique(np.concatenate(runs), return_inverse=True)
     row = np.repeat(np.arange(len(texts)), [len(r) for r in runs])
@@ -77,8 +102,7 @@ def profiles(texts: list[str | None], letters: Letters) -> np.ndarray:
         here = (at >= lo) & (at < lo + len(part))
         counts = np.bincount(row[here] * len(part) + at[here] - lo, minlength=len(texts) * len(part))
         out += counts.reshape(len(texts), -1).astype(np.float32) @ letters.runs(part).astype(np.float32)
-    length = np.linalg.norm(out, axis=1, keepdims=True)
-    return np.divide(out, length, out=out, where=length > 0)
+    return out
 
 
 def learn(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE, dim: int = DIM) -> dict[str, np.ndarray]:
@@ -96,11 +120,9 @@ def learn(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE, dim: int
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters, sums = Letters(dim), {}
         for batch in batches:
-            for lo in range(0, len(batch), BLOCK):
-                part = batch[lo:lo + BLOCK]
-                found = profiles(part["text"].tolist(), letters)
-                for lang, rows in part.groupby("lang").indices.items():
-                    sums[lang] = sums.get(lang, 0) + found[rows].sum(axis=0, dtype=np.float64)
+            found = profiles(batch["text"].tolist(), letters)
+            for lang, rows in batch.groupby("lang").indices.items():
+                sums[lang] = sums.get(lang, 0) + found[rows].sum(axis=0, dtype=np.float64)
         for lang, profile in sums.items():
             yield pd.DataFrame({"lang": lang, "pos": np.arange(dim), "x": profile})
 
@@ -123,13 +145,12 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
         towards = np.stack([*prototypes.values()], axis=1).astype(np.float32) if prototypes else np.empty((1, 0))
         letters = Letters(len(towards))
         for batch in pieces(batches):
-            best, score = np.full(len(batch), len(prototypes)), np.zeros(len(batch))
-            for lo in range(0, len(batch) if prototypes else 0, BLOCK):
-                texts = batch[lo:lo + BLOCK].to_pylist()
+            texts = batch.to_pylist()
+            known = np.array([bool(prototypes and t and LETTER.search(t)) for t in texts], bool)
+            best, score = np.full(len(texts), len(prototypes)), np.zeros(len(texts))
+            if known.any():
                 cosines = profiles(texts, letters) @ towards
-                known = np.array([bool(t and LETTER.search(t)) for t in texts])
-                best[lo:lo + BLOCK] = np.where(known, cosines.argmax(axis=1), len(prototypes))
-                score[lo:lo + BLOCK] = np.where(known, cosines.max(axis=1).clip(0, 1), 0)
+                best, score = np.where(known, cosines.argmax(axis=1), best), np.where(known, cosines.max(axis=1).clip(0, 1), 0.0)
             yield pa.StructArray.from_arrays([pa.array([names[i] for i in best], pa.string()), pa.array(score)],
                                              ["lang", "score"])
 

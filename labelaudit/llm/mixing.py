@@ -69,7 +69,7 @@ def permuted(place: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 
 def with_start(rows: DataFrame) -> DataFrame:
-    """``rows`` (s, id, size, ...) plus start: the words before a row in the
+    """``rows`` (s, id, size, perhaps tie, ...) plus start: the words before a row in the
     stream of its source ``s``.  Streams are summed in three steps over small
     groups, so a source may be of any size."""
     side = math.ceil(math.sqrt(rows.count() / GROUP)) or 1
@@ -85,7 +85,7 @@ def with_start(rows: DataFrame) -> DataFrame:
     large = small.groupBy("s", "hi").agg(F.sum("words").alias("words"))
     large = large.select("s", "hi", before("words", ["s"], "hi").alias("start_hi"))
     small = small.select("s", "hi", "lo", before("words", ["s", "hi"], "lo").alias("start_lo")).join(large, ["s", "hi"])
-    ties = [F.xxhash64("text")] if "text" in rows.columns else []
+    ties = ["tie"] if "tie" in rows.columns else []
     return (rows.withColumn("start", before("size", ["s", "hi", "lo"], "id", "size", *ties)).join(small, ["s", "hi", "lo"])
             .withColumn("start", F.col("start") + F.col("start_hi") + F.col("start_lo"))
             .drop("hi", "lo", "start_hi", "start_lo"))
@@ -164,20 +164,25 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, block: int = BLOCK, shard:
     rows = docs.select(own, F.col("doc_id").alias("id"), "text", "source", word_count(F.col("text")).alias("size"))
     names, sizes, wanted = source_plan(rows.select("source", "size"), weights)
 
-    @F.arrow_udf("string")
-    def part(texts: pa.Array, start: pa.Array, end: pa.Array, size: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array, parts: pa.Array) -> pa.Array:
         out = []
-        for text, a, b, n in zip(texts.to_pylist(), *(x.to_pylist() for x in (start, end, size))):
-            if b - a < n:
-                at = [m.start() for m in WORD.finditer(text)] + [len(text)]
-                text = text[at[a] if a else 0:at[b]]
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    rows = rows.select("own", "id", "text", "size", numbered(F.col("source"), names).alias("s"))
-    taken = mix(with_start(rows), sizes, [math.floor(t + 0.5) for t in wanted], block, shard)
-    text = part("text", F.col("from"), F.col("to"), F.col("size")).alias("text")
-    return taken.select(*(text if c == "text" else F.col("own")[c].alias(c) for c in kept), "shard", "place")
+        for text, taken in zip(texts, parts):
+            text, taken = text.as_py(), taken.as_py()
+            at = np.fromiter((m.start() for m in WORD.finditer(text)), np.int64)
+            ends = np.append(at, len(text))
+            out.append([text[ends[p["from"]] if p["from"] else 0:ends[p["to"]]] for p in taken])
+        return pa.array(out, pa.list_(pa.string()))
+
+    # Parts are decided by sizes alone; then every text is cut once, however many parts it gives.
+    rows = with_start(rows.select("own", "id", "text", "size", numbered(F.col("source"), names).alias("s"))
+                      .withColumn("tie", F.xxhash64("text")))
+    taken = (mix(rows.select("s", "start", "size"), sizes, [math.floor(t + 0.5) for t in wanted], block, shard)
+             .groupBy("s", "start").agg(F.collect_list(F.struct("from", "to", "shard", "place")).alias("parts")))
+    each = F.explode(F.arrays_zip(cut("text", "parts").alias("text"), F.col("parts").alias("part"))).alias("each")
+    found = rows.where("size > 0").join(taken, ["s", "start"]).select("own", each)
+    return found.select(*(F.col("each.text") if c == "text" else F.col("own")[c].alias(c) for c in kept),
+                        "each.part.shard", "each.part.place")
 
 
 def document_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Source mixing: exact totals, bounded repeats, whole texts."""
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -57,6 +58,17 @@ def test_document_shares(spark, tmp_path):
     assert sum(r[4] for r in first) == pytest.approx(sum(r[1] for r in first), abs=4)
 
 
+def test_one_long_text_costs_what_many_short_ones_do(spark):
+    words = [f"w{i}" for i in range(400_000)]
+    took = []
+    for texts in ([" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)], [" ".join(words)]):
+        start = time.monotonic()
+        got = mixed_documents(spark.createDataFrame([(i, t, "a", 1) for i, t in enumerate(texts)], SCHEMA)).select("text").collect()
+        took.append(time.monotonic() - start)
+        assert sorted(w for r in got for w in r["text"].split()) == sorted(words)
+    assert took[1] < 3 * took[0] + 5
+
+
 def test_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert mixed_documents(empty).count() == 0
