@@ -6,7 +6,7 @@ labels, accept or correct them, and the corrections are kept in an
 evaluation table.  This package expresses every step of that work as lazy
 DataFrame plans over whole tables:
 
-* ``sources``    – fixed-schema readers, validated ingest, versioned tables,
+* ``sources``    – fixed-schema readers, validated ingest, stored tables,
                    snapshot change feeds.
 * ``functions``  – column expressions (JSON entry parsing, bands, labels,
                    display text, hashing).

@@ -18,7 +18,7 @@ from labelaudit.operators import metrics as ME
 from labelaudit.operators import quality as QU
 from labelaudit.operators import review_view as RV
 from labelaudit.operators import sampling as SA
-from labelaudit.session import new_run_dir
+from labelaudit.session import new_run_dir, written
 from labelaudit.sources import ingest as IN
 from labelaudit.sources.tables import read_table, table_path
 
@@ -362,15 +362,18 @@ def apply_decisions(spark, tables_dir):
 
 
 def upsert_evaluations(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
-    """Writes the next version of the evaluation table beside the given one
-    and returns it; invalid decisions go to the table's quarantine."""
-    from labelaudit.streaming.decisions_stream import EvaluationStore
+    """Applies all valid decisions, writes the next version of the evaluation
+    table beside the given one and returns it; decisions that cannot be applied
+    are written to a quarantine next to it."""
+    from labelaudit.operators import decisions as DC
+    from labelaudit.operators import upsert as UP
 
     d, src, ev = _decision_inputs(spark, tables_dir)
-    store = EvaluationStore(spark, new_run_dir(spark, "evaluations"),
-                            table_path(tables_dir, "evaluations"))
-    store.apply_batch(d, src, as_of=as_of, tag="batch")
-    return store.current()
+    rv = written(FO.fold_reviews(src, DC.named_reviews(d)), "decided_reviews")
+    checked = written(DC.with_decision_reason(d, src, ev, rv=rv), "checked_decisions")
+    written(checked.where("_reason is not null"), "decision_quarantine")
+    valid = checked.where("_reason is null").drop("_reason")
+    return written(UP.upsert_valid(ev, src, valid, as_of, rv=rv), "evaluations")
 
 
 # ---- streams and change feeds ---------------------------------------------
@@ -547,17 +550,14 @@ def recommendation_repair(spark, tables_dir):
 
 def recommend_after_correction(spark, tables_dir, k: int = 5, as_of: str = DEFAULT_AS_OF):
     """Finds the k nearest comments of each corrected review and stores them
-    as its only active set: the whole recommendations table is written as
-    one new version beside the given one, and returned."""
+    as its only active set: the whole recommendations table is written anew
+    beside the given one, and returned."""
     from labelaudit.operators import recommend as RC
     from labelaudit.operators import similarity as SI
-    from labelaudit.sources.versioned import VersionedTable
 
     idx = _written_index(spark, tables_dir, "recommend_index")
     nb = SI.knn_exact(idx, _corrected_ids(spark, tables_dir), k)
-    table = VersionedTable(spark, new_run_dir(spark, "recommendations"), schemas.RECOMMENDATIONS)
-    table.commit(RC.replace_recommendations(_t(spark, tables_dir, "recommendations"), nb, idx, as_of))
-    return table.read()
+    return written(RC.replace_recommendations(_t(spark, tables_dir, "recommendations"), nb, idx, as_of), "recommendations")
 
 
 # ---- entry diff and editor logs -------------------------------------------

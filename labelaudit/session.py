@@ -72,3 +72,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     reads the same rows and a lost executor costs no recomputation."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table of one run of ``job`` and read back.  Unlike a
+    checkpoint, the planner knows its size, and columns that are not used are not read."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1 +1 @@
-"""Readers, validated ingest, versioned tables and change feeds."""
+"""Readers, validated ingest, stored tables and change feeds."""

@@ -34,13 +34,6 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def batch_tag(batch: DataFrame, batch_id: int) -> str:
-    """A name for a micro-batch that no other stream uses: the id that the
-    stream keeps in its checkpoint, and the number of the batch."""
-    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{stream}-{batch_id}"
-
-
 def related_table_names(base: str) -> dict[str, str]:
     """Names of the tables kept beside a source table: its evaluations and
     its recommendations."""

@@ -1,21 +1,22 @@
 """Reviewer decisions applied as they arrive.
 
-Each micro-batch is handled by :class:`EvaluationStore` in
-``foreachBatch``:
-
-* invalid decisions go to the store's quarantine;
-* valid ones are appended to the store's decision log (compacted every so
-  often; reading the log takes each decision id once);
-* for the reviews named in the batch, their rows are recomputed from the
-  starting table and *all* their logged decisions, so a late decision
-  still takes its place in decided_at order and a redelivered one counts
-  once; a review that was only skipped keeps its rows;
-* the buckets with those reviews are written beside the previous ones and the
-  new version is tagged with the stream's id and batch, so a batch retried after
-  a failure is a no-op.
-
-Progress is kept in the query's checkpoint folder; a restart resumes from
-the first batch that was not committed.
+A decision that is delivered again soon after is dropped by the stream's own
+state, which forgets it after a while.  Each micro-batch is then handled by
+:class:`EvaluationStore` in ``foreachBatch``:
+
+* decisions are checked once and added to the store's log, each with the reason
+  why it cannot be applied, if any;
+* for the reviews decided in the batch, their rows are recomputed from the
+  starting table and *all* their logged decisions, so a late decision still takes
+  its place in decided_at order, and one delivered again after the stream forgot
+  it counts once; a review that was only skipped keeps its rows;
+* the new rows are added with the next version number.  The table is the starting
+  table with the newest rows of each review.
+
+Log and rows hold what people decided, so both stay small beside the source.
+Progress is kept in the query's checkpoint folder; a restart resumes from the
+first batch that was not finished, and applying that batch again changes nothing.
+One stream at a time writes to a store.
 """
 
 from __future__ import annotations
@@ -24,117 +25,94 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from labelaudit import schemas
 from labelaudit.operators import decisions as DC
 from labelaudit.operators import fold as FO
 from labelaudit.operators.upsert import upsert_valid
-from labelaudit.sources.tables import batch_tag, read_stream
-from labelaudit.sources.versioned import ConcurrentCommit, VersionedTable
+from labelaudit.session import written
+from labelaudit.sources.stored import StoredTable
+from labelaudit.sources.tables import read_stream
+
+LOGGED = StructType([*schemas.DECISION_ROWS, *StructType().add("reason", StringType()).add("batch", StringType())])
+VERSIONED = StructType([*schemas.EVALUATIONS, *StructType().add("version", LongType())])
+ID = "survey_response_id"
 
 
 class EvaluationStore:
-    """The evaluation table as versions below ``root``; version history
-    starts from the table at ``base_path``, which is only read."""
+    """The evaluation table below ``root``; it starts from the table at
+    ``base_path``, which is only read."""
 
     def __init__(self, spark: SparkSession, root: str, base_path: str):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.base_path = base_path
-        self.table = VersionedTable(spark, f"{self.root}/evaluations", schemas.EVALUATIONS, "survey_response_id")
-        self.log = VersionedTable(spark, f"{self.root}/decision_log", schemas.DECISION_ROWS)
-        self.quarantine_path = f"{self.root}/quarantine"
+        self.rows = StoredTable(spark, f"{root.rstrip('/')}/evaluations", VERSIONED)
+        self.log = StoredTable(spark, f"{root.rstrip('/')}/decision_log", LOGGED)
 
     def base(self) -> DataFrame:
         return self.spark.read.schema(schemas.EVALUATIONS).parquet(self.base_path)
 
     def current(self) -> DataFrame:
-        return self.table.read() if self.table.exists() else self.base()
+        """The evaluation table as of now."""
+        rows = self.rows.read()
+        newest = rows.groupBy(ID).agg(F.max("version").alias("version"))
+        kept = self.base().join(newest, ID, "left_anti")
+        return kept.unionByName(rows.join(newest, [ID, "version"], "left_semi").drop("version")).select(*schemas.EVALUATION_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Rejected decisions, each once (a retried batch may append twice)."""
-        return (self.spark.read.schema("decision_id string, response_id string, reason string")
-                .parquet(self.quarantine_path).dropDuplicates(["decision_id"]))
-
-    # Parts of the log read before they are written as one.
-    COMPACT_EVERY = 64
-    # Times that a batch starts again because another writer was faster.
-    ATTEMPTS = 5
+        """Decisions that could not be applied, each once, with the reason."""
+        return (self.log.read().where("reason is not null").select("decision_id", "response_id", "reason")
+                .dropDuplicates(["decision_id"]))
 
     def decision_log(self) -> DataFrame:
-        """Every valid decision applied so far, each decision id once."""
-        return self.log.read().dropDuplicates(["decision_id"])
-
-    def apply_batch(self, decisions: DataFrame, src: DataFrame, as_of=None, tag: str = "") -> None:
-        """Apply one batch of raw decisions; a committed ``tag`` is a no-op."""
-        for attempt in range(self.ATTEMPTS):
-            try:
-                return self._apply(decisions, src, as_of, tag)
-            except ConcurrentCommit:
-                if attempt == self.ATTEMPTS - 1:
-                    raise
-
-    def _apply(self, decisions: DataFrame, src: DataFrame, as_of, tag: str) -> None:
-        if self.table.has_tag(tag):
-            return
-        version = self.table.current_version()
-        base = self.base()
-        staged_path = f"{self.root}/staging/{uuid.uuid4().hex}"
-        # Fold the reviews this batch names once; validation, current labels
-        # and the model columns of new rows all read this small table, so
-        # the source is scanned once per batch.
-        FO.fold_reviews(src, DC.named_reviews(decisions)).write.parquet(f"{staged_path}/folded")
-        rv = self.spark.read.parquet(f"{staged_path}/folded")
-        # Validate once and keep the result.
-        (DC.with_decision_reason(decisions, src, base, rv=rv)
-         .select(*schemas.DECISION_ROWS.fieldNames(), "_reason")
-         .write.parquet(f"{staged_path}/decisions"))
-        staged = self.spark.read.parquet(f"{staged_path}/decisions")
-        (staged.where(F.col("_reason").isNotNull())
-         .select("decision_id", "response_id", F.col("_reason").alias("reason"))
-         .write.mode("append").parquet(self.quarantine_path))
-        valid_new = staged.where(F.col("_reason").isNull()).drop("_reason")
-        self.log.append(valid_new, tag)
-        if self.log.n_parts() > self.COMPACT_EVERY:
-            self.log.commit(self.decision_log())
-        affected = (valid_new.where("decision != 'skip'")
-                    .select(F.col("response_id").alias("survey_response_id")).distinct())
-        # The first version takes in the whole starting table.
-        touched = None if version is None else self.table.buckets_of(affected)
-        if touched is None or touched:
-            cur = base if touched is None else self.table.read(version, touched)
-            log = self.decision_log().join(affected.withColumnRenamed("survey_response_id", "response_id"),
-                                           "response_id", "left_semi")
-            base_affected = base.join(affected, "survey_response_id", "left_semi")
-            redo = upsert_valid(base_affected, src, log, as_of, rv=rv)
-            if touched is not None:
-                redo = _with_first_times(redo, cur, base_affected)
-            keep = (cur.where("survey_response_id is not null").join(affected, "survey_response_id", "left_anti")
-                    .unionByName(cur.where("survey_response_id is null")))
-            self.table.commit(keep.unionByName(redo), tag, touched, -1 if version is None else version)
-
-
-def _with_first_times(rows: DataFrame, current: DataFrame, base: DataFrame) -> DataFrame:
-    """``rows`` with the ``created_at`` that reviews added by an earlier batch
-    have in ``current``; rows of the starting table keep theirs anyway."""
-    first = (current.join(base.select("survey_response_id"), "survey_response_id", "left_anti")
-             .groupBy("survey_response_id").agg(F.min("created_at").alias("_first")))
-    return (rows.join(first, "survey_response_id", "left")
-            .withColumn("created_at", F.coalesce("_first", "created_at")).select(*rows.columns))
+        """Every valid decision so far, each decision id once."""
+        return self.log.read().where("reason is null").drop("reason", "batch").dropDuplicates(["decision_id"])
+
+    def apply_batch(self, decisions: DataFrame, src: DataFrame, as_of=None) -> None:
+        """Apply one batch of decisions as delivered; doing so again changes nothing."""
+        base, batch = self.base(), uuid.uuid4().hex
+        # The reviews named here are folded once, for the checks and for the labels.
+        rv = written(FO.fold_reviews(src, DC.named_reviews(decisions)), "decided_reviews")
+        checked = DC.with_decision_reason(decisions, src, base, rv=rv)
+        self.log.append(checked.withColumnRenamed("_reason", "reason").withColumn("batch", F.lit(batch)))
+        decided = (self.log.read().where((F.col("batch") == batch) & F.col("reason").isNull() & (F.col("decision") != "skip"))
+                   .select(F.col("response_id").alias(ID)).distinct())
+        log = self.decision_log().join(decided.withColumnRenamed(ID, "response_id"), "response_id", "left_semi")
+        before = base.join(decided, ID, "left_semi")
+        rows = _with_first_times(upsert_valid(before, src, log, as_of, rv=rv), self.rows.read(), before)
+        last = self.rows.read().agg(F.max("version")).first()[0] or 0
+        self.rows.append(rows.withColumn("version", F.lit(last + 1).cast("long")))
+
+
+def _with_first_times(rows: DataFrame, earlier: DataFrame, base: DataFrame) -> DataFrame:
+    """``rows`` with the ``created_at`` that reviews added by an earlier batch got
+    there; rows of the starting table keep theirs anyway."""
+    first = earlier.join(base.select(ID), ID, "left_anti").groupBy(ID).agg(F.min("created_at").alias("_first"))
+    return rows.join(first, ID, "left").withColumn("created_at", F.coalesce("_first", "created_at")).select(*rows.columns)
+
+
+def once_delivered(stream: DataFrame, within: str) -> DataFrame:
+    """A stream of decisions without those delivered again ``within`` some time.
+    Time is that of arrival, so no decision is dropped for being late."""
+    arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", within)
+    return arrived.dropDuplicatesWithinWatermark(["decision_id"]).drop("_arrived")
 
 
 def stream_decisions(spark: SparkSession, decisions_path: str, src: DataFrame,
-                     store: EvaluationStore, checkpoint: str,
-                     processing_time: str | None = None, max_files_per_trigger: int | None = None):
+                     store: EvaluationStore, checkpoint: str, processing_time: str | None = None,
+                     max_files_per_trigger: int | None = None, repeats_within: str = "1 day"):
     """Start the decision stream over a table (a file or a folder of files).
     Without ``processing_time`` it processes what is available and stops
     (``availableNow``); with it, it keeps running on that interval.  Returns the
     streaming query."""
     stream = read_stream(spark, decisions_path, schemas.DECISION_ROWS, max_files_per_trigger)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        store.apply_batch(df, src, tag=batch_tag(df, batch_id))
+    def batch(df: DataFrame, _: int) -> None:
+        decisions = written(df, "arrived_decisions")  # every use of a batch would run the stream's state again
+        if not decisions.isEmpty():
+            store.apply_batch(decisions, src)
 
-    w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    w = once_delivered(stream, repeats_within).writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
     return w.start()

@@ -1,16 +1,11 @@
 """Keeping the similarity index input in step with the comment table by
 reading its change feed as a stream.
 
-The sync keeps a state table (one row per key: latest version, change
-kind, label, text and a deleted flag) as versions of a
-:class:`~labelaudit.sources.versioned.VersionedTable`.  Each micro-batch
-merges its changes into the state by taking, per key, the latest change
-by (version, kind, values); deletes stay as tombstones so that a late,
-older insert cannot bring a deleted key back.  The merge is commutative
-and idempotent, so the result does not depend on how rows fall into
-micro-batches, on late rows, or on reruns.  Only the buckets with
-changed keys are written, and each version is tagged with the stream's id and
-batch; a retried batch is a no-op.
+Each micro-batch adds its changes to a stored table, one row per changed key.  The
+state of a key is its latest change by (version, kind, values); deletes are
+changes too, so a late, older insert cannot bring a deleted key back.  Taking the
+latest is commutative and idempotent: the result does not depend on how rows fall
+into micro-batches, on late rows, or on a batch that is written again.
 """
 
 from __future__ import annotations
@@ -21,35 +16,25 @@ from pyspark.sql import functions as F
 from labelaudit import schemas
 from labelaudit.functions.text import non_empty
 from labelaudit.sources.changefeed import change_rows, latest_state
-from labelaudit.sources.tables import batch_tag, read_stream
-from labelaudit.sources.versioned import VersionedTable
+from labelaudit.sources.stored import StoredTable
+from labelaudit.sources.tables import read_stream
+
 
 class IndexState:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, f"{root.rstrip('/')}/state", schemas.INDEX_STATE, "response_id")
+        self.changes = StoredTable(spark, f"{root.rstrip('/')}/changes", schemas.INDEX_STATE)
 
-    def state(self) -> DataFrame:
-        if self.table.exists():
-            return self.table.read()
-        return self.spark.createDataFrame([], schemas.INDEX_STATE)
+    def merge_batch(self, feed_rows: DataFrame) -> None:
+        self.changes.append(latest_state(change_rows(feed_rows)))
 
-    def merge_batch(self, feed_rows: DataFrame, tag: str = "") -> None:
-        if self.table.has_tag(tag):
-            return
-        version = self.table.current_version()
-        changes = change_rows(feed_rows).select(*schemas.INDEX_STATE.names)
-        touched = None if version is None else self.table.buckets_of(changes)
-        state = self.state() if version is None else self.table.read(version, touched)
-        merged = latest_state(state.unionByName(changes)).select(*schemas.INDEX_STATE.names)
-        self.table.commit(merged, tag, touched, -1 if version is None else version)
+    def state(self) -> DataFrame:
+        """The latest change of every key."""
+        return latest_state(self.changes.read())
 
     def index_rows(self) -> DataFrame:
         """Existing keys with non-empty text: the rows the index holds."""
-        s = self.state()
-        return (s.where(~F.col("deleted") & non_empty(F.col("question_response")))
-                .select("response_id", "question_label", "question_response",
-                        F.col("version").alias("last_version")))
+        return (self.state().where(~F.col("deleted") & non_empty(F.col("question_response")))
+                .select("response_id", "question_label", "question_response", F.col("version").alias("last_version")))
 
 
 def sync_index(spark: SparkSession, feed_path: str, state: IndexState, checkpoint: str,
@@ -58,10 +43,6 @@ def sync_index(spark: SparkSession, feed_path: str, state: IndexState, checkpoin
     ``availableNow`` (process what is new, then stop) without
     ``processing_time``, else a fixed-interval trigger."""
     stream = read_stream(spark, feed_path, schemas.COMMENT_FEED, max_files_per_trigger)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        state.merge_batch(df, tag=batch_tag(df, batch_id))
-
-    w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.foreachBatch(lambda df, _: state.merge_batch(df)).option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
     return w.start()

@@ -192,7 +192,7 @@ def test_stream_in_many_batches_equals_batch_upsert(spark):
             if f.endswith(".parquet"):
                 os.link(f"{root}/feed/part{b}/{f}", f"{feed}/{b}-{f}")
     store = _run_stream(spark, d, f"{root}/run", max_files=1, source=feed)
-    assert len(store.table.versions()) >= 4
+    assert store.rows.read().agg({"version": "max"}).first()[0] >= 3
     batch = UP.upsert_evaluations(read_table(spark, d, "evaluations"), read_table(spark, d, "sentiment_rows"),
                                   dec, AS_OF)
     assert _without_times(store.current()) == _without_times(batch)

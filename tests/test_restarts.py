@@ -26,30 +26,39 @@ def _rows_without_times(df):
                    for r in df.collect()), key=str)
 
 
-def test_batch_retried_after_failure_before_table_commit(spark, monkeypatch):
+def test_batch_retried_after_failure_before_its_rows_are_written(spark, monkeypatch):
     d = data_dir("odd")
-    root = tempfile.mkdtemp(prefix="store-test-")
-    store = EvaluationStore(spark, root, os.path.join(d, "evaluations.parquet"))
+    store = EvaluationStore(spark, tempfile.mkdtemp(prefix="store-test-"), os.path.join(d, "evaluations.parquet"))
     src, dec = read_table(spark, d, "sentiment_rows"), read_table(spark, d, "decisions")
-    real_commit = store.table.commit
-    calls = {"n": 0}
-
-    def failing_commit(df, *_):
-        calls["n"] += 1
-        raise RuntimeError("lost the job before the table commit")
-
-    monkeypatch.setattr(store.table, "commit", failing_commit)
-    try:
-        store.apply_batch(dec, src, as_of=AS_OF, tag="b0")
-    except RuntimeError:
-        pass
-    assert calls["n"] == 1 and not store.table.exists() and store.log.exists()
-    monkeypatch.setattr(store.table, "commit", real_commit)
-    store.apply_batch(dec, src, as_of=AS_OF, tag="b0")
-    store.apply_batch(dec, src, as_of=AS_OF, tag="b0")
-    assert store.table.versions() == [0]
-    want = UP.upsert_evaluations(read_table(spark, d, "evaluations"), src, dec, AS_OF)
-    assert _rows_without_times(store.current()) == _rows_without_times(want)
+
+    def fail(_):
+        raise RuntimeError("lost the job before the rows were written")
+
+    with monkeypatch.context() as m:
+        m.setattr(store.rows, "append", fail)
+        with pytest.raises(RuntimeError):
+            store.apply_batch(dec, src, as_of=AS_OF)
+    assert store.rows.read().isEmpty() and not store.log.read().isEmpty()
+    want = _rows_without_times(UP.upsert_evaluations(read_table(spark, d, "evaluations"), src, dec, AS_OF))
+    for _ in range(2):  # the retry, and a batch whose end was not noted
+        store.apply_batch(dec, src, as_of=AS_OF)
+        assert _rows_without_times(store.current()) == want
+
+
+def test_redelivered_decisions_count_once_within_the_bound_and_after_it(spark, tmp_path):
+    """The decisions table is delivered three times here, with a restart in between."""
+    d = data_dir("odd")
+    src, dec = read_table(spark, d, "sentiment_rows"), read_table(spark, d, "decisions")
+    store = EvaluationStore(spark, f"{tmp_path}/store", f"{d}/evaluations.parquet")
+    want = _rows_without_times(UP.upsert_evaluations(read_table(spark, d, "evaluations"), src, dec, AS_OF))
+    ids, logged = dec.select("decision_id").distinct().count(), []
+    for within in ("1 day", "1 day", "1 day", "0 seconds", "0 seconds"):
+        dec.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        checkpoint = f"{tmp_path}/checkpoint {within}"  # a stream with no bound forgets at once
+        stream_decisions(spark, f"{tmp_path}/feed", src, store, checkpoint, repeats_within=within).awaitTermination()
+        logged.append(store.log.read().count())
+        assert _rows_without_times(store.current()) == want
+    assert logged[:3] == [ids] * 3 and logged[4] > logged[3] > ids
 
 
 def test_index_sync_independent_of_batches_and_reruns(spark):
@@ -73,7 +82,7 @@ def test_index_sync_independent_of_batches_and_reruns(spark):
     state = IndexState(spark, f"{root}/index")
     q = sync_index(spark, flat, state, f"{root}/checkpoint", max_files_per_trigger=1)
     q.awaitTermination()
-    assert len(state.table.versions()) >= 6
+    assert len(q.recentProgress) >= 6
     want = duck_rows(duck(d), CF.INDEX_SYNC_SQL)
     assert spark_rows(state.index_rows()) == want
     again = sync_index(spark, flat, state, f"{root}/checkpoint")
@@ -81,23 +90,6 @@ def test_index_sync_independent_of_batches_and_reruns(spark):
     assert spark_rows(state.index_rows()) == want
 
 
-def test_decision_log_compaction_keeps_every_decision(spark):
-    """Batches of the decisions table (split here by a hash of the id) with
-    compaction forced after every two log versions."""
-    d = data_dir("odd")
-    root = tempfile.mkdtemp(prefix="compact-test-")
-    store = EvaluationStore(spark, root, os.path.join(d, "evaluations.parquet"))
-    store.COMPACT_EVERY = 2
-    src, dec = read_table(spark, d, "sentiment_rows"), read_table(spark, d, "decisions")
-    part = F.pmod(F.xxhash64("decision_id"), F.lit(5))
-    for b in range(5):
-        store.apply_batch(dec.where(part == b), src, as_of=AS_OF, tag=f"b{b}")
-    assert store.log.n_parts() <= 2
-    want = UP.upsert_evaluations(read_table(spark, d, "evaluations"), src, dec, AS_OF)
-    assert _rows_without_times(store.current()) == _rows_without_times(want)
-    assert store.decision_log().count() == store.decision_log().select("decision_id").distinct().count()
-
-
 def test_streams_read_tables_stored_as_folders_and_miss_no_checkpoint(spark, tmp_path):
     """The decisions table as a folder of files, streamed in two halves by two
     streams with checkpoints of their own; a table that is not there is an error."""
@@ -132,11 +124,11 @@ def test_later_batches_keep_first_times_and_skips_change_nothing(spark, tmp_path
 
     store = EvaluationStore(spark, f"{tmp_path}/store", f"{d}/evaluations.parquet")
     own = F.col("survey_response_id") == new
-    store.apply_batch(decide(0, "accept"), src, "2025-02-01 00:00:00", "a")
+    store.apply_batch(decide(0, "accept"), src, "2025-02-01 00:00:00")
     first = store.current().where(own).first()
-    store.apply_batch(decide(1, "skip"), src, "2025-02-02 00:00:00", "b")
+    store.apply_batch(decide(1, "skip"), src, "2025-02-02 00:00:00")
     assert store.current().where(own).first() == first
-    store.apply_batch(decide(2, "override", '{"profane": true}'), src, "2025-02-03 00:00:00", "c")
+    store.apply_batch(decide(2, "override", '{"profane": true}'), src, "2025-02-03 00:00:00")
     last = store.current().where(own).first()
     assert last["created_at"] == first["created_at"] and last["updated_at"] > first["updated_at"]
     assert last["human_eval_profane"] is True and store.current().count() == ev.count() + 1

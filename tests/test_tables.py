@@ -1,4 +1,4 @@
-"""Versioned tables, table helpers and the command-line runner."""
+"""Stored tables, table helpers and the command-line runner."""
 
 import tempfile
 
@@ -10,55 +10,17 @@ from labelaudit import schemas
 from labelaudit.__main__ import job_names, main
 from labelaudit.operators import review_view as RV
 from labelaudit.sources.tables import read_table, related_table_names, require_columns
-from labelaudit.sources.versioned import ConcurrentCommit, VersionedTable
+from labelaudit.sources.stored import StoredTable
 from tests.oracle import data_dir
 
 
-def test_ensure_creates_empty_table_once(spark):
-    t = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-test-") + "/recs", schemas.RECOMMENDATIONS)
-    assert not t.exists()
-    assert t.ensure() == 0
+def test_stored_tables_are_made_once_and_keep_their_schema(spark, tmp_path):
+    t = StoredTable(spark, f"{tmp_path}/recs", schemas.RECOMMENDATIONS)
     assert t.read().count() == 0 and t.read().schema == schemas.RECOMMENDATIONS
-    assert t.ensure() == 0 and t.versions() == [0]
-
-
-def test_commit_tags_make_retries_no_ops(spark):
-    t = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-test-") + "/t")
-    df = spark.createDataFrame([(1, "a")], "k int, v string")
-    assert t.commit(df, tag="b1") == 0
-    assert t.commit(df.withColumn("v", F.lit("b")), tag="b1") == 0
-    assert t.commit(df.withColumn("v", F.lit("c")), tag="b2") == 1
-    assert [r["v"] for r in t.read().collect()] == ["c"]
-    assert [r["v"] for r in t.read(0).collect()] == ["a"]
-    assert t.commit(df, tag="b_1/x") == 2 and t.commit(df, tag="b_1/x") == 2
-    assert t.append(df.withColumn("v", F.lit("d"))) == 3
-    assert sorted(r["v"] for r in t.read().collect()) == ["a", "d"]
-
-
-def test_only_one_of_two_writers_commits_a_version(spark):
-    root = tempfile.mkdtemp(prefix="vt-test-") + "/t"
-    df = spark.createDataFrame([(1, "a")], "k int, v string")
-    one, two = VersionedTable(spark, root), VersionedTable(spark, root)
-    one.commit(df)
-    assert one.commit(df, after=0) == 1
-    with pytest.raises(ConcurrentCommit):
-        two.commit(df, after=0)
-    with pytest.raises(ConcurrentCommit):
-        two._claim(1, {})
-
-
-def test_replaced_buckets_leave_the_others_in_place(spark):
-    schema = StructType([StructField("k", IntegerType()), StructField("v", StringType())])
-    t = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-test-") + "/t", schema, "k", buckets=4, keep_versions=1)
-    t.commit(spark.createDataFrame([(i, "old") for i in range(40)] + [(None, "old")], schema))
-    first = t._newest()["parts"]
-    changed = t.buckets_of(spark.createDataFrame([(7,)], "k int"))
-    new = t.read(buckets=changed).withColumn("v", F.lit("new"))
-    t.commit(new, replaced=changed)
-    rows = t.read().collect()
-    assert len(rows) == 41 and any(r["k"] == 7 and r["v"] == "new" for r in rows)
-    same = {b for b, p in t._newest()["parts"].items() if first[b] == p}
-    assert len(changed) == 1 and same == set(first) - {str(changed[0])}
+    rows = read_table(spark, data_dir("odd"), "recommendations")
+    t.append(rows.select(*reversed(rows.columns)))
+    again = StoredTable(spark, f"{tmp_path}/recs/", schemas.RECOMMENDATIONS)
+    assert again.read().exceptAll(rows).count() == 0 and again.read().count() == rows.count()
 
 
 def test_related_names_and_required_columns(spark):
