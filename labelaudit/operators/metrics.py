@@ -10,7 +10,10 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelaudit.functions import labels as LB
@@ -113,6 +116,40 @@ def store_month_agreement(src: DataFrame, ev: DataFrame) -> DataFrame:
     return g.withColumn("accuracy", _ratio(F.col("within_one"), F.col("reviews")))
 
 
+def agreement_shifts(months: DataFrame) -> DataFrame:
+    """For every store with two months or more, the month since which model and
+    people agree more or less often than before.
+
+    ``months`` is what :func:`store_month_agreement` gives.  Every split of a
+    store's months is rated by how much better two shares of agreement explain the
+    counts than one (twice the log-likelihood ratio); the strongest counts.  Its
+    p-value is that of a chi-squared test, times the number of splits tried."""
+    before = Window.partitionBy("store_key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    store = Window.partitionBy("store_key")
+    sums = months.select("store_key", "month", *[F.sum(c).over(w).alias(f"{c}_{name}") for c in ("reviews", "within_one")
+                                                 for name, w in (("before", before), ("all", store))],
+                         (F.count(F.lit(1)).over(store) - 1).alias("splits"))
+    sums = sums.where("reviews_before is not null").select(
+        "*", *[(F.col(f"{c}_all") - F.col(f"{c}_before")).alias(f"{c}_after") for c in ("reviews", "within_one")])
+
+    def fit(part: str) -> Column:
+        n, w = F.col(f"reviews_{part}"), F.col(f"within_one_{part}")
+        return sum(F.when(x > 0, x * F.log(x / n)).otherwise(0.0) for x in (w, n - w))
+
+    strength = F.round(2 * (fit("before") + fit("after") - fit("all")), 6) + 0.0
+    best = (sums.withColumn("strength", F.greatest(strength, F.lit(0.0))).groupBy("store_key", "splits")
+            .agg(F.min_by(F.struct("month", "strength", *[f"{c}_{p}" for c in ("reviews", "within_one") for p in ("before", "after")]),
+                          F.struct(-F.col("strength"), "month")).alias("b")))
+
+    @F.arrow_udf("double")
+    def chance(strengths: pa.Array) -> pa.Array:
+        return pa.array([math.erfc(math.sqrt(x / 2)) for x in strengths.to_pylist()], pa.float64())
+
+    return best.select("store_key", "b.month", "b.reviews_before", "b.reviews_after",
+                       *[(F.col(f"b.within_one_{p}") / F.col(f"b.reviews_{p}")).alias(f"accuracy_{p}") for p in ("before", "after")],
+                       "b.strength", F.round(F.least(chance("b.strength") * F.col("splits"), F.lit(1.0)), 6).alias("p_value"))
+
+
 def recommended_count(src: DataFrame) -> DataFrame:
     """Distinct ids with and without an extreme row."""
     s = _source_counts(src).groupBy("id").agg(F.max("x").alias("x"))

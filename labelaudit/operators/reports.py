@@ -67,6 +67,12 @@ def corrections_by_category(ev: DataFrame) -> DataFrame:
                  of("MODIFIED").alias("rescored")))
 
 
+def reviewer_of_decisions(views: DataFrame) -> DataFrame:
+    """(decision_id, view): the view that ended in each decision, of several the latest."""
+    return (views.where("decision_id is not null").groupBy("decision_id")
+            .agg(F.max_by(F.struct("reviewer_id", "shown_at"), F.struct("shown_at", "view_id")).alias("view")))
+
+
 def reviewer_report(valid: DataFrame, applied: DataFrame, views: DataFrame) -> DataFrame:
     """Per reviewer (null for decisions without a view): decisions, corrections,
     agreement with the scores shown, and the median seconds from seeing a review
@@ -74,8 +80,7 @@ def reviewer_report(valid: DataFrame, applied: DataFrame, views: DataFrame) -> D
 
     ``valid``: valid decisions; ``applied``: the labels they gave.  The median is
     taken from ranks, so a reviewer may have any number of decisions."""
-    view = (views.where("decision_id is not null").groupBy("decision_id")
-            .agg(F.max_by(F.struct("reviewer_id", "shown_at"), F.struct("shown_at", "view_id")).alias("view")))
+    view = reviewer_of_decisions(views)
     apart = (F.coalesce("human_overall_sentiment_score", F.lit(0)) - F.coalesce("machine_overall_sentiment_score", F.lit(0)))
     close = applied.select("decision_id", (F.abs(apart) <= 1).alias("close"))
     seconds = (F.unix_micros("decided_at") - F.unix_micros("view.shown_at")) / 1e6

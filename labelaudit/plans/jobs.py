@@ -716,6 +716,64 @@ def reviewer_report(spark, tables_dir):
                               _t(spark, tables_dir, "review_views"))
 
 
+def labels_as_shown(spark, tables_dir):
+    """For every time a person opened a review, the labels they saw."""
+    from labelaudit.operators import decisions as DC
+    from labelaudit.operators.history import decision_audit_log as log
+    from labelaudit.operators.viewing import labels_as_shown as shown
+
+    d, src, ev = _decision_inputs(spark, tables_dir)
+    views = _t(spark, tables_dir, "review_views")
+    ids = DC.named_reviews(d).union(DC.named_reviews(views)).distinct()
+    state = written(EV.review_state(src, ev, ids), "labels_before_decisions")
+    steps = written(log(DC.valid_decisions(d, src, ev), state), "decision_steps")
+    return shown(views, steps, state)
+
+
+def reviewer_sessions(spark, tables_dir, gap: str = "30 minutes"):
+    """Working sessions of every reviewer, from views read as a stream."""
+    from labelaudit.operators.viewing import reviewer_sessions as sessions
+    from labelaudit.sources.stored import StoredTable
+    from labelaudit.streaming.views_stream import stream_views
+
+    run = new_run_dir(spark, "reviewer_sessions")
+    views = StoredTable(spark, f"{run}/views", schemas.REVIEW_VIEWS)
+    stream_views(spark, table_path(tables_dir, "review_views"), views, f"{run}/checkpoint").awaitTermination()
+    return sessions(views.read(), gap)
+
+
+def settled_labels(spark, tables_dir):
+    """The label most likely to be right where several people judged one review."""
+    from labelaudit.operators import decisions as DC
+    from labelaudit.operators import viewing as VW
+
+    valid = DC.valid_decisions(*_decision_inputs(spark, tables_dir))
+    return VW.settled_labels(VW.votes_of(apply_decisions(spark, tables_dir), valid, _t(spark, tables_dir, "review_views")))
+
+
+def agreement_shifts(spark, tables_dir):
+    """The month since which model and people agree more or less, per store."""
+    return ME.agreement_shifts(store_month_agreement(spark, tables_dir))
+
+
+def next_to_label(spark, tables_dir, n: int = PAGE_SIZE):
+    """The pending reviews that differ most from everything people have labelled."""
+    from labelaudit.operators.selection import next_to_label as pick
+
+    index = _written_index(spark, tables_dir, "selection_index")
+    return pick(index, _t(spark, tables_dir, "sentiment_rows"), _t(spark, tables_dir, "evaluations"), n)
+
+
+def search_by_meaning(spark, tables_dir, k: int = 10):
+    """The stored comments that mean about the same as each requested text."""
+    from labelaudit.operators import meaning as MG
+    from labelaudit.operators import search as SE
+
+    index = _written_index(spark, tables_dir, "meaning_index")
+    comments = SE.indexed_comments(_t(spark, tables_dir, "aspect_comments"))
+    return MG.search(_t(spark, tables_dir, "search_requests"), comments, index, k)
+
+
 def search_by_text(spark, tables_dir, k: int = 10):
     """The stored comments most similar to each requested text.  The text index
     is written once and can be searched again."""
