@@ -5,18 +5,18 @@ than half of the document's shingle hashes have it set.  Documents whose
 fingerprints differ in at most ``max_bits`` bits are linked.
 
 Links are found through a pivot distance table: the Hamming distances of a
-fingerprint to 32 fixed reference fingerprints are its coordinates.  Changing
-one bit moves every coordinate by exactly one, so two fingerprints within two
-bits have a common point among the coordinates of their one-bit
-neighbourhoods, and fingerprints with a coordinate that differs by more than
-two have none.  Every distinct fingerprint is therefore listed under the 65
-coordinate vectors around it, fingerprints that share a vector meet there, and
-those that survive are verified bit by bit.  A vector brings together about 65
-fingerprints at most, however many near copies a document has.
+fingerprint to 32 fixed reference fingerprints are its coordinates.  Two
+fingerprints within two bits have a common point among those one bit away from
+each, so every distinct fingerprint is listed under its 65 points, by a few of a
+point's coordinates: just enough that few others meet there by chance.  Pairs that
+meet are discarded if any coordinate of theirs differs by more than the bits
+allowed, and only survivors are compared bit by bit.  About 65 fingerprints meet
+at a point at most, however many near copies a document has.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,6 +71,18 @@ def bits_apart(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
+def coordinates_apart(a: Column, b: Column) -> Column:
+    """The largest difference of two fingerprints' distances to a reference.  It is
+    never more than the number of bits in which they differ."""
+    return F.greatest(*(F.abs(bits_apart(a, F.lit(r)) - bits_apart(b, F.lit(r))) for r in REFERENCES))
+
+
+def coordinates_to_meet(n: int) -> int:
+    """How many coordinates keep ``n`` fingerprints from meeting by chance: two
+    random points have the same distance to a reference in one of 14 cases."""
+    return min(len(REFERENCES), 1 + math.ceil(math.log(max(1, n) * len(ONE_BIT), 14)))
+
+
 def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (a, b) that connect all rows of ``prints`` (id bigint, print
     bigint; prints distinct) within ``max_bits`` (0 to 2) bits of each other.
@@ -78,7 +90,7 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     around = F.explode(F.transform(F.array(*map(F.lit, ONE_BIT)), lambda bit: F.col("print").bitwiseXOR(bit)))
-    coordinates = F.xxhash64(*(bits_apart(F.col("point"), F.lit(r)) for r in REFERENCES))
+    coordinates = F.xxhash64(*(bits_apart(F.col("point"), F.lit(r)) for r in REFERENCES[:coordinates_to_meet(prints.count())]))
     # The rows are few and short, but each becomes 65: spread them over all tasks first.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = (prints.repartition(tasks, "id").select("id", "print", around.alias("point"))
@@ -86,7 +98,8 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
            .groupBy("at").agg(F.array_sort(F.collect_list("member")).alias("m")).where(F.size("m") > 1))
 
     def close(x: Column, y: Column) -> Column:
-        return bits_apart(x["print"], y["print"]) <= max_bits
+        near = coordinates_apart(x["print"], y["print"]) <= max_bits
+        return F.when(near, bits_apart(x["print"], y["print"]) <= max_bits).otherwise(False)
 
     def pair(x: Column, y: Column) -> Column:
         return F.struct(x["id"].alias("a"), y["id"].alias("b"))

@@ -4,7 +4,9 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from labelaudit.llm import simhash
 from labelaudit.llm.graphs import components
 from labelaudit.llm.simhash import near_duplicates, near_links
 
@@ -92,3 +94,22 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     got = components(spark.createDataFrame(chain + hub + [(7, 7), (None, 8)], "a long, b long"))
     want = {i: 100 for i in range(100, 161)} | {i: 1 for i in range(1000, 1400)} | {1: 1}
     assert {r.node: r.component for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("meeting", [1, 2, 32])
+def test_pairs_that_meet_by_chance_are_discarded_by_their_coordinates(spark, monkeypatch, meeting):
+    """With fewer coordinates to meet by, more unrelated fingerprints meet; links stay the same."""
+    monkeypatch.setattr(simhash, "coordinates_to_meet", lambda n: meeting)
+    rng = random.Random(9)
+    prints = [rng.getrandbits(64) for _ in range(12)]
+    prints += [p ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for p in prints] + [prints[0] ^ 7, prints[1] ^ 1]
+    signed = {i: p - (1 << 64) if p >> 63 else p for i, p in enumerate(dict.fromkeys(prints))}
+    df = spark.createDataFrame(list(signed.items()), "id long, print long")
+    pairs = df.join(df.toDF("id2", "print2"), F.col("id") < F.col("id2")).select(
+        simhash.coordinates_apart(F.col("print"), F.col("print2")).alias("apart"), simhash.bits_apart(F.col("print"), F.col("print2")).alias("bits"))
+    apart = [(r["apart"], r["bits"]) for r in pairs.collect()]
+    assert all(a <= b for a, b in apart) and all(a > 2 for a, b in apart if b > 8)
+    linked = lambda a, b: ((signed[a] ^ signed[b]) & (1 << 64) - 1).bit_count() <= 2
+    want = plain_components(list(signed), linked)
+    got = {r["node"]: r["component"] for r in components(near_links(df)).collect()}
+    assert {i: got.get(i, i) for i in signed} == want
