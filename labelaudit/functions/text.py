@@ -50,3 +50,8 @@ def snippet(c: Column, n: int = 200) -> Column:
 def evaluation_key(response_id: Column, model: str) -> Column:
     """Lower-case hex SHA-256 of ``<id>_<model>``."""
     return F.sha2(F.concat(response_id, F.lit("_"), F.lit(model)), 256)
+
+
+def squeezed(c: Column) -> Column:
+    """A text in lower case with one space for any white space, to compare comments by."""
+    return F.regexp_replace(F.regexp_replace(F.lower(c), f"{WHITESPACE_CLASS}+", " "), "^ | $", "")

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelaudit.functions.text import WHITESPACE_CLASS, enough_text, non_empty
+from labelaudit.functions.text import enough_text, non_empty, squeezed
 from labelaudit.operators import similarity as SI
 from labelaudit.operators.search import WORDS
 from labelaudit.session import written
@@ -111,8 +111,7 @@ def search(requests: DataFrame, comments: DataFrame, index: DataFrame, k: int =
     Comments in ``index`` have their stored embedding, others get a vector from
     their text; all are written as one table that later searches can use.  Copies
     of a text are learned from together or not at all."""
-    plain = F.trim(F.regexp_replace(F.lower("question_response"), f"{WHITESPACE_CLASS}+", " "))
-    tests = F.pmod(F.xxhash64(plain), F.lit(KEPT_OUT)) == 0
+    tests = F.pmod(F.xxhash64(squeezed(F.col("question_response"))), F.lit(KEPT_OUT)) == 0
     model = learn(index.where(~tests))
     made = vector_of(F.col("question_response"), model)
     near = (index.where(tests).withColumn("made", made)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labelaudit.functions import entries as E
 from labelaudit.functions import labels as LB
 from labelaudit.functions.once import rank_within
-from labelaudit.functions.text import WHITESPACE_CLASS
+from labelaudit.functions.text import WHITESPACE_CLASS, squeezed
 from labelaudit.functions.time import utc_month
 from labelaudit.operators import fold as FO
 from labelaudit.operators.diff import category_diff
@@ -41,8 +41,7 @@ def conflicting_labels(src: DataFrame) -> DataFrame:
     """Reviews whose comment others have too (letter case and white space aside)
     while their labels disagree: irrelevant for some only, or overall scores more
     than one apart."""
-    squeezed = F.regexp_replace(F.regexp_replace(F.lower("question_response"), f"{WHITESPACE_CLASS}+", " "), "^ | $", "")
-    rows = (FO.review_headers(src).select("response_id", squeezed.alias("comment"), "overall_sentiment_score",
+    rows = (FO.review_headers(src).select("response_id", squeezed(F.col("question_response")).alias("comment"), "overall_sentiment_score",
                                           LB.is_irrelevant(F.col("response_relevancy")).alias("is_irrelevant"))
             .where("comment != ''").withColumn("digest", F.sha2("comment", 256)))
     groups = (rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.count_if("is_irrelevant").alias("irrelevant_copies"),

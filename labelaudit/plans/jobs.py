@@ -756,6 +756,13 @@ def agreement_shifts(spark, tables_dir):
     return ME.agreement_shifts(store_month_agreement(spark, tables_dir))
 
 
+def labels_for_copies(spark, tables_dir):
+    """Pending reviews with the labels that people gave the same comment elsewhere."""
+    from labelaudit.operators.copies import labels_for_copies as carry
+
+    return carry(_t(spark, tables_dir, "sentiment_rows"), _t(spark, tables_dir, "evaluations"))
+
+
 def next_to_label(spark, tables_dir, n: int = PAGE_SIZE):
     """The pending reviews that differ most from everything people have labelled."""
     from labelaudit.operators.selection import next_to_label as pick
