@@ -792,3 +792,12 @@ def search_by_text(spark, tables_dir, k: int = 10):
         table.write.parquet(f"{out}/{name}")
         stored.append(spark.read.parquet(f"{out}/{name}"))
     return SE.search(_t(spark, tables_dir, "search_requests"), comments, *stored, k)
+
+
+def search_quality(spark, tables_dir, k: int = 10):
+    """Per month, how often people opened or corrected what the text search returned."""
+    from labelaudit.operators import decisions as DC
+    from labelaudit.operators import search as SE
+
+    return SE.search_quality(written(search_by_text(spark, tables_dir, k), "search_results"), _t(spark, tables_dir, "search_requests"),
+                             _t(spark, tables_dir, "search_opens"), DC.valid_decisions(*_decision_inputs(spark, tables_dir)))

@@ -120,6 +120,9 @@ REVIEW_VIEWS = _schema(
 SEARCH_REQUESTS = _schema(
     ("request_id", S), ("query_text", S), ("exclude_response_id", S), ("requested_at", TS))
 
+SEARCH_OPENS = _schema(
+    ("open_id", S), ("request_id", S), ("response_id", L), ("opened_at", TS))
+
 TABLES = {
     "taxonomy": TAXONOMY,
     "sentiment_rows": SENTIMENT_ROWS,
@@ -133,4 +136,5 @@ TABLES = {
     "aspect_edits": ASPECT_EDITS,
     "review_views": REVIEW_VIEWS,
     "search_requests": SEARCH_REQUESTS,
+    "search_opens": SEARCH_OPENS,
 }

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("taxonomy", "sentiment_rows", "aspect_comments", "review_vectors",
           "evaluations", "decisions", "recommendations", "comment_feed",
-          "label_edits", "aspect_edits", "review_views", "search_requests")
+          "label_edits", "aspect_edits", "review_views", "search_requests", "search_opens")
 
 
 def data_dir(sf: str) -> str:
