@@ -763,6 +763,14 @@ def labels_for_copies(spark, tables_dir):
     return carry(_t(spark, tables_dir, "sentiment_rows"), _t(spark, tables_dir, "evaluations"))
 
 
+def profanity_check(spark, tables_dir):
+    """Comments with words that people mask elsewhere, and which of them readers still see."""
+    from labelaudit.operators import masking as MA
+
+    masked = written(MA.masked_words(_t(spark, tables_dir, "evaluations")), "masked_words")
+    return MA.profanity_check(review_detail(spark, tables_dir), masked)
+
+
 def next_to_label(spark, tables_dir, n: int = PAGE_SIZE):
     """The pending reviews that differ most from everything people have labelled."""
     from labelaudit.operators.selection import next_to_label as pick
