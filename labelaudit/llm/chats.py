@@ -1,38 +1,35 @@
 """Chat formatting: conversations in reply order, without quotations.
 
 Messages may quote earlier ones in lines that start with ``>``, deeper where a
-quotation has quotations itself.  Every quoted line is normalised, hashed and
-joined to the message that first said it in the same conversation; that message
-is the one answered.  Messages are then put in reply order (each answer, with
-what follows from it, after the message it answers), quotations are left out,
-and every message is marked with its role.  DataFrame functions do all the work.
+quotation has quotations itself.  Neighbouring lines of one level are a passage.
+Passages are normalised, hashed and joined to the messages that said them in the
+same conversation, as a whole and by their sentences and lines, so a quotation may
+be wrapped anew or leave parts out.  Messages are then put in reply order (each
+answer, with what follows from it, after the message it answers), and quotations
+are left out.  DataFrame functions do all the work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelaudit.functions.once import with_columns_once
 from labelaudit.llm.threads import placed
-from labelaudit.session import checkpointed
+from labelaudit.session import written
 from labelaudit.sources.tables import table_path
 
-# Messages of one chat record; a longer conversation gives several.
-LONGEST = 1_000
 MARKS = r"^\s*>[\s>]*"
 INTRODUCTION = r"(?:^|\s)wrote:\s*$"
+SENTENCE_END = r"(?<=[.!?…]) |(?<=[。！？])"
 
 
 def lines_of(text: Column) -> Column:
-    """The lines of a text: level of quotation, content, and a hash of the
-    content that letter case and white space do not change (null if blank)."""
+    """The lines of a text: level of quotation, and content."""
 
     def parsed(line: Column) -> Column:
-        said = F.regexp_replace(line, MARKS, "")
-        plain = F.trim(F.regexp_replace(F.lower(said), r"\s+", " "))
         return F.struct(F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"\s", "")).alias("level"),
-                        said.alias("said"), F.when(plain != "", F.xxhash64(plain)).alias("hash"))
+                        F.regexp_replace(line, MARKS, "").alias("said"))
 
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parsed)
 
@@ -47,84 +44,71 @@ def without_quotations(lines: Column) -> Column:
     return F.regexp_replace(F.array_join(F.transform(F.filter(lines, own), lambda x: x["said"]), "\n"), r"^\s+|\s+$", "")
 
 
-def answered(messages: DataFrame) -> DataFrame:
-    """(conv, turn, answers): the turn that each quoting message answers, the
-    latest of those it quotes at the lowest level.  Quotations that no earlier
-    message of the conversation has said give no row."""
-    lines = messages.select("conv", "turn", F.inline("lines")).where("hash is not null and turn is not null")
-    said = lines.where("level = 0").groupBy("conv", "hash").agg(F.min("turn").alias("answers"))
-    quoted = lines.where("level > 0").groupBy("conv", "turn", "hash").agg(F.min("level").alias("level"))
-    return (quoted.join(said, ["conv", "hash"]).where("answers < turn").groupBy("conv", "turn")
-            .agg(F.max_by("answers", F.struct(-F.col("level"), "answers")).alias("answers")))
-
+def passages_of(lines: Column) -> Column:
+    """The passages of a message: ``level``, and ``said`` in lower case with single
+    spaces, its lines apart.  Control characters count as white space, which leaves
+    two of them free to mark where a passage begins and where its level ends."""
 
-def reply_order(messages: Column, answers: Column) -> Column:
-    """``messages`` (sorted by turn) with each answer after what it answers.
-    ``answers`` maps turns to turns; other messages answer the one before."""
-    turns = F.transform(messages, lambda m: m["turn"])
+    def marked(line: Column, i: Column) -> Column:
+        begins = ~F.get(lines, i - 1)["level"].eqNullSafe(line["level"])
+        said = F.trim(F.regexp_replace(F.lower(line["said"]), r"[\s\p{Cntrl}]+", " "))
+        return F.concat(F.when(begins, F.concat(F.lit("\x01"), line["level"].cast("string"), F.lit("\x02"))).otherwise("\n"), said)
 
-    def path(done: Column, i: Column) -> Column:
-        to = F.array_position(turns, answers[F.get(turns, i)]).cast("int")
-        parent = F.when((to > 0) & (to <= i), to - 1).otherwise(i - 1)
-        return F.concat(done, F.array(F.concat(F.coalesce(F.get(done, parent), F.lit("")), F.lpad(i.cast("string"), 7, "0"))))
+    passages = F.split(F.substring(F.array_join(F.transform(lines, marked), ""), 2, 2**31 - 1), "\x01")
+    return F.transform(passages, lambda p: F.struct(F.substring_index(p, "\x02", 1).cast("int").alias("level"),
+                                                    F.substring_index(p, "\x02", -1).alias("said")))
 
-    paths = F.aggregate(F.sequence(F.lit(0), F.size(messages) - 1), F.array().cast("array<string>"), path)
-    placed = F.zip_with(paths, messages, lambda p, m: F.struct(p.alias("path"), m.alias("message")))
-    return F.transform(F.array_sort(placed), lambda x: x["message"])
 
+def pieces_of(said: Column) -> Column:
+    """Length and hash of a passage as a whole, of its sentences and of its lines."""
+    whole = F.trim(F.regexp_replace(said, r"\n+", " "))
+    pieces = F.array_distinct(F.concat(F.array(whole), F.split(whole, SENTENCE_END), F.split(said, "\n")))
+    return F.transform(F.filter(pieces, lambda p: p != ""), lambda p: F.struct(F.length(p).alias("length"), F.xxhash64(p).alias("hash")))
 
-def short_chats(messages: DataFrame, links: DataFrame) -> DataFrame:
-    """(conv, part, answers, o): every conversation as one array in reply order."""
-    answers = links.groupBy("conv").agg(F.map_from_entries(F.collect_list(F.struct("turn", "answers"))).alias("answers"))
-    whole = messages.groupBy("conv", "alone").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("m"))
-    ordered = F.when(F.col("answers").isNull(), F.col("m")).otherwise(reply_order(F.col("m"), F.col("answers")))
-    found = whole.join(answers, "conv", "left").select("conv", F.lit(0).cast("bigint").alias("part"), "m", "answers")
-    return with_columns_once(found, {"o": ordered}).select("conv", "part", "answers", "o")
 
-
-def long_chats(messages: DataFrame, links: DataFrame, longest: int) -> DataFrame:
-    """(conv, part, answers, o): conversations in reply order, ``longest`` messages a part."""
-    link = F.when(F.col("answers").isNotNull(), F.struct("turn", "answers"))
-    parts = placed(messages, links).groupBy("conv", F.floor(F.col("place") / longest).alias("part")).agg(
-        F.collect_set(link).alias("links"),
-        F.array_sort(F.collect_list(F.struct("place", F.struct("turn", "role", "text").alias("m")))).alias("m"))
-    return parts.select("conv", "part", F.when(F.size("links") > 0, F.map_from_entries("links")).alias("answers"),
-                        F.col("m.m").alias("o"))
+def answered(messages: DataFrame) -> DataFrame:
+    """(conv, turn, answers): the turn that each quoting message answers, from
+    ``messages`` (conv, turn, passages).
+
+    The longest piece of a passage that earlier messages have said decides whom it
+    quotes.  If several have said it, such as "Yes.", that stays open.  Of the
+    messages quoted at the lowest level, the latest is the one answered."""
+    passages = messages.where("conv is not null and turn is not null").select("conv", "turn", F.inline("passages"))
+    pieces = passages.select("conv", "turn", F.xxhash64("said").alias("passage"), "level", F.inline(pieces_of(F.col("said"))))
+    # Two turns tell whether a piece was said once: a phrase that all use stays small.
+    by_turn = Window.partitionBy("conv", "hash").orderBy("turn")
+    said = (pieces.where("level = 0").select("conv", "hash", "turn").withColumn("r", F.dense_rank().over(by_turn)).where("r <= 2")
+            .groupBy("conv", "hash").agg(F.min("turn").alias("first"), F.max("turn").alias("second")))
+    once = (F.col("second") == F.col("first")) | (F.col("second") >= F.col("turn"))
+    found = pieces.where("level > 0").join(said, ["conv", "hash"]).where("first < turn").withColumn("answers", F.when(once, F.col("first")))
+    return (found.groupBy("conv", "turn", "passage", "level").agg(F.max_by("answers", F.struct("length", "answers")).alias("answers"))
+            .where("answers is not null").groupBy("conv", "turn")
+            .agg(F.max_by("answers", F.struct(-F.col("level"), "answers")).alias("answers")))
 
 
-def chats(messages: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """(conv, part, turns, roles, answers, chat) from ``messages`` (conv_id,
-    turn, role, text).
+def chats(messages: DataFrame) -> DataFrame:
+    """(conv, place, turn, role, answers, chat) from ``messages`` (conv_id, turn,
+    role, text): every message with its place in reply order, from 0.
 
-    ``turns`` and ``roles`` are in reply order, ``answers`` maps quoting turns to
-    the turns they answer, and ``chat`` is the marked text, without messages that
-    add nothing of their own.  Repeated rows count once; messages of one turn are
-    ordered by role and text; a missing turn comes first, a missing role is
-    ``user``.  Messages without a conversation are chats of their own.  A
-    conversation of more than ``longest`` messages is put in reply order as a whole
-    and then cut into parts of so many; ``part`` counts them from 0.
+    ``answers`` is the turn that a quoting message answers; others answer the one
+    before.  ``chat`` is the marked text, empty if a message adds nothing of its own;
+    joined by place, it is the formatted conversation, which may have any length.
+    Repeated rows count once; messages of one turn are ordered by role and text; a
+    missing turn comes first, a missing role is ``user``.  Messages without a
+    conversation are conversations of their own.
     """
-    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    rows = messages.select(F.col("conv_id").alias("conv"), alone.alias("alone"), F.col("turn").cast("bigint").alias("turn"),
-                           F.coalesce("role", F.lit("user")).alias("role"), "text")
+    rows = messages.select(F.col("conv_id").alias("conv"), F.col("turn").cast("bigint").alias("turn"),
+                           F.coalesce("role", F.lit("user")).alias("role"), "text").distinct()
     parsed = with_columns_once(rows, {"lines": lines_of(F.col("text"))})
-    links = answered(parsed.where("conv is not null"))
-    own = parsed.select("conv", "alone", "turn", "role", without_quotations(F.col("lines")).alias("text"))
-    sizes = rows.where("conv is not null").groupBy("conv").agg(F.count(F.lit(1)).alias("n"))
-    long = checkpointed(sizes.where(F.col("n") > longest).select("conv"))
-    if long.isEmpty():
-        found = short_chats(own, links)
-    else:
-        found = short_chats(own.join(long, "conv", "left_anti"), links.join(long, "conv", "left_anti")).union(
-            long_chats(own.join(long, "conv", "left_semi").drop("alone"), links.join(long, "conv", "left_semi"), longest))
-    said = F.filter("o", lambda m: m["text"] != "")
-    marked = F.transform(said, lambda m: F.concat(F.lit("<|"), m["role"], F.lit("|>\n"), m["text"], F.lit("\n")))
-    return found.select("conv", "part", F.col("o.turn").alias("turns"), F.col("o.role").alias("roles"), "answers",
-                        F.array_join(marked, "").alias("chat"))
+    stored = written(parsed.select("conv", "turn", "role", without_quotations(F.col("lines")).alias("text"),
+                                   passages_of(F.col("lines")).alias("passages")), "messages")
+    own = stored.select("conv", "turn", "role", "text")
+    alone = own.where("conv is null").selectExpr("*", "cast(null as bigint) as answers", "0L as place")
+    marked = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n")))
+    return (placed(own.where("conv is not null"), answered(stored)).unionByName(alone)
+            .select("conv", "place", "turn", "role", "answers", marked.alias("chat")))
 
 
 def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every conversation as one marked text in reply order, without quotations."""
-    found = chats(spark.read.parquet(table_path(tables_dir, "conversations")))
-    return found.select(F.col("conv").alias("conv_id"), "part", F.size("turns").alias("n_messages"), "turns", "roles",
-                        F.coalesce(F.size("answers"), F.lit(0)).alias("n_quoting"), "chat")
+    """Every message of every conversation, marked and in reply order, without quotations."""
+    return chats(spark.read.parquet(table_path(tables_dir, "conversations"))).withColumnRenamed("conv", "conv_id")

@@ -57,10 +57,10 @@ def left_to_walk(runs: DataFrame, hung: DataFrame) -> DataFrame:
 
 
 def placed(messages: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct ``messages`` (conv, turn, role, text) with the turn that each
+    """The ``messages`` (conv, turn, role, text) with the turn that each
     ``answers`` by ``links`` (conv, turn, answers) and its ``place`` in reply
     order, from 0.  Without a link, a message answers the one before."""
-    rows = rank_within(messages.distinct(), "conv", ["turn", "role", "text"], name="i", wide=True)
+    rows = rank_within(messages, "conv", ["turn", "role", "text"], name="i", wide=True)
     numbers = checkpointed(rows.select("conv", "i", "turn").join(links, ["conv", "turn"], "left"))
     sizes = numbers.groupBy("conv").agg(F.max("i").alias("size"))
     starts = numbers.where("i = 1 or answers is not null").select("conv", F.col("i").alias("start"))
