@@ -799,7 +799,8 @@ def search_by_text(spark, tables_dir, k: int = 10):
     for name, table in zip(("weights", "worth"), SE.text_index(comments)):
         table.write.parquet(f"{out}/{name}")
         stored.append(spark.read.parquet(f"{out}/{name}"))
-    return SE.search(_t(spark, tables_dir, "search_requests"), comments, *stored, k)
+    bounds = written(SE.word_bounds(stored[0]), "word_bounds")
+    return SE.search(_t(spark, tables_dir, "search_requests"), comments, *stored, bounds, k)
 
 
 def search_quality(spark, tables_dir, k: int = 10):
