@@ -45,6 +45,17 @@ def test_knn_matches_numpy_brute_force(spark, monkeypatch, blocks):
     assert sorted((r["query_id"], r["neighbour_id"], r["rank"]) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("search", [SI.knn_exact, SI.knn_lsh])
+def test_vectors_are_not_copied_for_every_block(spark, monkeypatch, search):
+    """However many blocks there are, only what was found is shuffled; vectors are made up."""
+    monkeypatch.setattr(SI, "QUERY_BLOCK", 2)
+    monkeypatch.setattr(SI, "INDEX_BLOCK", 9)
+    rows = [(str(i), v.tolist(), float(np.linalg.norm(v))) for i, v in enumerate(np.random.default_rng(5).normal(size=(60, SI.DIM)))]
+    idx = spark.createDataFrame(rows, "response_id string, embedding array<double>, norm double")
+    plan = search(idx, idx.limit(10), 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "CoGroup" not in plan
+
+
 def test_self_query_without_exclusion_finds_itself(spark):
     idx = _index(spark, data_dir("sf0.01"))
     one = idx.orderBy("response_id").limit(1)
