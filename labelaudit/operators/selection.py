@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelaudit.functions import labels as LB
+from labelaudit.operators import blocks
 from labelaudit.operators import fold as FO
 from labelaudit.session import written
 
-BLOCK, LABELLED_BLOCK = 16_384, 4_096
-NEAREST = "id long, distance double, nearest long"
+BLOCK, LABELLED_BLOCK = 8_192, 32_768
 
 
 def distances(x: pd.DataFrame, y: pd.DataFrame) -> np.ndarray:
@@ -36,16 +36,11 @@ def nearest(x: pd.DataFrame, y: pd.DataFrame) -> pd.DataFrame:
 def to_labelled(pending: DataFrame, labelled: DataFrame) -> DataFrame:
     """(id, distance, nearest) of every pending review with any labelled one,
     block by block."""
-    blocks = [-(-df.count() // size) or 1 for df, size in ((pending, BLOCK), (labelled, LABELLED_BLOCK))]
-
-    def dealt(df: DataFrame, own: int):
-        names = ["p", "l"][::1 if own == 0 else -1]
-        return (df.withColumn(names[0], F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int"))
-                .withColumn(names[1], F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1)))).groupBy("p", "l"))
-
-    found = dealt(pending, 0).cogroup(dealt(labelled, 1)).applyInPandas(nearest, NEAREST)
-    first = F.min(F.struct("distance", "nearest")).alias("first")
-    return found.groupBy("id").agg(first).select("id", "first.*")
+    rows = labelled.select(F.col("id").alias("response_id"), "embedding", "norm")
+    queries = pending.select(F.col("id").alias("response_id"), "embedding", "norm", F.col("id").alias("leave_out"))
+    found = blocks.nearest(blocks.packed(queries, BLOCK, "packed_pending"), blocks.packed(rows, LABELLED_BLOCK, "packed_labelled"), 1, digits=6)
+    first = F.min(F.struct(F.round(1 - F.col("similarity"), 6).alias("distance"), F.col("neighbour_id").alias("nearest"))).alias("first")
+    return found.groupBy(F.col("query_id").alias("id")).agg(first).select("id", "first.*")
 
 
 def next_to_label(index: DataFrame, src: DataFrame, ev: DataFrame, n: int = 20) -> DataFrame:
@@ -58,9 +53,11 @@ def next_to_label(index: DataFrame, src: DataFrame, ev: DataFrame, n: int = 20)
     rows = index.select(F.col("response_id").cast("bigint").alias("id"), "response_id", "embedding", "norm", "question_response")
     done = ev.select(F.col("survey_response_id").alias("response_id")).where("response_id is not null").distinct()
     useful = FO.review_headers(src).where(~F.coalesce(LB.is_irrelevant(F.col("response_relevancy")), F.lit(False))).select("response_id")
-    pending = rows.join(done, "response_id", "left_anti").join(useful, "response_id", "left_semi")
-    labelled = written(rows.join(done, "response_id", "left_semi").select("id", "embedding", "norm"), "labelled_vectors")
-    pending = written(pending.select("id", "embedding", "norm", "question_response"), "pending_vectors")
+    # Each review is dealt out once, with what is known of it, and not once for each question.
+    known = (rows.join(done.withColumn("done", F.lit(True)), "response_id", "left")
+             .join(useful.distinct().withColumn("useful", F.lit(True)), "response_id", "left").where("done or useful"))
+    reviews = written(known.select("id", "embedding", "norm", F.coalesce("done", F.lit(False)).alias("done"), "question_response"), "compared_reviews")
+    labelled, pending = reviews.where("done").select("id", "embedding", "norm"), reviews.where("not done").drop("done")
     pending = written(pending.join(to_labelled(pending.select("id", "embedding", "norm"), labelled), "id", "left"), "pending_distances")
     picks: list[dict] = []
     for _ in range(n):
