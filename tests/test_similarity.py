@@ -4,11 +4,13 @@ storing of recommendation sets."""
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from labelaudit.operators import recommend as RC
 from labelaudit.operators import similarity as SI
+from labelaudit.operators.blocks import Best, Block
 from labelaudit.plans import jobs
 from labelaudit.sources.tables import read_table
 from tests.oracle import data_dir
@@ -106,6 +108,24 @@ def test_crowded_signatures_are_split_not_cut(spark, monkeypatch):
         (q, n + 1): i for q in ("00", "01", "02") for n, i in enumerate([i for i in ("00", "01", "02", "03", "04") if i != q])}
 
 
+def test_pairs_of_two_blocks_are_those_that_share_a_signature(spark):
+    """Vectors are made up; forty of them are copies of one."""
+    x = np.random.default_rng(4).normal(size=(400, 16)).astype(np.float32)
+    x[:40] = x[0]
+    blocks = []
+    for part in (x[::2], x[1::2]):
+        ids = pa.array([str(i) for i in range(len(part))])
+        columns = {"response_id": ids, "leave_out": ids, "norm": pa.array(np.linalg.norm(part.astype(float), axis=1))}
+        packed = {f"q_{n}": pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), c) for n, c in columns.items()}
+        row = pa.RecordBatch.from_pydict(packed | {"q_embedding": pa.array([part.tobytes()]), "q_number": pa.array(["<f4"])})
+        blocks.append(Block(row, 0, "q"))
+    found = SI.sharing_signatures(3, 6)(*blocks, Best(blocks[0], 5, None))
+    planes = np.random.default_rng(7).normal(size=(18, 16))
+    signs = [(b.vectors.astype(float) @ planes.T > 0).reshape(-1, 1, 3, 6) for b in blocks]
+    shared = (signs[0] == signs[1].transpose(1, 0, 2, 3)).all(axis=3).any(axis=2)
+    assert [p for a, b in found for p in zip(a.tolist(), b.tolist())] == [tuple(p) for p in np.argwhere(shared).tolist()] and shared.any()
+
+
 def test_text_vectors_token_counts(spark):
     d = data_dir("odd")
     import regex
