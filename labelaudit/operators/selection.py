@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,7 @@ def next_to_label(index: DataFrame, src: DataFrame, ev: DataFrame, n: int = 20)
     reviews = written(known.select("id", "embedding", "norm", F.coalesce("done", F.lit(False)).alias("done"), "question_response"), "compared_reviews")
     labelled, pending = reviews.where("done").select("id", "embedding", "norm"), reviews.where("not done").drop("done")
     pending = written(pending.join(to_labelled(pending.select("id", "embedding", "norm"), labelled), "id", "left"), "pending_distances")
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no installed copy of the package
     picks: list[dict] = []
     for _ in range(n):
         chosen = pd.DataFrame([{k: p[k] for k in ("id", "embedding", "norm")} for p in picks])
