@@ -110,7 +110,9 @@ def draws(spark: SparkSession, sizes: list[int], wanted: list[int], block: int,
                                     "shard": np.arange(shards), "first": np.cumsum(drawn) - drawn, "drawn": drawn})
 
     schema = "s int, full long, blocks long, n long, last long"
-    slots = (spark.createDataFrame(plans, schema).mapInPandas(counts, schema + ", shard long, first long, drawn long")
+    # As an Arrow table: rows of Python objects would start more Python workers on every executor, which stay.
+    table = pa.table([pa.array(x, pa.int64()) for x in zip(*plans)] or [pa.array([], pa.int64())] * 5, ["s", "full", "blocks", "n", "last"])
+    slots = (spark.createDataFrame(table, schema).mapInPandas(counts, schema + ", shard long, first long, drawn long")
              .where("drawn > 0").repartition("s", "shard").withColumn("j", F.explode(F.expr("sequence(first, first + drawn - 1)"))))
 
     @F.arrow_udf("bigint")

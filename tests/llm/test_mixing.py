@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from labelaudit.llm.mixing import document_shares, mixed_documents, permuted, targets
+from labelaudit.llm.mixing import document_shares, draws, mixed_documents, permuted, targets
 
 
 def test_targets_share_by_weight_and_stop_at_the_limit():
@@ -74,3 +74,9 @@ def test_empty_table(spark, tmp_path):
     assert mixed_documents(empty).count() == 0
     empty.write.parquet(f"{tmp_path}/documents.parquet")
     assert document_shares(spark, str(tmp_path)).count() == 0
+
+
+def test_the_plan_of_a_mix_starts_no_python_workers_of_its_own(spark):
+    drawn = draws(spark, [100, 60], [80, 120], 10, 50)
+    assert "ExistingRDD" not in drawn._jdf.queryExecution().executedPlan().toString()
+    assert {r["s"] for r in drawn.collect()} == {0, 1}
