@@ -1,17 +1,24 @@
 """Nearest-neighbour search, the LSH approximation, text vectors and the
 storing of recommendation sets."""
 
+import datetime as dt
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from labelaudit import schemas
+from labelaudit.operators import blocks as BL
 from labelaudit.operators import recommend as RC
 from labelaudit.operators import similarity as SI
 from labelaudit.operators.blocks import Best, Block
 from labelaudit.plans import jobs
+from labelaudit.session import shared_dir
 from labelaudit.sources.tables import read_table
 from tests.oracle import data_dir
 
@@ -58,6 +65,38 @@ def test_vectors_are_not_copied_for_every_block(spark, monkeypatch, search):
     assert "explode" not in plan and "CoGroup" not in plan
 
 
+@pytest.mark.parametrize("job", [jobs.similar_reviews])
+def test_vectors_are_stored_once(spark, tmp_path, job):
+    """Of 60 made-up reviews, two are corrected: only their vectors are stored again."""
+    now = dt.datetime(2025, 1, 1)
+    tables = {
+        "aspect_comments": [{"response_id": i, "question_response": f"text {i}"} for i in range(60)],
+        "review_vectors": [{"response_id": i, "embedding": v.tolist(), "embedding_model": "m"}
+                           for i, v in enumerate(np.random.default_rng(6).normal(size=(60, SI.DIM)))],
+        "evaluations": [{"evaluation_hash_key": i, "survey_response_id": i, "evaluation_model": "m", "created_at": now, "updated_at": now} for i in "34"],
+        "decisions": [{"decision_id": i, "response_id": i, "decision": "override", "corrections_made": 1, "decided_at": now} for i in "34"],
+        "sentiment_rows": [], "recommendations": []}
+    for name, rows in tables.items():
+        schema = schemas.TABLES[name]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    stored = Path(urlparse(shared_dir(spark)).path)
+    before = set(stored.rglob("*.parquet"))
+    assert job(spark, str(tmp_path)).count() == 2 * (10 if job is jobs.similar_reviews else 5)
+    new = [pq.read_table(f, columns=["embedding"])["embedding"].to_pylist() for f in set(stored.rglob("*.parquet")) - before
+           if f.is_file() and "embedding" in pq.read_schema(f).names]
+    assert sum(len(v) // 4 if isinstance(v, bytes) else len(v) for vectors in new for v in vectors) == (60 + 2) * SI.DIM
+
+
+def test_many_queries_meet_all_rows_in_one_task(spark):
+    """With enough queries to keep all cores busy, each gets its k nearest once,
+    not once for every part of the rows; vectors are made up."""
+    rows = [(str(i), v.tolist(), float(np.linalg.norm(v)), str(i)) for i, v in enumerate(np.random.default_rng(8).normal(size=(200, 4)))]
+    made = spark.createDataFrame(rows, "response_id string, embedding array<double>, norm double, leave_out string").repartition(20)
+    queries = BL.packed(made.limit(80), 1, "made_up_queries")
+    found = BL.nearest(queries, BL.packed(made.drop("leave_out"), 10, "made_up_rows"), 3)
+    assert found.count() == 80 * 3
+
+
 def test_self_query_without_exclusion_finds_itself(spark):
     idx = _index(spark, data_dir("sf0.01"))
     one = idx.orderBy("response_id").limit(1)
