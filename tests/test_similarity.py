@@ -65,7 +65,7 @@ def test_vectors_are_not_copied_for_every_block(spark, monkeypatch, search):
     assert "explode" not in plan and "CoGroup" not in plan
 
 
-@pytest.mark.parametrize("job", [jobs.similar_reviews])
+@pytest.mark.parametrize("job", [jobs.similar_reviews, jobs.recommend_after_correction])
 def test_vectors_are_stored_once(spark, tmp_path, job):
     """Of 60 made-up reviews, two are corrected: only their vectors are stored again."""
     now = dt.datetime(2025, 1, 1)
